@@ -243,3 +243,9 @@ SELECT id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance, neighbor_id) AS rank FROM pairs
 ) WHERE rank <= 5
 """
+
+
+def approx_knn_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Every search request answered with approximately nearest rows (inverted file)."""
+    return search.answer_requests_approx(read_table(spark, folder, "search_requests"),
+                                         _index_rows(spark, folder))
