@@ -26,10 +26,12 @@ from dataclasses import asdict, dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, MapType, StructType
 
 from lmframe.sources.storage import ensure_checkpoint_dir
 
+APPLIED_SCHEMA = "source string, batch_id bigint"
+
 # Folders made by this process, which it may delete again (see ``drop``).
 _CREATED: set[str] = set()
 
@@ -58,6 +60,14 @@ def _bucket(keys: tuple[str, ...], n: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
 
 
+def row_hash(df: DataFrame, columns: list[str]) -> Column:
+    """A 64-bit hash of the given columns (maps hashed as sorted entry lists)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    parts = [F.array_sort(F.map_entries(F.col(c))) if isinstance(types[c], MapType) else F.col(c)
+             for c in columns]
+    return F.xxhash64(*parts)
+
+
 def latest_per_key(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...],
                    columns: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order``, ties by row hash.
@@ -66,7 +76,7 @@ def latest_per_key(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...],
     keys are reduced on every mapper before the shuffle.
     """
     row = F.struct(*[F.col(c) for c in columns])
-    rank = F.struct(*[F.col(c) for c in order], F.xxhash64(*[F.col(c) for c in columns]))
+    rank = F.struct(*[F.col(c) for c in order], row_hash(df, columns))
     top = df.groupBy(*keys).agg(F.max_by(row, rank).alias("_top"))
     return top.select(*[F.col(f"_top.{c}").alias(c) for c in columns])
 
@@ -100,7 +110,7 @@ class KeyedTable:
             .write.mode("overwrite").text(f"{table.path}/spec")
         empty = spark.createDataFrame([], table.schema).withColumn("bucket", F.lit(0).cast("int"))
         empty.write.mode("overwrite").partitionBy("bucket").parquet(table.data_path)
-        spark.createDataFrame([], "batch_id bigint").write.mode("overwrite") \
+        spark.createDataFrame([], APPLIED_SCHEMA).write.mode("overwrite") \
             .parquet(f"{table.path}/applied")
         _CREATED.add(table.path)
         return table
@@ -144,23 +154,28 @@ class KeyedTable:
         return self.spark.read.schema(self.schema.add("bucket", IntegerType())) \
             .parquet(self.data_path).drop("bucket")
 
-    def applied_batches(self) -> DataFrame:
-        return self.spark.read.schema("batch_id bigint").parquet(f"{self.path}/applied")
+    def applied_batches(self, source: str = "batch") -> DataFrame:
+        """Batch ids already applied from ``source`` (a feed or stream name)."""
+        return (self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self.path}/applied")
+                .where(F.col("source") == source).select("batch_id"))
 
-    def is_applied(self, batch_id: int) -> bool:
-        return self.applied_batches().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def is_applied(self, batch_id: int, source: str = "batch") -> bool:
+        return self.applied_batches(source).where(F.col("batch_id") == batch_id) \
+            .limit(1).count() > 0
 
-    def log_batches(self, batch_ids: DataFrame) -> None:
-        batch_ids.select(F.col("batch_id").cast("bigint")).distinct() \
-            .write.mode("append").parquet(f"{self.path}/applied")
+    def log_batches(self, batch_ids: DataFrame, source: str = "batch") -> None:
+        batch_ids.select(F.lit(source).alias("source"), F.col("batch_id").cast("bigint")) \
+            .distinct().write.mode("append").parquet(f"{self.path}/applied")
 
     # --------------------------------------------------------------- merge
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+    def merge(self, rows: DataFrame, batch_id: int | None = None, source: str = "batch") -> bool:
         """Upsert ``rows`` (table columns; several rows per key allowed).
 
-        Returns False when ``batch_id`` was applied before and nothing was done.
+        ``batch_id`` and ``source`` name the batch (a micro-batch id and the
+        stream it came from); returns False when that batch was applied before
+        and nothing was done.
         """
-        if batch_id is not None and self.is_applied(batch_id):
+        if batch_id is not None and self.is_applied(batch_id, source):
             return False
         spec = self.spec
         cols = self.columns
@@ -177,5 +192,5 @@ class KeyedTable:
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.data_path))
         if batch_id is not None:
-            self.log_batches(self.spark.createDataFrame([(batch_id,)], "batch_id bigint"))
+            self.log_batches(self.spark.createDataFrame([(batch_id,)], "batch_id bigint"), source)
         return True
