@@ -85,9 +85,9 @@ def expand_tool_patterns(configs: DataFrame, functions: DataFrame) -> DataFrame:
     patterns = (patterns
                 .withColumn("_malformed", F.coalesce(F.size(parts) != 3, F.lit(True)))
                 .withColumn("_star", ~F.col("_malformed")
-                            & F.element_at(parts, 3).endswith("*"))
-                .withColumn("_catalog", F.element_at(parts, 1))
-                .withColumn("_schema", F.element_at(parts, 2)))
+                            & F.try_element_at(parts, F.lit(3)).endswith("*"))
+                .withColumn("_catalog", F.try_element_at(parts, F.lit(1)))
+                .withColumn("_schema", F.try_element_at(parts, F.lit(2))))
     cols = ["config_name", F.col("pattern_index").cast("int").alias("pattern_index"), "pattern"]
     malformed = patterns.where("_malformed").select(
         *cols, F.lit(None).cast("string").alias("tool_name"),

@@ -160,3 +160,20 @@ def export_records(index: DataFrame, spec: IndexSpec = IndexSpec()) -> DataFrame
     record = F.to_json(F.struct(*[F.col(c) for c in spec.row_columns]),
                        {"ignoreNullFields": "false"})
     return index.select(F.col(spec.key), record.alias("record"))
+
+
+# ----------------------------------------------------- index of message bodies
+
+MAIL_INDEX_DDL = ("id bigint, revised_at timestamp, from_email string, to_email string, "
+                  "title string, content string, text_vector array<float>")
+
+
+def mail_index_spec(dimension: int = 1024, n_buckets: int = 16) -> KeyedSpec:
+    """Keyed layout of an index of message bodies: newest revision per id wins."""
+    spec = IndexSpec(dimension=dimension)
+    return KeyedSpec(keys=("id",), order=("revised_at",), schema_ddl=MAIL_INDEX_DDL,
+                     n_buckets=n_buckets,
+                     extra={"index": {"key": "id", "vector_column": "text_vector",
+                                      "dimension": dimension,
+                                      "payload_columns": list(spec.payload_columns),
+                                      "metric": spec.metric}})

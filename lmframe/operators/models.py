@@ -35,7 +35,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
 
@@ -157,6 +157,11 @@ def model_query(model: Backend, prompt: Column | str) -> Column:
     return model_reply(model, prompt)["content"]
 
 
+def embed_text(df: DataFrame, text: str, model: Backend, output: str = "embedding") -> DataFrame:
+    """Append ``output``: the model's vector of ``text`` (null for null text)."""
+    return df.withColumn(output, model_query(model, F.col(text)))
+
+
 # ---------------------------------------------------------------- built-ins
 
 

@@ -99,7 +99,7 @@ def chat_reject_reason(messages: Column) -> Column:
     'not_assistant_last'.
     """
     roles = F.array(*[F.lit(r) for r in ROLES])
-    first_role = F.element_at(messages, 1)["role"]
+    first_role = F.try_element_at(messages, F.lit(1))["role"]
     offset = F.when(first_role == "system", F.lit(1)).otherwise(F.lit(0))
 
     def in_order(m, i):
@@ -112,7 +112,8 @@ def chat_reject_reason(messages: Column) -> Column:
             .when(F.exists(messages, lambda m: m["content"].isNull()), F.lit("null_content"))
             .when(F.exists(messages, lambda m: is_blank(m["content"])), F.lit("blank_content"))
             .when(~F.forall(F.transform(messages, in_order), lambda ok: ok), F.lit("bad_order"))
-            .when(F.element_at(messages, -1)["role"] != "assistant", F.lit("not_assistant_last")))
+            .when(F.try_element_at(messages, F.lit(-1))["role"] != "assistant",
+                  F.lit("not_assistant_last")))
 
 
 def prepare_training_data(tagged: DataFrame, system_prompt: str) -> DataFrame:

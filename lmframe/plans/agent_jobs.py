@@ -326,3 +326,138 @@ SELECT CASE WHEN grouping(topic) = 1 THEN 'overall' ELSE 'topic' END AS scope, t
   avg(token_f1) AS mean_token_f1
 FROM scores GROUP BY ROLLUP (topic)
 """
+
+
+# ---------------------------------------------------- running the agent
+
+
+def _current_mail(spark: SparkSession, folder: str) -> DataFrame:
+    from lmframe.operators.mail import current_state
+
+    return current_state(_t(spark, folder, "mail_messages"), with_revision_count=False)
+
+
+def _tools(spark: SparkSession, folder: str) -> dict:
+    from lmframe.operators.agent_loop import MailSearchTool
+
+    tool = MailSearchTool(_current_mail(spark, folder))
+    return {tool.name: tool}
+
+
+def _answer_memory(spark: SparkSession, folder: str) -> DataFrame:
+    """Prompt/answer pairs from the log: each request's last user message and its
+    final finished reply, grouped by request id."""
+    from lmframe.operators.agent_loop import last_message
+
+    asks = ag.normalize_requests(_t(spark, folder, "agent_requests")).select(
+        "request_id", last_message(F.col("messages"), "user").alias("prompt"))
+    answers = cp.final_replies(_t(spark, folder, "completions")).where("answered").select(
+        "request_id", F.col("content").alias("answer"))
+    return asks.join(answers, "request_id").select(
+        "prompt", "answer", F.col("request_id").alias("group"))
+
+
+def _policy(spark: SparkSession, folder: str):
+    from lmframe.operators.agent_loop import RetrievalChat, ToolFirstPolicy
+
+    return ToolFirstPolicy(RetrievalChat(_answer_memory(spark, folder)), _tools(spark, folder))
+
+
+def execute_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every logged tool call with its JSON arguments; one result or error per call.
+
+    Calls to tools that were not attached to their request are refused.
+    """
+    from lmframe.operators.agent_loop import execute_tools
+
+    calls = cp.unattached_tool_calls(
+        _t(spark, folder, "completions"), _t(spark, folder, "agent_requests"),
+        _t(spark, folder, "agent_configs"), _t(spark, folder, "tool_functions"))
+    args = (cp.distinct_completions(_t(spark, folder, "completions"), "agent")
+            .select("completion_id", F.posexplode("tool_calls").alias("call_index", "call"))
+            .select("completion_id", F.col("call_index").cast("int"),
+                    F.col("call.arguments").alias("arguments")))
+    keyed = (calls.join(args, ["completion_id", "call_index"])
+             .withColumn("call_key", F.xxhash64("completion_id", "call_index")))
+    results = execute_tools(keyed, _tools(spark, folder), attached=F.col("attached"))
+    return keyed.join(results, "call_key").select(
+        "completion_id", "request_id", "call_index", "tool_name", "arguments", "result", "error")
+
+
+def run_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every prepared agent request with the built-in tool-using agent."""
+    from lmframe.operators.agent_loop import run_agent_in
+
+    prepared = ag.prepare_requests(_t(spark, folder, "agent_requests"),
+                                   _t(spark, folder, "agent_configs"),
+                                   _t(spark, folder, "tool_functions"))
+    return run_agent_in(spark, prepared, _policy(spark, folder))
+
+
+def evaluation_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluation cases as agent requests.
+
+    A case uses the configuration of the logged request with the same id,
+    else the alphabetically first configuration.
+    """
+    cases = ev.evaluation_requests(_t(spark, folder, "eval_cases"))
+    configs = _t(spark, folder, "agent_configs")
+    default = configs.agg(F.min("config_name")).first()[0]
+    logged = _t(spark, folder, "agent_requests").select(
+        F.col("request_id").alias("case_id"), F.col("config_name").alias("_cfg")) \
+        .dropDuplicates(["case_id"])
+    return cases.join(logged, "case_id", "left").select(
+        F.col("case_id").alias("request_id"), F.col("added_at").alias("received_at"),
+        F.coalesce("_cfg", F.lit(default)).alias("config_name"),
+        F.col("request.messages").alias("messages"),
+        F.lit(None).cast("map<string,string>").alias("custom_inputs"))
+
+
+def agent_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole evaluation: run the agent on every case, score, write results, summarise."""
+    from lmframe.operators.agent_loop import run_agent_in
+
+    prepared = ag.prepare_requests(evaluation_requests(spark, folder),
+                                   _t(spark, folder, "agent_configs"),
+                                   _t(spark, folder, "tool_functions"))
+    answers = run_agent_in(spark, prepared, _policy(spark, folder))
+    scored = ev.score_replies(_t(spark, folder, "eval_cases"),
+                              answers.select("request_id", "content"))
+    results = write_table(scored, fresh_path(spark, "agent_evaluation_results"))
+    return ev.summarize(results)
+
+
+def judge_agent_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-based scores and a judge's verdict (correct, grounded) for every logged reply."""
+    from lmframe.operators.agent_loop import rule_judge
+
+    cases = ev.evaluation_requests(_t(spark, folder, "eval_cases"))
+    scored = _scored(spark, folder)
+    context = F.array_join(F.transform(F.col("request.messages"), lambda m: m["content"]), "\n")
+    joined = scored.join(cases.select("case_id", "expected_response",
+                                      context.alias("_context")), "case_id")
+    verdict = rule_judge(F.col("reply"), F.col("expected_response"), F.col("_context"),
+                         F.col("token_f1"))
+    return joined.select("case_id", "topic", "reply", "exact_match", "contains", "token_f1",
+                         verdict["correct"].alias("judge_correct"),
+                         verdict["grounded"].alias("judge_grounded"), "error")
+
+
+def chat_complete(spark: SparkSession, folder: str) -> DataFrame:
+    """The first reply to every conversation, capped at 256 tokens.
+
+    The built-in chat model answers with the reply that followed the most
+    similar user message in other conversations.
+    """
+    from lmframe.operators.agent_loop import RetrievalChat, chat_complete as complete
+    from pyspark.sql import Window
+
+    turns = _t(spark, folder, "conversations").distinct()
+    w = Window.partitionBy("conv_id").orderBy("turn")
+    pairs = (turns.withColumn("_next_role", F.lead("role").over(w))
+             .withColumn("_next_text", F.lead("text").over(w))
+             .where((F.col("role") == "user") & (F.col("_next_role") == "assistant"))
+             .select(F.col("text").alias("prompt"), F.col("_next_text").alias("answer"),
+                     F.col("conv_id").alias("group")))
+    conversations = ag.fold_turns(turns)
+    return complete(conversations, RetrievalChat(pairs), max_tokens=256)

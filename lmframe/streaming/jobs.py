@@ -102,15 +102,7 @@ def sync_index(spark: SparkSession, folder: str, index_path: str,
     spec (key id, vector text_vector) beside the rows.
     """
     model = model or HashingEmbedder(1024)
-    spec = ix.IndexSpec(dimension=1024)
-    ddl = ("id bigint, revised_at timestamp, from_email string, to_email string, title string, "
-           "content string, text_vector array<float>")
-    keyed = KeyedSpec(keys=("id",), order=("revised_at",), schema_ddl=ddl,
-                      extra={"index": {"key": "id", "vector_column": "text_vector",
-                                       "dimension": spec.dimension,
-                                       "payload_columns": list(spec.payload_columns),
-                                       "metric": spec.metric}})
-    table = KeyedTable.open_or_create(spark, index_path, keyed)
+    table = KeyedTable.open_or_create(spark, index_path, ix.mail_index_spec(1024))
     columns = ["id", "revised_at", "from_email", "to_email", "title", "content"]
     source = "sync_index_from_mail"
 
