@@ -49,7 +49,8 @@ def cap_tokens(text: Column, max_tokens: int) -> Column:
     kept = F.rtrim(F.array_join(F.slice(pieces, 1, max_tokens), ""))
     return F.struct(F.when(cut, kept).otherwise(text).alias("content"),
                     F.coalesce(cut, F.lit(False)).alias("truncated"),
-                    F.least(F.size(pieces), F.lit(max_tokens)).alias("n_tokens"))
+                    F.when(text.isNotNull(), F.least(F.size(pieces), F.lit(max_tokens)))
+                    .alias("n_tokens"))
 
 
 @dataclass
