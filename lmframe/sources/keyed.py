@@ -2,8 +2,10 @@
 
 A keyed table keeps one row per key under ``<path>/data``, hash-partitioned
 into a fixed number of buckets (``bucket = pmod(xxhash64(key), n_buckets)``).
-``merge`` upserts a DataFrame: for every key the row with the greatest order
-value wins (ties between equal rows are harmless; between different rows the
+``merge`` upserts a DataFrame: rows are first reduced to one per key (with a
+map-side partial step, so hot keys never gather in one task), then shuffled
+by bucket so that each touched bucket is written by one task as one file.
+For every key the row with the greatest order value wins (ties between equal rows are harmless; between different rows the
 larger row hash wins, so the result never depends on arrival order).  Only the
 buckets that incoming rows touch are read and rewritten, with Spark's dynamic
 partition overwrite; the read side is restricted by a semi-join on the bucket
@@ -104,14 +106,10 @@ class KeyedTable:
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, spec: KeyedSpec) -> "KeyedTable":
-        """Make an empty keyed table and save its spec beside the rows."""
+        """Make an empty keyed table: its spec is saved now, rows on the first merge."""
         table = cls(spark, path, spec)
         spark.createDataFrame([(spec.to_json(),)], "spec string").coalesce(1) \
             .write.mode("overwrite").text(f"{table.path}/spec")
-        empty = spark.createDataFrame([], table.schema).withColumn("bucket", F.lit(0).cast("int"))
-        empty.write.mode("overwrite").partitionBy("bucket").parquet(table.data_path)
-        spark.createDataFrame([], APPLIED_SCHEMA).write.mode("overwrite") \
-            .parquet(f"{table.path}/applied")
         _CREATED.add(table.path)
         return table
 
@@ -149,15 +147,28 @@ class KeyedTable:
         _CREATED.discard(self.path)
 
     # --------------------------------------------------------------- reads
+    def _stored(self) -> DataFrame | None:
+        """The stored rows with their bucket, or None before the first merge."""
+        try:
+            return self.spark.read.schema(self.schema.add("bucket", IntegerType())) \
+                .parquet(self.data_path)
+        except AnalysisException:
+            return None
+
     def read(self) -> DataFrame:
         """The current rows (without the bucket column)."""
-        return self.spark.read.schema(self.schema.add("bucket", IntegerType())) \
-            .parquet(self.data_path).drop("bucket")
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema)
+        return stored.drop("bucket")
 
     def applied_batches(self, source: str = "batch") -> DataFrame:
         """Batch ids already applied from ``source`` (a feed or stream name)."""
-        return (self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self.path}/applied")
-                .where(F.col("source") == source).select("batch_id"))
+        try:
+            log = self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self.path}/applied")
+        except AnalysisException:
+            log = self.spark.createDataFrame([], APPLIED_SCHEMA)
+        return log.where(F.col("source") == source).select("batch_id")
 
     def is_applied(self, batch_id: int, source: str = "batch") -> bool:
         return self.applied_batches(source).where(F.col("batch_id") == batch_id) \
@@ -181,16 +192,25 @@ class KeyedTable:
         cols = self.columns
         incoming = latest_per_key(rows.select(*cols), spec.keys, spec.order, cols) \
             .withColumn("bucket", _bucket(spec.keys, spec.n_buckets))
-        touched = incoming.select("bucket").distinct()
-        current = self.spark.read.schema(self.schema.add("bucket", IntegerType())).parquet(self.data_path)
-        old = current.join(touched, "bucket", "left_semi")
-        merged = latest_per_key(old.unionByName(incoming), spec.keys, spec.order, cols) \
-            .withColumn("bucket", _bucket(spec.keys, spec.n_buckets))
-        ensure_checkpoint_dir(self.spark)
-        # Cut the lineage to the folder being rewritten before overwriting it.
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.data_path))
+        current = self._stored()
+        if current is None:
+            # First rows of the table: nothing to merge with, write them directly.
+            (incoming.repartition(spec.n_buckets, "bucket").write.mode("overwrite")
+             .partitionBy("bucket").parquet(self.data_path))
+        else:
+            touched = incoming.select("bucket").distinct()
+            old = current.join(touched, "bucket", "left_semi")
+            merged = latest_per_key(old.unionByName(incoming), spec.keys, spec.order, cols) \
+                .withColumn("bucket", _bucket(spec.keys, spec.n_buckets))
+            ensure_checkpoint_dir(self.spark)
+            # Cut the lineage to the folder being rewritten before overwriting it; the
+            # persisted copy keeps the checkpoint from computing the merge twice.
+            merged = merged.persist()
+            stable = merged.checkpoint(eager=True)
+            (stable.repartition(spec.n_buckets, "bucket").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(self.data_path))
+            merged.unpersist()
         if batch_id is not None:
             self.log_batches(self.spark.createDataFrame([(batch_id,)], "batch_id bigint"), source)
         return True
