@@ -65,8 +65,16 @@ class RetrievalChat:
     memory: DataFrame
     embedder: Backend = field(default_factory=lambda: HashingEmbedder(256))
     fallback: str = FALLBACK_REPLY
+    _embedded: DataFrame | None = field(default=None, repr=False)
+
+    def materialize(self, path: str) -> None:
+        """Embed the memory once and keep it at ``path`` for later replies."""
+        self._embedded = None
+        self._embedded = write_table(self._index(), path)
 
     def _index(self) -> DataFrame:
+        if self._embedded is not None:
+            return self._embedded
         m = self.memory.where(F.col("prompt").isNotNull() & F.col("answer").isNotNull())
         return m.select(F.xxhash64("group", "prompt", "answer").alias("_mid"), "answer",
                         F.col("group").cast("long").alias("group"),
@@ -136,6 +144,19 @@ class MailSearchTool(Tool):
     name: str = "ops.tools.search_mail"
     embedder: Backend = field(default_factory=lambda: HashingEmbedder(256))
     k: int = 3
+    _corpus: DataFrame | None = field(default=None, repr=False)
+
+    def materialize(self, path: str) -> None:
+        """Embed the message bodies once and keep them at ``path`` for later calls."""
+        self._corpus = None
+        self._corpus = write_table(self._embedded_corpus(), path)
+
+    def _embedded_corpus(self) -> DataFrame:
+        if self._corpus is not None:
+            return self._corpus
+        mail = self.messages.select("id", "title", "from_email", "content")
+        return mail.where(F.col("content").isNotNull()).withColumn(
+            "_v", model_query(self.embedder, F.col("content")))
 
     def run(self, calls: DataFrame) -> DataFrame:
         mail = self.messages.select("id", "title", "from_email", "content")
@@ -149,8 +170,7 @@ class MailSearchTool(Tool):
         texts = calls.select("call_key", F.try_variant_get("args", "$.query", "string")
                              .alias("query")).where(F.col("query").isNotNull())
         queries = texts.withColumn("_qv", model_query(self.embedder, F.col("query")))
-        corpus = mail.where(F.col("content").isNotNull()).withColumn(
-            "_v", model_query(self.embedder, F.col("content")))
+        corpus = self._embedded_corpus()
         hits = knn(queries, corpus, k=self.k, query_key="call_key", query_vector="_qv",
                    index_key="id", index_vector="_v", carry=["title"],
                    dimension=getattr(self.embedder, "dimension", None))
@@ -220,6 +240,13 @@ class ToolFirstPolicy:
     chat: RetrievalChat
     tools: dict[str, Tool]
 
+    def materialize(self, work_dir: str) -> None:
+        """Embed the chat memory and the tools' corpora once for a whole run."""
+        self.chat.materialize(f"{work_dir}/chat-memory")
+        for i, tool in enumerate(self.tools.values()):
+            if hasattr(tool, "materialize"):
+                tool.materialize(f"{work_dir}/tool-{i}")
+
 
 def run_agent(requests: DataFrame, policy: ToolFirstPolicy, work_dir: str,
               max_steps_cap: int = 20) -> DataFrame:
@@ -240,6 +267,7 @@ def run_agent(requests: DataFrame, policy: ToolFirstPolicy, work_dir: str,
         F.array().cast(CALL_TYPE).alias("tool_calls"),
         F.lit(None).cast("string").alias("error"))
     state = write_table(state, f"{work_dir}/step-0")
+    policy.materialize(work_dir)
     limit = state.agg(F.max("max_steps")).first()[0] or 0
     for step in range(1, limit + 1):
         active = state.where(~F.col("done"))
