@@ -106,7 +106,9 @@ def score_extraction_replies(completions: DataFrame, mail: DataFrame) -> DataFra
     message exists.
     """
     checked = validate_extraction_replies(completions)
-    state = (current_state(mail, with_revision_count=False)
+    # Only messages that have a reply need their current state.
+    asked = checked.select(F.col("message_id").alias("id")).distinct()
+    state = (current_state(mail.join(asked, "id", "left_semi"), with_revision_count=False)
              .select(F.col("id").alias("message_id"),
                      first_email(F.col("content")).alias("expected"),
                      F.lit(True).alias("found")))
