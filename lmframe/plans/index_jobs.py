@@ -44,6 +44,20 @@ def index_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     return ix.reject_report(read_table(spark, folder, "index_batches"), SPEC)
 
 
+INDEX_REJECTS_SQL = """
+SELECT batch_id,
+  CASE WHEN id IS NULL THEN 'null_key'
+       WHEN text_vector IS NULL THEN 'null_vector'
+       WHEN len(text_vector) <> 1024 THEN 'wrong_dimension'
+       WHEN list_bool_or(list_transform(text_vector, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+         THEN 'bad_element'
+       ELSE 'ok' END AS reason,
+  count(*) AS n_rows
+FROM (SELECT DISTINCT * FROM index_batches)
+GROUP BY ALL
+"""
+
+
 def build_index(spark: SparkSession, folder: str, name: str = "vector_index") -> ix.VectorIndex:
     """Create an index at a fresh location and apply every upsert batch to it."""
     index = ix.VectorIndex.create(spark, fresh_path(spark, name), SPEC)
@@ -249,3 +263,17 @@ def approx_knn_search(spark: SparkSession, folder: str) -> DataFrame:
     """Every search request answered with approximately nearest rows (inverted file)."""
     return search.answer_requests_approx(read_table(spark, folder, "search_requests"),
                                          _index_rows(spark, folder))
+
+
+SIMILARITY_SEARCH_SQL = KNN_L2_SQL.split("), pairs AS (")[0] + """), q AS (
+  SELECT * FROM checked WHERE error IS NULL ORDER BY query_id LIMIT 1
+), pairs AS (
+  SELECT i.id, i.content, q.num_results,
+    list_sum(list_transform(list_zip(q.query_vector, i.text_vector),
+      lambda p: (p[1]::DOUBLE - p[2]::DOUBLE) * (p[1]::DOUBLE - p[2]::DOUBLE))) AS distance
+  FROM q, idx i
+)
+SELECT CAST(rank AS INTEGER) AS rank, id, content, distance FROM (
+  SELECT *, row_number() OVER (ORDER BY distance, id) AS rank FROM pairs
+) WHERE rank <= num_results
+"""

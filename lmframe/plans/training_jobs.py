@@ -99,6 +99,34 @@ def prepare_training_data(spark: SparkSession, folder: str) -> DataFrame:
     return tr.prepare_training_data(tagged, _system_prompt(spark, folder))
 
 
+TRAINING_RULES_SQL = _CLEAN + f"""
+, classes AS (
+  SELECT coalesce(list_sort(list(DISTINCT canon)), []::VARCHAR[]) AS classes
+  FROM cleaned WHERE reject_reason IS NULL
+), p AS (
+  SELECT r.prompt_id, [
+    {{'role': 'system', 'content': {_INSTRUCTION_SQL} || chr(10) || chr(10) || 'Classes:' || chr(10)
+                                   || array_to_string(k.classes, chr(10))}},
+    {{'role': 'user', 'content': r.question}},
+    {{'role': 'assistant', 'content': r.tagged_category}}] AS messages
+  FROM rows r, classes k
+), o AS (
+  SELECT *, CASE WHEN messages[1].role = 'system' THEN 1 ELSE 0 END AS off FROM p
+)
+SELECT prompt_id, messages, CASE
+  WHEN len(messages) = 0 THEN 'empty'
+  WHEN list_bool_or(list_transform(messages,
+       lambda m: m.role IS NULL OR m.role NOT IN ('system', 'user', 'assistant'))) THEN 'unknown_role'
+  WHEN list_bool_or(list_transform(messages, lambda m: m.content IS NULL)) THEN 'null_content'
+  WHEN list_bool_or(list_transform(messages, lambda m: regexp_full_match(m.content, '\\s*')))
+    THEN 'blank_content'
+  WHEN NOT list_bool_and(list_transform(messages, lambda m, i: i - 1 < off OR
+       m.role = CASE WHEN (i - 1 - off) % 2 = 0 THEN 'user' ELSE 'assistant' END)) THEN 'bad_order'
+  WHEN messages[-1].role <> 'assistant' THEN 'not_assistant_last' END AS reject_reason
+FROM o
+"""
+
+
 def export_training_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """Write accepted chat examples as JSON Lines; return the written lines."""
     examples = prepare_training_data(spark, folder)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as that SQL on DuckDB."""
+"""Every job that has equivalent SQL gives the same rows as that SQL on DuckDB."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ CASES = [
     (mail_jobs.validate_extraction_replies, mail_jobs.EXTRACTION_REPLY_CHECK_SQL),
     (mail_jobs.score_extraction_replies, mail_jobs.EXTRACTION_REPLY_SCORES_SQL),
     (index_jobs.conform_index_rows, index_jobs.INDEX_ROW_CHECK_SQL),
+    (index_jobs.index_reject_report, index_jobs.INDEX_REJECTS_SQL),
+    (index_jobs.similarity_search, index_jobs.SIMILARITY_SEARCH_SQL),
+    (training_jobs.prepare_training_data, training_jobs.TRAINING_RULES_SQL),
     (index_jobs.create_vector_index, index_jobs.FIRST_BATCH_INDEX_SQL),
     (index_jobs.upsert_index_batches, index_jobs.INDEX_STATE_SQL),
     (index_jobs.reopen_index, index_jobs.INDEX_SPEC_SQL),

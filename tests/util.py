@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with reference SQL run on DuckDB."""
+"""Helpers for comparing Spark results with equivalent SQL run on DuckDB."""
 
 from __future__ import annotations
 
