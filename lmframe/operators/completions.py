@@ -160,3 +160,26 @@ def token_quantiles(completions: DataFrame, accuracy: int = 10_000) -> DataFrame
     return rows.groupBy("task").agg(F.count("*").alias("n_completions"), q.alias("q")).select(
         "task", "n_completions", F.col("q")[0].cast("int").alias("p50_tokens"),
         F.col("q")[1].cast("int").alias("p95_tokens"))
+
+
+def tool_latency_report(completions: DataFrame, requests: DataFrame, configs: DataFrame,
+                        functions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per tool: logged calls, calls to unattached tools, and span duration quantiles.
+
+    Calls come from the completions' tool_calls; durations from trace spans
+    named 'tool:<name>'.  Quantiles are approximate (``percentile_approx``),
+    so no tool's spans are gathered in one place.
+    """
+    calls = unattached_tool_calls(completions, requests, configs, functions).groupBy(
+        "tool_name").agg(F.count("*").alias("n_calls"),
+                         F.count_if(~F.col("attached")).alias("n_unattached"))
+    spans = (trace_spans(completions).where(F.col("span_name").startswith("tool:"))
+             .select(F.substring("span_name", 6, 1 << 20).alias("tool_name"), "duration_ms")
+             .groupBy("tool_name")
+             .agg(F.count("duration_ms").alias("n_spans"),
+                  F.percentile_approx("duration_ms", [0.5, 0.95], accuracy).alias("q")))
+    return calls.join(spans, "tool_name", "full").select(
+        "tool_name", F.coalesce("n_calls", F.lit(0)).cast("bigint").alias("n_calls"),
+        F.coalesce("n_unattached", F.lit(0)).cast("bigint").alias("n_unattached"),
+        F.coalesce("n_spans", F.lit(0)).cast("bigint").alias("n_spans"),
+        F.col("q")[0].alias("p50_duration_ms"), F.col("q")[1].alias("p95_duration_ms"))

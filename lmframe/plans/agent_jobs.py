@@ -271,6 +271,14 @@ def completion_token_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return cp.token_quantiles(_t(spark, folder, "completions"))
 
 
+def tool_call_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tool: calls, calls to unattached tools and p50/p95 span duration."""
+    return cp.tool_latency_report(_t(spark, folder, "completions"),
+                                  _t(spark, folder, "agent_requests"),
+                                  _t(spark, folder, "agent_configs"),
+                                  _t(spark, folder, "tool_functions"))
+
+
 # --------------------------------------------------------------- evaluation
 
 

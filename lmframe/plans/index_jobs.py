@@ -58,6 +58,20 @@ GROUP BY ALL
 """
 
 
+def index_bucket_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct source batches and newest batch time per bucket of the index.
+
+    A keyed index is stored in hash buckets and upserts rewrite whole buckets,
+    so a bucket that grows far beyond the others, or keeps receiving the newest
+    batches, shows skew in the keys being updated.
+    """
+    index = build_index(spark, folder)
+    stored = index.table.stored_with_buckets()
+    return stored.groupBy("bucket").agg(
+        F.count("*").alias("n_rows"), F.countDistinct("batch_id").alias("n_batches"),
+        F.max("batch_ts").alias("newest_batch_ts"), F.min("batch_ts").alias("oldest_batch_ts"))
+
+
 def build_index(spark: SparkSession, folder: str, name: str = "vector_index") -> ix.VectorIndex:
     """Create an index at a fresh location and apply every upsert batch to it."""
     index = ix.VectorIndex.create(spark, fresh_path(spark, name), SPEC)

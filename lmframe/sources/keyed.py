@@ -147,8 +147,8 @@ class KeyedTable:
         _CREATED.discard(self.path)
 
     # --------------------------------------------------------------- reads
-    def _stored(self) -> DataFrame | None:
-        """The stored rows with their bucket, or None before the first merge."""
+    def stored_with_buckets(self) -> DataFrame | None:
+        """The stored rows with their bucket column, or None before the first merge."""
         try:
             return self.spark.read.schema(self.schema.add("bucket", IntegerType())) \
                 .parquet(self.data_path)
@@ -157,7 +157,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows (without the bucket column)."""
-        stored = self._stored()
+        stored = self.stored_with_buckets()
         if stored is None:
             return self.spark.createDataFrame([], self.schema)
         return stored.drop("bucket")
@@ -192,7 +192,7 @@ class KeyedTable:
         cols = self.columns
         incoming = latest_per_key(rows.select(*cols), spec.keys, spec.order, cols) \
             .withColumn("bucket", _bucket(spec.keys, spec.n_buckets))
-        current = self._stored()
+        current = self.stored_with_buckets()
         if current is None:
             # First rows of the table: nothing to merge with, write them directly.
             (incoming.repartition(spec.n_buckets, "bucket").write.mode("overwrite")

@@ -203,3 +203,27 @@ def test_tool_calls_get_a_result_or_an_error(spark, sf001):
     for r in out:
         if not attached[(r.completion_id, r.call_index)]:
             assert r.error == "not_attached"
+
+
+def test_index_bucket_report_covers_the_index(spark, sf001):
+    report = index_jobs.index_bucket_report(spark, sf001).collect()
+    index = index_jobs.upsert_index_batches(spark, sf001).collect()
+    assert sum(r.n_rows for r in report) == len(index)
+    assert all(0 <= r.bucket < 16 and r.oldest_batch_ts <= r.newest_batch_ts for r in report)
+    assert max(r.n_batches for r in report) <= len({r.batch_id for r in index})
+
+
+def test_tool_latency_report_counts(spark, sf001):
+    report = {r.tool_name: r for r in agent_jobs.tool_call_latency_report(spark, sf001).collect()}
+    calls = agent_jobs.unattached_tool_calls(spark, sf001).collect()
+    for name in {c.tool_name for c in calls}:
+        mine = [c for c in calls if c.tool_name == name]
+        assert report[name].n_calls == len(mine)
+        assert report[name].n_unattached == sum(not c.attached for c in mine)
+    spans = [s for s in agent_jobs.trace_spans(spark, sf001).collect()
+             if s.span_name and s.span_name.startswith("tool:") and s.duration_ms is not None]
+    for name, r in report.items():
+        durations = sorted(s.duration_ms for s in spans if s.span_name == "tool:" + name)
+        assert r.n_spans == len(durations)
+        if durations:
+            assert r.p50_duration_ms in durations and r.p95_duration_ms in durations
