@@ -15,7 +15,7 @@ automatic broadcast turns into a map-side join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lmframe.sources.schemas import MESSAGES
@@ -48,16 +48,18 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
 def fold_turns(turns: DataFrame) -> DataFrame:
     """One ordered message list per conversation from one-row-per-turn input.
 
-    Equal rows count once.  Messages are ordered by turn (nulls last), then
-    role, then text by code point (nulls last).  Roles are not checked.
+    Equal rows count once: ``collect_set`` drops them inside the one
+    aggregation, so no separate de-duplication shuffle is needed.  Messages
+    are ordered by turn (nulls last), then role, then text by code point
+    (nulls last).  Roles are not checked.
     """
-    rows = turns.distinct()
+    rows = turns
     key = F.struct(F.col("turn").isNull().alias("a"), F.col("turn").alias("b"),
                    F.col("role").isNull().alias("c"), F.col("role").alias("d"),
                    F.col("text").isNull().alias("e"), F.col("text").alias("f"))
     folded = rows.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.struct(key.alias("k"), message(F.col("role"), F.col("text"))
-                                             .alias("m")))).alias("_items"))
+        F.array_sort(F.collect_set(F.struct(key.alias("k"), message(F.col("role"), F.col("text"))
+                                            .alias("m")))).alias("_items"))
     return folded.select("conv_id", F.transform("_items", lambda x: x["m"]).alias("messages"),
                          F.size("_items").alias("n_messages"))
 
@@ -163,9 +165,3 @@ def attach_tools(requests: DataFrame, configs: DataFrame, functions: DataFrame)
     """request_id, tools, return_trace and error."""
     return prepare_requests(requests, configs, functions).select(
         "request_id", "tools", "return_trace", "error")
-
-
-def latest_by(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per key: the row greatest in ``order`` (a window, for wide rows)."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -79,14 +79,16 @@ def class_report(scored: DataFrame, label: str, predicted: str,
     """
     spark = scored.sparkSession
     names = spark.createDataFrame([(c,) for c in classes], "class string")
-    truth = scored.groupBy(F.col(label).alias("class")).agg(F.count("*").alias("n_true"))
-    guess = scored.groupBy(F.col(predicted).alias("class")).agg(F.count("*").alias("n_predicted"))
-    hits = (scored.where(F.col(label) == F.col(predicted))
-            .groupBy(F.col(label).alias("class")).agg(F.count("*").alias("tp")))
-    out = (names.join(F.broadcast(truth), "class", "left")
-           .join(F.broadcast(guess), "class", "left")
-           .join(F.broadcast(hits), "class", "left")
-           .na.fill(0, ["n_true", "n_predicted", "tp"]))
+    # One aggregation: every row counts once for its label and once for its prediction.
+    hit = (F.col(label) == F.col(predicted)).cast("int")
+    sides = scored.select(F.explode(F.array(
+        F.struct(F.col(label).alias("class"), F.lit(1).alias("t"), F.lit(0).alias("p"),
+                 F.coalesce(hit, F.lit(0)).alias("tp")),
+        F.struct(F.col(predicted).alias("class"), F.lit(0).alias("t"), F.lit(1).alias("p"),
+                 F.lit(0).alias("tp")))).alias("s")).select("s.*").where(F.col("class").isNotNull())
+    counts = sides.groupBy("class").agg(F.sum("t").alias("n_true"), F.sum("p").alias("n_predicted"),
+                                        F.sum("tp").alias("tp"))
+    out = names.join(counts, "class", "left").na.fill(0, ["n_true", "n_predicted", "tp"])
     return out.select(
         "class", F.col("n_true").cast("bigint"), F.col("n_predicted").cast("bigint"),
         F.col("tp").cast("bigint"),

@@ -6,7 +6,6 @@ import json
 import re
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from lmframe.operators import translation as tl
 from lmframe.operators.models import HashingEmbedder
