@@ -121,8 +121,9 @@ class VectorIndex:
         """Apply upsert rows of any number of batches.
 
         Rows of batches already applied are skipped; rows that fail the spec
-        change nothing; an ambiguous winner (different rows tied on key, batch
-        and row time) stops the job before anything is written.
+        change nothing and are appended, with their reason, to the index's
+        quarantine; an ambiguous winner (different rows tied on key, batch and
+        row time) stops the job before anything is written.
         """
         fresh = rows.join(self.table.applied_batches(), "batch_id", "left_anti")
         good = good_rows(fresh, self.spec)
@@ -131,8 +132,18 @@ class VectorIndex:
             if clash:
                 raise ValueError(f"different rows tied on key, batch and row time: {clash[0]}")
         self.table.merge(good)
+        conform_rows(fresh, self.spec).where(F.col("error").isNotNull()) \
+            .write.mode("append").parquet(self.quarantine_path)
         self.table.log_batches(fresh.select("batch_id"))
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.table.path}/quarantine"
+
+    def quarantine(self) -> DataFrame:
+        """Rows that could not enter the index, with their reason in ``error``."""
+        return self.table.spark.read.parquet(self.quarantine_path)
+
     def rows(self, with_batch: bool = True) -> DataFrame:
         cols = self.spec.row_columns + (["batch_id"] if with_batch else [])
         return self.table.read().select(*cols)

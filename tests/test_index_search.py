@@ -61,6 +61,8 @@ def test_upsert_rules(spark, workdir):
     assert state == {1: ("one new", 2), 2: ("two later", 1), 9: ("nine", 2)}
     reopened = ix.VectorIndex.open(spark, f"{workdir}/idx")
     assert reopened.describe().first().n_rows == 3
+    rejected = sorted((r.id, r.error) for r in reopened.quarantine().collect())
+    assert rejected == [(2, "null_vector"), (3, "wrong_dimension")]
 
 
 def test_upsert_tie_stops_the_job(spark, workdir):
