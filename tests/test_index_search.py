@@ -100,7 +100,9 @@ def _search(spark, Q, V, ids, k, metric, block_bytes):
                                 "query_id long, query_vector array<float>")
     idf = spark.createDataFrame([(int(i), [float(x) for x in v]) for i, v in zip(ids, V)],
                                 "id long, text_vector array<float>")
-    out = search.knn(qdf, idf, k=k, metric=metric, dimension=V.shape[1], block_bytes=block_bytes)
+    # Tiny blocks also turn off the broadcast path, so both plans are exercised.
+    out = search.knn(qdf, idf, k=k, metric=metric, dimension=V.shape[1], block_bytes=block_bytes,
+                     broadcast_bytes=0 if block_bytes < 1024 else 32 << 20)
     value = "score" if metric == "dot" else "distance"
     got = sorted((r.query_id, r.rank, r.id, r[value]) for r in out.collect())
     return [(a, b, c, -d if metric == "dot" else d) for a, b, c, d in got]
