@@ -256,8 +256,16 @@ def run_agent(requests: DataFrame, policy: ToolFirstPolicy, work_dir: str,
     ``error`` are skipped).  Returns request_id, steps, content,
     finish_reason ('stop', or 'max_steps' when the limit is reached), the
     tool_calls made, and error.  State is written to ``work_dir`` after each
-    step.
+    step; running again with the same ``work_dir`` resumes after the last
+    completed step instead of starting over.
     """
+    spark = requests.sparkSession
+    done_steps = _completed_steps(spark, work_dir)
+    if done_steps >= 0:
+        state = spark.read.parquet(f"{work_dir}/step-{done_steps}")
+        policy.materialize(work_dir)
+        limit = state.agg(F.max("max_steps")).first()[0] or 0
+        return _agent_steps(state, policy, work_dir, done_steps + 1, limit)
     state = requests.where(F.col("error").isNull()).select(
         "request_id", "messages", "tools",
         F.least(F.coalesce("max_steps", F.lit(1)), F.lit(max_steps_cap)).alias("max_steps"),
@@ -269,7 +277,25 @@ def run_agent(requests: DataFrame, policy: ToolFirstPolicy, work_dir: str,
     state = write_table(state, f"{work_dir}/step-0")
     policy.materialize(work_dir)
     limit = state.agg(F.max("max_steps")).first()[0] or 0
-    for step in range(1, limit + 1):
+    return _agent_steps(state, policy, work_dir, 1, limit)
+
+
+def _completed_steps(spark, work_dir: str) -> int:
+    """The last step whose state was written under ``work_dir`` (-1 for none)."""
+    from pyspark.errors import AnalysisException
+
+    step = -1
+    while True:
+        try:
+            spark.read.parquet(f"{work_dir}/step-{step + 1}")
+        except AnalysisException:
+            return step
+        step += 1
+
+
+def _agent_steps(state: DataFrame, policy: ToolFirstPolicy, work_dir: str, first: int,
+                 limit: int) -> DataFrame:
+    for step in range(first, limit + 1):
         active = state.where(~F.col("done"))
         finished = state.where(F.col("done"))
         user = last_message(F.col("messages"), "user")
