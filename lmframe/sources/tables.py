@@ -60,3 +60,37 @@ def write_json_lines(df: DataFrame, column: str, path: str) -> DataFrame:
     """
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
     return df.sparkSession.read.text(path)
+
+
+def generate_records(spark: SparkSession, n: int, templates: dict[str, str],
+                     key: str = "id") -> DataFrame:
+    """Rows with ids 1..n and string columns formatted from the id.
+
+    ``templates`` maps a column name to a ``format_string`` pattern with one
+    ``%d`` (or ``%s``) for the id, e.g. ``{"to_email": "user%d@example.com"}``.
+    Rows are generated on the executors by ``spark.range``.
+    """
+    rows = spark.range(1, n + 1).withColumnRenamed("id", key)
+    return rows.select(key, *[F.format_string(pattern, F.col(key)).alias(name)
+                              for name, pattern in templates.items()])
+
+
+def project_columns(df: DataFrame, exprs: dict[str, object] | None = None,
+                    renames: dict[str, str] | None = None,
+                    keep: list[str] | None = None) -> DataFrame:
+    """Select, append and rename columns in one projection.
+
+    ``keep`` selects existing columns (all when omitted), ``exprs`` appends or
+    replaces columns from Column expressions or SQL strings, and ``renames``
+    renames the result.  Unknown columns fail before any job starts.
+    """
+    out = df.select(*keep) if keep else df
+    if exprs:
+        out = out.withColumns({name: F.expr(e) if isinstance(e, str) else e
+                               for name, e in exprs.items()})
+    if renames:
+        missing = set(renames) - set(out.columns)
+        if missing:
+            raise ValueError(f"cannot rename unknown columns {sorted(missing)}")
+        out = out.withColumnsRenamed(renames)
+    return out

@@ -131,3 +131,31 @@ def test_backend_wrong_count_fails_job(spark):
     df = spark.createDataFrame([("a",), ("b",)], "p string").coalesce(1)
     with pytest.raises(Exception, match="results for"):
         df.select(model_reply(Short(), "p")).collect()
+
+
+def test_generate_and_project(spark):
+    from lmframe.sources.tables import generate_records, project_columns
+
+    rows = generate_records(spark, 3, {"to_email": "user%d@example.com", "title": "note %d"})
+    assert [tuple(r) for r in rows.orderBy("id").collect()] == [
+        (1, "user1@example.com", "note 1"), (2, "user2@example.com", "note 2"),
+        (3, "user3@example.com", "note 3")]
+    out = project_columns(rows, {"n": "id * 2"}, {"title": "subject"}, keep=["id", "title"])
+    assert out.columns == ["id", "subject", "n"]
+    with pytest.raises(ValueError):
+        project_columns(rows, renames={"nope": "x"})
+
+
+def test_conform_schema(spark):
+    from lmframe.functions.vectors import conform_schema
+
+    df = spark.createDataFrame(
+        [("1", "a", [0.1, 0.2]), (None, "b", [0.1, 0.2]), ("x", "c", [0.1, 0.2]),
+         ("3", "d", [0.1]), ("99999999999999999999", "e", [0.1, 0.2])],
+        "id string, body string, v array<double>")
+    out = conform_schema(df, "id bigint, body string, v array<float>", vector_column="v",
+                         dimension=2, key="id").collect()
+    assert [r.error for r in out] == [None, "null_key", "bad_id", "wrong_dimension", "bad_id"]
+    assert out[0].id == 1 and out[0].v == pytest.approx([0.1, 0.2])
+    with pytest.raises(ValueError):
+        conform_schema(df, "id bigint, missing string")
