@@ -95,9 +95,13 @@ def final_replies(completions: DataFrame) -> DataFrame:
                    F.lit(False)).alias("answered"))
 
 
-def unattached_tool_calls(completions: DataFrame, requests: DataFrame, configs: DataFrame,
-                          functions: DataFrame) -> DataFrame:
-    """Every logged tool call with whether the tool was attached to its request."""
+def logged_tool_calls(completions: DataFrame, requests: DataFrame, configs: DataFrame,
+                      functions: DataFrame) -> DataFrame:
+    """Every logged tool call: its arguments and whether the tool was attached.
+
+    Calls of completions whose request is unknown are left out.  Columns:
+    completion_id, request_id, call_index, tool_name, arguments, attached.
+    """
     calls = (distinct_completions(completions, "agent").where(F.col("tool_calls").isNotNull())
              .select("completion_id", "request_id",
                      F.posexplode("tool_calls").alias("call_index", "call")))
@@ -108,7 +112,14 @@ def unattached_tool_calls(completions: DataFrame, requests: DataFrame, configs:
     tool = F.col("call.name")
     attached = F.coalesce(F.array_contains(F.col("_names"), tool), F.lit(False))
     return joined.select("completion_id", "request_id", F.col("call_index").cast("int"),
-                         tool.alias("tool_name"), attached.alias("attached"))
+                         tool.alias("tool_name"), F.col("call.arguments").alias("arguments"),
+                         attached.alias("attached"))
+
+
+def unattached_tool_calls(completions: DataFrame, requests: DataFrame, configs: DataFrame,
+                          functions: DataFrame) -> DataFrame:
+    """Every logged tool call with whether the tool was attached to its request."""
+    return logged_tool_calls(completions, requests, configs, functions).drop("arguments")
 
 
 def step_limit_report(completions: DataFrame, requests: DataFrame,

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmframe.operators import agents as ag
+from lmframe.operators.agent_loop import (MailSearchTool, RetrievalChat, ToolFirstPolicy,
+                                          execute_tools, last_message, rule_judge, run_agent_in)
+from lmframe.operators.agent_loop import chat_complete as complete
+from lmframe.operators.mail import current_state
 from lmframe.operators import completions as cp
 from lmframe.operators import evaluation as ev
 from lmframe.sources.storage import fresh_path
@@ -340,14 +344,10 @@ FROM scores GROUP BY ROLLUP (topic)
 
 
 def _current_mail(spark: SparkSession, folder: str) -> DataFrame:
-    from lmframe.operators.mail import current_state
-
     return current_state(_t(spark, folder, "mail_messages"), with_revision_count=False)
 
 
 def _tools(spark: SparkSession, folder: str) -> dict:
-    from lmframe.operators.agent_loop import MailSearchTool
-
     tool = MailSearchTool(_current_mail(spark, folder))
     return {tool.name: tool}
 
@@ -355,8 +355,6 @@ def _tools(spark: SparkSession, folder: str) -> dict:
 def _answer_memory(spark: SparkSession, folder: str) -> DataFrame:
     """Prompt/answer pairs from the log: each request's last user message and its
     final finished reply, grouped by request id."""
-    from lmframe.operators.agent_loop import last_message
-
     asks = ag.normalize_requests(_t(spark, folder, "agent_requests")).select(
         "request_id", last_message(F.col("messages"), "user").alias("prompt"))
     answers = cp.final_replies(_t(spark, folder, "completions")).where("answered").select(
@@ -366,8 +364,6 @@ def _answer_memory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _policy(spark: SparkSession, folder: str):
-    from lmframe.operators.agent_loop import RetrievalChat, ToolFirstPolicy
-
     return ToolFirstPolicy(RetrievalChat(_answer_memory(spark, folder)), _tools(spark, folder))
 
 
@@ -376,17 +372,10 @@ def execute_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
 
     Calls to tools that were not attached to their request are refused.
     """
-    from lmframe.operators.agent_loop import execute_tools
-
-    calls = cp.unattached_tool_calls(
+    calls = cp.logged_tool_calls(
         _t(spark, folder, "completions"), _t(spark, folder, "agent_requests"),
         _t(spark, folder, "agent_configs"), _t(spark, folder, "tool_functions"))
-    args = (cp.distinct_completions(_t(spark, folder, "completions"), "agent")
-            .select("completion_id", F.posexplode("tool_calls").alias("call_index", "call"))
-            .select("completion_id", F.col("call_index").cast("int"),
-                    F.col("call.arguments").alias("arguments")))
-    keyed = (calls.join(args, ["completion_id", "call_index"])
-             .withColumn("call_key", F.xxhash64("completion_id", "call_index")))
+    keyed = calls.withColumn("call_key", F.xxhash64("completion_id", "call_index"))
     results = execute_tools(keyed, _tools(spark, folder), attached=F.col("attached"))
     return keyed.join(results, "call_key").select(
         "completion_id", "request_id", "call_index", "tool_name", "arguments", "result", "error")
@@ -394,8 +383,6 @@ def execute_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_agent(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every prepared agent request with the built-in tool-using agent."""
-    from lmframe.operators.agent_loop import run_agent_in
-
     prepared = ag.prepare_requests(_t(spark, folder, "agent_requests"),
                                    _t(spark, folder, "agent_configs"),
                                    _t(spark, folder, "tool_functions"))
@@ -423,8 +410,6 @@ def evaluation_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def agent_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:
     """Whole evaluation: run the agent on every case, score, write results, summarise."""
-    from lmframe.operators.agent_loop import run_agent_in
-
     prepared = ag.prepare_requests(evaluation_requests(spark, folder),
                                    _t(spark, folder, "agent_configs"),
                                    _t(spark, folder, "tool_functions"))
@@ -437,8 +422,6 @@ def agent_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_agent_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-based scores and a judge's verdict (correct, grounded) for every logged reply."""
-    from lmframe.operators.agent_loop import rule_judge
-
     cases = ev.evaluation_requests(_t(spark, folder, "eval_cases"))
     scored = _scored(spark, folder)
     context = F.array_join(F.transform(F.col("request.messages"), lambda m: m["content"]), "\n")
@@ -457,9 +440,6 @@ def chat_complete(spark: SparkSession, folder: str) -> DataFrame:
     The built-in chat model answers with the reply that followed the most
     similar user message in other conversations.
     """
-    from lmframe.operators.agent_loop import RetrievalChat, chat_complete as complete
-    from pyspark.sql import Window
-
     turns = _t(spark, folder, "conversations").distinct()
     w = Window.partitionBy("conv_id").orderBy("turn")
     pairs = (turns.withColumn("_next_role", F.lead("role").over(w))
