@@ -295,6 +295,8 @@ def _completed_steps(spark, work_dir: str) -> int:
 def _agent_steps(state: DataFrame, policy: ToolFirstPolicy, work_dir: str, first: int,
                  limit: int) -> DataFrame:
     for step in range(first, limit + 1):
+        if state.where(~F.col("done")).limit(1).count() == 0:
+            break  # every request has finished
         active = state.where(~F.col("done"))
         finished = state.where(F.col("done"))
         user = last_message(F.col("messages"), "user")
