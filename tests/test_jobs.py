@@ -226,3 +226,17 @@ def test_tool_latency_report_counts(spark, sf001):
         assert r.n_spans == len(durations)
         if durations:
             assert r.p50_duration_ms in durations and r.p95_duration_ms in durations
+
+
+def test_batch_predict_uses_call_parameters(spark, sf001):
+    resolved = {r.req_id: (r.src_lang, r.tgt_lang) for r in
+                translation_jobs.resolve_translation_params(spark, sf001).collect()}
+    model = tl.GlossaryTranslator.default()
+    con = duck(sf001)
+    texts = dict(con.sql("SELECT req_id, text FROM translation_requests").fetchall())
+    for r in translation_jobs.batch_predict_saved_model(spark, sf001).collect():
+        assert (r.src_lang, r.tgt_lang) == resolved[r.req_id]
+        if r.error is None and texts[r.req_id] is not None:
+            want = texts[r.req_id] if r.src_lang == r.tgt_lang else _glossary_translate(
+                model, texts[r.req_id], r.src_lang, r.tgt_lang)
+            assert r.translation == want
