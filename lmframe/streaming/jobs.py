@@ -1,4 +1,9 @@
-"""Streaming jobs: mail ingest, extraction, index upserts and sync, search and request prep."""
+"""Streaming jobs: mail ingest, extraction, index upserts and sync, search and request prep.
+
+Every job takes ``files_per_batch`` (files read per micro-batch) and
+``n_buckets`` (hash buckets of its keyed sink; choose it so that one bucket
+holds a few hundred megabytes at the expected table size).
+"""
 
 from __future__ import annotations
 
@@ -31,13 +36,14 @@ def _keyed_sink(table: KeyedTable, source: str, prepare=None):
 
 
 def mail_ingest(spark: SparkSession, folder: str, sink_path: str,
-                files_per_batch: int | None = None) -> KeyedTable:
+                files_per_batch: int | None = None, n_buckets: int = 16) -> KeyedTable:
     """Keep a current-state mail table up to date from the change feed.
 
     A revision replaces the stored row of its id only when its revised_at is
     greater, so late or repeated rows change nothing.  Run it again to resume.
     """
-    spec = KeyedSpec(keys=("id",), order=("revised_at",), schema_ddl=MAIL_STATE_DDL)
+    spec = KeyedSpec(keys=("id",), order=("revised_at",), schema_ddl=MAIL_STATE_DDL,
+                     n_buckets=n_buckets)
     table = KeyedTable.open_or_create(spark, sink_path, spec)
     feed = read_feed(spark, folder, "mail_messages", files_per_batch)
     run_available(feed.select(*table.columns), _keyed_sink(table, "mail_ingest"),
@@ -46,10 +52,11 @@ def mail_ingest(spark: SparkSession, folder: str, sink_path: str,
 
 
 def extract_emails(spark: SparkSession, folder: str, sink_path: str,
-                   model: Backend | None = None, files_per_batch: int | None = None) -> KeyedTable:
+                   model: Backend | None = None, files_per_batch: int | None = None,
+                   n_buckets: int = 16) -> KeyedTable:
     """Extract the first address of every revision into a sink keyed by (id, revised_at)."""
     spec = KeyedSpec(keys=("id", "revised_at"), order=(),
-                     schema_ddl="id bigint, revised_at timestamp, json string")
+                     schema_ddl="id bigint, revised_at timestamp, json string", n_buckets=n_buckets)
     table = KeyedTable.open_or_create(spark, sink_path, spec)
     feed = read_feed(spark, folder, "mail_messages", files_per_batch)
     extracted = extract_structured(feed.select("id", "revised_at", "content"), "content",
@@ -60,7 +67,7 @@ def extract_emails(spark: SparkSession, folder: str, sink_path: str,
 
 
 def upsert_index(spark: SparkSession, folder: str, index_path: str,
-                 files_per_batch: int | None = None) -> ix.VectorIndex:
+                 files_per_batch: int | None = None, n_buckets: int = 16) -> ix.VectorIndex:
     """Apply index upsert batches as they arrive; bad rows go to a quarantine.
 
     A good row replaces the stored row of its id only when its (batch time,
@@ -70,7 +77,7 @@ def upsert_index(spark: SparkSession, folder: str, index_path: str,
     try:
         index = ix.VectorIndex.open(spark, index_path)
     except FileNotFoundError:
-        index = ix.VectorIndex.create(spark, index_path)
+        index = ix.VectorIndex.create(spark, index_path, n_buckets=n_buckets)
     quarantine = f"{index_path}/quarantine"
     source = "upsert_index_stream"
 
@@ -94,7 +101,8 @@ def upsert_index(spark: SparkSession, folder: str, index_path: str,
 
 
 def sync_index(spark: SparkSession, folder: str, index_path: str,
-               model: Backend | None = None, files_per_batch: int | None = None) -> KeyedTable:
+               model: Backend | None = None, files_per_batch: int | None = None,
+               n_buckets: int = 16) -> KeyedTable:
     """Keep a vector index of message bodies in step with the mail feed.
 
     Revisions with null content are skipped.  Only revisions newer than the
@@ -102,7 +110,7 @@ def sync_index(spark: SparkSession, folder: str, index_path: str,
     spec (key id, vector text_vector) beside the rows.
     """
     model = model or HashingEmbedder(1024)
-    table = KeyedTable.open_or_create(spark, index_path, ix.mail_index_spec(1024))
+    table = KeyedTable.open_or_create(spark, index_path, ix.mail_index_spec(1024, n_buckets))
     columns = ["id", "revised_at", "from_email", "to_email", "title", "content"]
     source = "sync_index_from_mail"
 
@@ -128,9 +136,10 @@ KNN_RESULT_DDL = ("query_id bigint, rank int, id bigint, distance double, "
 
 
 def search_requests(spark: SparkSession, folder: str, index: DataFrame, sink_path: str,
-                    files_per_batch: int | None = None) -> KeyedTable:
+                    files_per_batch: int | None = None, n_buckets: int = 16) -> KeyedTable:
     """Answer search requests as they arrive, into a sink keyed by (query_id, rank)."""
-    spec = KeyedSpec(keys=("query_id", "rank"), order=(), schema_ddl=KNN_RESULT_DDL)
+    spec = KeyedSpec(keys=("query_id", "rank"), order=(), schema_ddl=KNN_RESULT_DDL,
+                     n_buckets=n_buckets)
     table = KeyedTable.open_or_create(spark, sink_path, spec)
     feed = read_feed(spark, folder, "search_requests", files_per_batch)
     handle = _keyed_sink(table, "knn_search_stream",
@@ -145,9 +154,10 @@ PREPARED_DDL = ("request_id bigint, config_name string, llm_endpoint string, max
 
 
 def prepare_requests(spark: SparkSession, folder: str, sink_path: str,
-                     files_per_batch: int | None = None) -> KeyedTable:
+                     files_per_batch: int | None = None, n_buckets: int = 16) -> KeyedTable:
     """Prepare agent requests as they arrive, into a sink keyed by request_id."""
-    spec = KeyedSpec(keys=("request_id",), order=(), schema_ddl=PREPARED_DDL)
+    spec = KeyedSpec(keys=("request_id",), order=(), schema_ddl=PREPARED_DDL,
+                     n_buckets=n_buckets)
     table = KeyedTable.open_or_create(spark, sink_path, spec)
     configs = read_table(spark, folder, "agent_configs")
     functions = read_table(spark, folder, "tool_functions")
