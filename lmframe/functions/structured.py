@@ -14,6 +14,7 @@ null), ``properties``, ``required``, ``enum``, ``items`` and
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 from typing import Any
 
@@ -105,6 +106,59 @@ def conforms(value: Column, schema: dict[str, Any]) -> Column:
     return out
 
 
+_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
+
+def _sql_str(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def conforms_sql(value: str, schema: dict[str, Any], depth: int = 0) -> str:
+    """The SQL text of ``conforms``: true when the variant expression ``value``
+    satisfies ``schema`` (property names must be plain identifiers)."""
+    kind = f"schema_of_variant({value})"
+    typ = schema.get("type")
+    checks: list[str] = []
+    if typ == "object":
+        checks.append(f"{kind} LIKE 'OBJECT<%'")
+        required = set(schema.get("required", []))
+        for name, sub in schema.get("properties", {}).items():
+            if not _IDENT.match(name):
+                raise ValueError(f"property {name!r} cannot be checked from SQL")
+            member = f"try_variant_get({value}, '$.{name}', 'variant')"
+            ok = f"coalesce({conforms_sql(member, sub, depth + 1)}, false)"
+            checks.append(ok if name in required else f"({member} IS NULL OR {ok})")
+        if schema.get("additionalProperties") is False:
+            names = ", ".join(_sql_str(n) for n in schema.get("properties", {}))
+            allowed = f"array({names})" if names else "CAST(array() AS array<string>)"
+            checks.append(f"size(array_except(json_object_keys(to_json({value})), {allowed})) = 0")
+    elif typ == "string":
+        checks.append(f"{kind} = 'STRING'")
+    elif typ == "integer":
+        checks.append(f"{kind} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT')")
+    elif typ == "number":
+        checks.append(f"({kind} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE') "
+                      f"OR {kind} LIKE 'DECIMAL%')")
+    elif typ == "boolean":
+        checks.append(f"{kind} = 'BOOLEAN'")
+    elif typ == "null":
+        checks.append(f"is_variant_null({value})")
+    elif typ == "array":
+        checks.append(f"{kind} LIKE 'ARRAY<%'")
+        if "items" in schema:
+            x = f"x{depth}"
+            inner = conforms_sql(x, schema["items"], depth + 1)
+            checks.append(f"forall(try_variant_get({value}, '$', 'array<variant>'), "
+                          f"{x} -> coalesce({inner}, false))")
+    elif typ is not None:
+        raise ValueError(f"unsupported type {typ!r}")
+    if "enum" in schema:
+        options = ", ".join(_sql_str(str(o)) for o in schema["enum"])
+        checks.append(f"({kind} = 'STRING' AND try_variant_get({value}, '$', 'string') "
+                      f"IN ({options}))")
+    return " AND ".join(f"({c})" for c in checks) if checks else "true"
+
+
 @dataclass(frozen=True)
 class ResponseFormat:
     """A JSON Schema that model replies must satisfy.
@@ -154,6 +208,24 @@ class ResponseFormat:
     def parse(self, text: Column) -> Column:
         return F.struct(self.valid(text).alias("valid"), self.value(text).alias("value"))
 
+    def valid_sql(self, text: str) -> str:
+        """SQL text of ``valid`` for the SQL string expression ``text``."""
+        parsed = f"try_parse_json({text})"
+        return (f"CASE WHEN {text} IS NULL THEN CAST(NULL AS BOOLEAN) ELSE "
+                f"coalesce({parsed} IS NOT NULL AND ({conforms_sql(parsed, self.schema)}), false) "
+                "END")
+
+    def register_sql(self, spark, name: str | None = None) -> str:
+        """Register ``<name>_valid(reply STRING) RETURNS BOOLEAN`` as a temporary
+        SQL function, so SQL queries can check replies against this schema.
+        The check runs in the JVM.  Returns the function name."""
+        fn = f"{name or self.name}_valid"
+        if not _IDENT.match(fn):
+            raise ValueError(f"{fn!r} is not a valid function name")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {fn}(reply STRING) RETURNS BOOLEAN "
+                  f"RETURN {self.valid_sql('reply')}")
+        return fn
+
 
 # The extraction schema: an object whose optional property ``email`` is a string.
 EMAIL_SCHEMA = ResponseFormat(

@@ -243,13 +243,13 @@ class ModelRegistry:
         self.models[name] = model
         return self
 
-    def register_sql(self, spark: SparkSession) -> None:
-        """Register ``model_query(name, prompt)``, ``model_query_json(name, prompt,
-        response_format)`` and ``model_embed(name, text)`` as SQL functions.
+    def register_sql(self, spark: SparkSession, formats: dict | None = None) -> None:
+        """Register ``model_query(name, prompt)`` and ``model_embed(name, text)`` as
+        SQL functions, and ``<format>_valid(reply)`` for each named response format.
 
-        The model name must be a constant; each call sends the rows to the named
-        backend in Arrow batches.  ``model_query_json`` returns the reply only
-        when it satisfies the response format's JSON Schema, else null.
+        Each call sends the rows to the named backend in Arrow batches.  The
+        response format checks are SQL functions over ``try_parse_json``, so
+        replies are checked in the JVM.
         """
         models = dict(self.models)
 
@@ -271,6 +271,8 @@ class ModelRegistry:
 
         spark.udf.register("model_query", sql_query.asNondeterministic())
         spark.udf.register("model_embed", sql_embed.asNondeterministic())
+        for name, fmt in (formats or {}).items():
+            fmt.register_sql(spark, name)
 
 
 def _sql_text(models, names, prompts):

@@ -124,17 +124,15 @@ def model_query_sql(spark: SparkSession, folder: str) -> DataFrame:
     registry = (ModelRegistry()
                 .add("email-extractor", RegexExtractor())
                 .add("hashing-1024", HashingEmbedder(1024)))
-    registry.register_sql(spark)
+    registry.register_sql(spark, formats={"extraction": EMAIL_SCHEMA})
     mail_ops.current_state(read_table(spark, folder, "mail_messages"),
                            with_revision_count=False).createOrReplaceTempView("current_mail")
-    schema = EMAIL_SCHEMA.to_json()
     replies = spark.sql(
         "SELECT id, model_query('email-extractor', "
         f"concat({json.dumps(mail_ops.EXTRACTION_INSTRUCTION)}, content)) AS reply, "
         "model_embed('hashing-1024', content) AS vector FROM current_mail")
-    return replies.select(
-        "id",
-        F.when(EMAIL_SCHEMA.valid(F.col("reply")), F.col("reply")).alias("json"),
-        EMAIL_SCHEMA.valid(F.col("reply")).alias("valid"),
-        F.lit(schema).alias("response_format"),
-        F.size("vector").alias("dims"))
+    replies.createOrReplaceTempView("extraction_replies")
+    return spark.sql(
+        "SELECT id, CASE WHEN extraction_valid(reply) THEN reply END AS json, "
+        f"extraction_valid(reply) AS valid, {json.dumps(EMAIL_SCHEMA.to_json())} AS response_format, "
+        "size(vector) AS dims FROM extraction_replies")

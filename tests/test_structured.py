@@ -159,3 +159,22 @@ def test_conform_schema(spark):
     assert out[0].id == 1 and out[0].v == pytest.approx([0.1, 0.2])
     with pytest.raises(ValueError):
         conform_schema(df, "id bigint, missing string")
+
+
+def test_sql_checks_agree_with_column_checks(spark):
+    from lmframe.operators.classifier import class_enum
+
+    nested = ResponseFormat({"type": "object", "required": ["n"], "additionalProperties": False,
+                             "properties": {"n": {"type": "integer"},
+                                            "tags": {"type": "array", "items": {"type": "string"}}}},
+                            name="nested")
+    values = ['{"email": "a@b.co"}', "{}", '{"email": 5}', '{"email": "x"', None, '["a@b.co"]',
+              '{"email": null}', ' {"n": 1, "tags": ["a"]} ', '{"n": 1, "x": 2}', '"Sports"',
+              '"sports"', '{"n": 1.5}', "Sports", '{"n": 1, "tags": [1]}']
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    df.createOrReplaceTempView("replies_under_test")
+    for fmt in (EMAIL_SCHEMA, class_enum(), nested):
+        name = fmt.register_sql(spark)
+        by_sql = [r[0] for r in spark.sql(f"SELECT {name}(c) FROM replies_under_test").collect()]
+        by_column = [r[0] for r in df.select(fmt.valid(F.col("c"))).collect()]
+        assert by_sql == by_column
