@@ -176,11 +176,13 @@ class ResponseFormat:
 
     @classmethod
     def of(cls, fmt: dict[str, Any] | str) -> "ResponseFormat":
+        """A response format from a JSON Schema or an OpenAI-style ``json_schema`` format."""
         raw = json.loads(fmt) if isinstance(fmt, str) else fmt
         name = raw.get("json_schema", {}).get("name", "reply") if isinstance(raw, dict) else "reply"
         return cls(unwrap_response_format(raw), name)
 
     def to_json(self) -> str:
+        """The format as an OpenAI-style ``json_schema`` response format (JSON text)."""
         return json.dumps({"type": "json_schema",
                            "json_schema": {"name": self.name, "schema": self.schema,
                                            "strict": True}})
@@ -206,6 +208,7 @@ class ResponseFormat:
         return F.when(self.valid(text), typed)
 
     def parse(self, text: Column) -> Column:
+        """struct(valid, value) for a reply column."""
         return F.struct(self.valid(text).alias("valid"), self.value(text).alias("value"))
 
     def valid_sql(self, text: str) -> str:

@@ -356,6 +356,7 @@ def run_agent_in(spark, requests: DataFrame, policy: ToolFirstPolicy) -> DataFra
 
 
 def numbers(text: Column) -> Column:
+    """Distinct numbers written in the text (digits with an optional decimal part)."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\d+(?:\.\d+)?"), 0))
 
 

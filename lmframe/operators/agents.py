@@ -27,6 +27,7 @@ TOOL_TYPE = "function"
 
 
 def message(role: str | Column, content: Column) -> Column:
+    """A chat message struct(role, content)."""
     role = F.lit(role) if isinstance(role, str) else role
     return F.struct(role.alias("role"), content.cast("string").alias("content"))
 

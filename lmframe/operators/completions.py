@@ -17,6 +17,7 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def distinct_completions(completions: DataFrame, task: str | None = None) -> DataFrame:
+    """One row per completion_id (logged copies count once), optionally of one task."""
     rows = completions if task is None else completions.where(F.col("task") == task)
     return rows.dropDuplicates(["completion_id"])
 

@@ -33,9 +33,11 @@ class IndexSpec:
 
     @property
     def row_columns(self) -> list[str]:
+        """Key, payload and vector columns, in stored order."""
         return [self.key, *self.payload_columns, self.vector_column]
 
     def schema_ddl(self) -> str:
+        """DDL of the stored rows, including the upsert order columns."""
         payload = ", ".join(f"{c} string" for c in self.payload_columns)
         return (f"{self.key} bigint, {payload}, {self.vector_column} array<float>, "
                 "batch_id bigint, batch_ts timestamp, row_ts timestamp")
@@ -66,6 +68,7 @@ def reject_report(rows: DataFrame, spec: IndexSpec = IndexSpec()) -> DataFrame:
 
 
 def good_rows(rows: DataFrame, spec: IndexSpec = IndexSpec()) -> DataFrame:
+    """The rows that fit the spec, without the ``error`` column."""
     return conform_rows(rows, spec).where(F.col("error").isNull()).drop("error")
 
 
@@ -94,6 +97,7 @@ class VectorIndex:
     @classmethod
     def create(cls, spark: SparkSession, path: str, spec: IndexSpec = IndexSpec(),
                n_buckets: int = 16) -> "VectorIndex":
+        """Create an empty index at ``path`` and save its spec beside the rows."""
         keyed = KeyedSpec(keys=(spec.key,), order=ORDER_COLUMNS, schema_ddl=spec.schema_ddl(),
                           n_buckets=n_buckets,
                           extra={"index": {"key": spec.key, "vector_column": spec.vector_column,
@@ -138,6 +142,7 @@ class VectorIndex:
 
     @property
     def quarantine_path(self) -> str:
+        """Location of the rows rejected by upserts."""
         return f"{self.table.path}/quarantine"
 
     def quarantine(self) -> DataFrame:
@@ -145,6 +150,7 @@ class VectorIndex:
         return self.table.spark.read.parquet(self.quarantine_path)
 
     def rows(self, with_batch: bool = True) -> DataFrame:
+        """The index rows (with the batch each came from, unless ``with_batch`` is false)."""
         cols = self.spec.row_columns + (["batch_id"] if with_batch else [])
         return self.table.read().select(*cols)
 

@@ -66,9 +66,11 @@ class Backend:
     max_retries: int = 2
 
     def expression(self, prompt: Column) -> Column | None:
+        """A JVM expression computing the reply of ``prompt``, or None for batch backends."""
         return None
 
     def load(self) -> Callable[[list[Any]], list[Any]]:
+        """Return a function from a list of inputs to a list of outputs; called once per task."""
         raise NotImplementedError
 
 
@@ -177,6 +179,7 @@ class RegexExtractor(Backend):
     fields: tuple[tuple[str, str], ...] = (("email", EMAIL_PATTERN),)
 
     def expression(self, prompt: Column) -> Column:
+        """A JVM expression computing the reply of ``prompt``, or None for batch backends."""
         parts = []
         for name, pattern in self.fields:
             found = F.regexp_extract(prompt, pattern, 0)
@@ -184,6 +187,7 @@ class RegexExtractor(Backend):
         return F.when(prompt.isNotNull(), F.to_json(F.struct(*parts)))
 
     def load(self):
+        """Return a function from a list of inputs to a list of outputs; called once per task."""
         compiled = [(name, re.compile(p)) for name, p in self.fields]
 
         def run(prompts):
@@ -216,6 +220,7 @@ class HashingEmbedder(Backend):
     batch_size: int = 256
 
     def load(self):
+        """Return a function from a list of inputs to a list of outputs; called once per task."""
         import xxhash
 
         dim = self.dimension
@@ -240,6 +245,7 @@ class ModelRegistry:
     models: dict[str, Backend] = field(default_factory=dict)
 
     def add(self, name: str, model: Backend) -> "ModelRegistry":
+        """Register ``model`` under ``name``; returns the registry."""
         self.models[name] = model
         return self
 

@@ -53,6 +53,7 @@ def clean_tagged_prompts(tagged: DataFrame, classes: tuple[str, ...] = CLASSES)
 
 
 def accepted(cleaned: DataFrame) -> DataFrame:
+    """The accepted rows of a cleaned table: prompt_id, question and label."""
     return cleaned.where(F.col("reject_reason").isNull()).select("prompt_id", "question", "label")
 
 

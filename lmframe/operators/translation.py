@@ -110,6 +110,7 @@ class GlossaryTranslator:
 
     @classmethod
     def default(cls) -> "GlossaryTranslator":
+        """The built-in English glossary model with the default language pair."""
         rows = []
         for english, words in GLOSSARY.items():
             for lang, word in zip(GLOSSARY_LANGS, words):
@@ -118,6 +119,7 @@ class GlossaryTranslator:
 
     # ---------------------------------------------------------------- storage
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the parameters and the glossary under ``path``."""
         spark.createDataFrame([(json.dumps(self.defaults),)], "params string") \
             .coalesce(1).write.mode("overwrite").text(f"{path}/params")
         spark.createDataFrame(self.entries, "src string, tgt string, source string, target string") \
@@ -125,6 +127,7 @@ class GlossaryTranslator:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, max_entries: int = 200_000) -> "GlossaryTranslator":
+        """Read a saved model; a glossary larger than ``max_entries`` is refused."""
         params = json.loads(spark.read.text(f"{path}/params").first()[0])
         glossary = spark.read.parquet(f"{path}/glossary")
         if glossary.count() > max_entries:
@@ -155,6 +158,7 @@ class GlossaryTranslator:
         return table
 
     def pairs(self) -> set[tuple[str, str]]:
+        """The (source, target) language pairs the glossary supports."""
         langs = {t for s, t, _, _ in self.entries if s == "eng_Latn"}
         langs.add("eng_Latn")
         return {(a, b) for a in langs for b in langs}

@@ -49,10 +49,12 @@ class KeyedSpec:
     extra: dict = field(default_factory=dict)
 
     def to_json(self) -> str:
+        """The spec as JSON text."""
         return json.dumps(asdict(self))
 
     @classmethod
     def from_json(cls, text: str) -> "KeyedSpec":
+        """A spec from its JSON text."""
         raw = json.loads(text)
         return cls(tuple(raw["keys"]), tuple(raw["order"]), raw["schema_ddl"],
                    raw["n_buckets"], raw.get("extra", {}))
@@ -94,14 +96,17 @@ class KeyedTable:
     # -------------------------------------------------------------- layout
     @property
     def data_path(self) -> str:
+        """Location of the bucketed rows."""
         return f"{self.path}/data"
 
     @property
     def schema(self) -> StructType:
+        """Schema of the stored rows."""
         return StructType.fromDDL(self.spec.schema_ddl)
 
     @property
     def columns(self) -> list[str]:
+        """Column names of the stored rows."""
         return self.schema.fieldNames()
 
     @classmethod
@@ -127,6 +132,7 @@ class KeyedTable:
 
     @classmethod
     def open_or_create(cls, spark: SparkSession, path: str, spec: KeyedSpec) -> "KeyedTable":
+        """Open the table at ``path``, or create it with ``spec``."""
         try:
             return cls.open(spark, path)
         except FileNotFoundError:
@@ -171,10 +177,12 @@ class KeyedTable:
         return log.where(F.col("source") == source).select("batch_id")
 
     def is_applied(self, batch_id: int, source: str = "batch") -> bool:
+        """True when batch ``batch_id`` of ``source`` was applied before."""
         return self.applied_batches(source).where(F.col("batch_id") == batch_id) \
             .limit(1).count() > 0
 
     def log_batches(self, batch_ids: DataFrame, source: str = "batch") -> None:
+        """Record the batch ids in ``batch_ids`` as applied from ``source``."""
         batch_ids.select(F.lit(source).alias("source"), F.col("batch_id").cast("bigint")) \
             .distinct().write.mode("append").parquet(f"{self.path}/applied")
 

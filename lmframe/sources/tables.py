@@ -15,6 +15,7 @@ from lmframe.sources.schemas import TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
