@@ -18,4 +18,15 @@ Subpackages:
 * ``plans``     -- whole jobs that read a folder of tables and return results.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+# Task code of this package (model backends, k-NN kernels) travels to Python
+# workers by value, so executors run it without having the package installed.
+try:
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, ValueError):
+    pass

@@ -27,7 +27,6 @@ from __future__ import annotations
 
 import json
 import re
-import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -41,15 +40,6 @@ from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, Str
 
 from lmframe.functions.text import EMAIL_PATTERN
 
-# Built-in backends travel to Python workers by value, so workers need not
-# have this package installed; user backends ship as usual (--py-files).
-try:
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, ValueError):
-    pass
-
 REPLY_TYPE = StructType([StructField("content", StringType()), StructField("error", StringType())])
 VECTOR_TYPE = ArrayType(FloatType())
 
