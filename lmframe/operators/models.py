@@ -217,10 +217,14 @@ class HashingEmbedder(Backend):
 
         def run(texts):
             out = np.zeros((len(texts), dim), dtype=np.float64)
+            seen: dict[str, tuple[int, float]] = {}  # bucket and sign of each distinct token
             for i, text in enumerate(texts):
                 for tok in _TOKEN.findall(text.lower()):
-                    h = xxhash.xxh64_intdigest(tok.encode("utf-8"))
-                    out[i, h % dim] += 1.0 if (h >> 63) == 0 else -1.0
+                    hit = seen.get(tok)
+                    if hit is None:
+                        h = xxhash.xxh64_intdigest(tok.encode("utf-8"))
+                        hit = seen[tok] = (h % dim, 1.0 if (h >> 63) == 0 else -1.0)
+                    out[i, hit[0]] += hit[1]
             norms = np.linalg.norm(out, axis=1, keepdims=True)
             np.divide(out, norms, out=out, where=norms > 0)
             return list(out.astype(np.float32))
