@@ -29,23 +29,21 @@ def current_state(mail: DataFrame, with_revision_count: bool = True) -> DataFram
     Exact copies (equal id and revised_at) count once.  Values are copied
     unchanged.  ``n_revisions`` counts the distinct ``revised_at`` of the id.
 
-    Plan: copies collapse in a first aggregation on (id, revised_at) whose
-    partial, map-side step removes repeated deliveries before the shuffle; the
-    second aggregation on id then sees one row per revision.  A hot id is
-    pre-reduced on every mapper, so it never lands whole in one task.
+    Plan: the message bodies are shuffled once, by one ``max_by`` aggregation
+    on id whose partial, map-side step keeps one candidate per id on every
+    mapper, so repeated deliveries and hot ids are reduced before the shuffle.
+    The revision count is a separate aggregation over (id, revised_at) alone,
+    which moves no bodies; both sides come out partitioned by id for the join.
     """
-    payload = F.struct(*[F.col(c) for c in MAIL_COLUMNS])
-    revisions = (mail.groupBy("id", "revised_at")
-                 .agg(F.any_value(payload).alias("p")))
-    aggs = [F.max_by(F.struct("revised_at", "p"), "revised_at").alias("top")]
-    if with_revision_count:
-        aggs.append(F.count("*").alias("n_revisions"))
-    state = revisions.groupBy("id").agg(*aggs)
-    cols = [F.col("id"), F.col("top.revised_at").alias("revised_at")]
-    cols += [F.col(f"top.p.{c}").alias(c) for c in MAIL_COLUMNS]
-    if with_revision_count:
-        cols.append(F.col("n_revisions"))
-    return state.select(*cols)
+    payload = F.struct(F.col("revised_at"), *[F.col(c) for c in MAIL_COLUMNS])
+    newest = mail.groupBy("id").agg(F.max_by(payload, F.col("revised_at")).alias("top"))
+    state = newest.select("id", *[F.col(f"top.{c}").alias(c)
+                                  for c in ["revised_at", *MAIL_COLUMNS]])
+    if not with_revision_count:
+        return state
+    counts = (mail.select("id", "revised_at").distinct()
+              .groupBy("id").agg(F.count("*").alias("n_revisions")))
+    return state.join(counts, "id")
 
 
 def extraction_prompts(mail: DataFrame, instruction: str = EXTRACTION_INSTRUCTION) -> DataFrame:
