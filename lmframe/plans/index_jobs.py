@@ -181,7 +181,7 @@ def similarity_search(spark: SparkSession, folder: str, query_id: int | None = N
     if checked[0] in ("bad_vector", "bad_num_results"):
         raise ValueError(f"search request {query_id} is invalid: {checked[0]}")
     hits = search.knn(one, _index_rows(spark, folder), k=F.col("num_results"), carry=["content"])
-    return hits.select("rank", "id", "content", "distance")
+    return hits.select("rank", "id", "content", "distance").orderBy("rank")
 
 
 def knn_search_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,7 +123,7 @@ def test_embeddings_match_the_model(spark, sf0001):
 
 
 def test_index_and_search_matches_brute_force(spark, sf0001):
-    hits = embed_jobs.index_and_search_emails(spark, sf0001).collect()
+    hits = sorted(embed_jobs.index_and_search_emails(spark, sf0001).collect(), key=lambda h: h.rank)
     query = hits[0].query
     state = embed_jobs.embed_mail_content(spark, sf0001).where("content is not null").collect()
     fn = HashingEmbedder(1024).load()
