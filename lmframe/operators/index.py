@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmframe.functions.vectors import vector_error
@@ -194,3 +194,36 @@ def mail_index_spec(dimension: int = 1024, n_buckets: int = 16) -> KeyedSpec:
                                       "dimension": dimension,
                                       "payload_columns": list(spec.payload_columns),
                                       "metric": spec.metric}})
+
+
+def drift_report(rows: DataFrame, spec: IndexSpec = IndexSpec()) -> DataFrame:
+    """Per batch: how far the vectors it installs moved from those they replace.
+
+    Batches apply in order (batch time, then batch id).  For every good row
+    that wins its key within its batch and replaces an earlier batch's
+    winner, the squared Euclidean distance between the old and the new vector
+    is measured.  Output per batch: n_new (keys first seen), n_replaced, and
+    mean and max distance of the replacements (null when nothing was
+    replaced).  A sudden jump shows a batch embedded with a different model.
+
+    Rows are first reduced to one per (key, batch) with a map-side partial
+    step; the window over a key then holds one row per batch of that key.
+    """
+    good = good_rows(rows, spec)
+    cols = [spec.key, "batch_id", "batch_ts", spec.vector_column]
+    winners = good.groupBy(spec.key, "batch_id", "batch_ts").agg(
+        F.max_by(F.col(spec.vector_column),
+                 F.struct("row_ts", F.xxhash64(*[F.col(c) for c in spec.row_columns])))
+        .alias(spec.vector_column)).select(*cols)
+    w = Window.partitionBy(spec.key).orderBy("batch_ts", "batch_id")
+    previous = F.lag(spec.vector_column).over(w)
+    dist = F.aggregate(F.zip_with(F.col(spec.vector_column), F.col("_prev"),
+                                  lambda a, b: (a.cast("double") - b.cast("double"))
+                                  * (a.cast("double") - b.cast("double"))),
+                       F.lit(0.0), lambda acc, x: acc + x)
+    steps = winners.withColumn("_prev", previous).withColumn(
+        "_d", F.when(F.col("_prev").isNotNull(), dist))
+    return steps.groupBy("batch_id").agg(
+        F.count_if(F.col("_prev").isNull()).alias("n_new"),
+        F.count_if(F.col("_prev").isNotNull()).alias("n_replaced"),
+        F.avg("_d").alias("mean_distance"), F.max("_d").alias("max_distance"))

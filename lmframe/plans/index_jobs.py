@@ -72,6 +72,11 @@ def index_bucket_report(spark: SparkSession, folder: str) -> DataFrame:
         F.max("batch_ts").alias("newest_batch_ts"), F.min("batch_ts").alias("oldest_batch_ts"))
 
 
+def index_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upsert batch: keys first seen, keys replaced and how far their vectors moved."""
+    return ix.drift_report(read_table(spark, folder, "index_batches"), SPEC)
+
+
 def build_index(spark: SparkSession, folder: str, name: str = "vector_index") -> ix.VectorIndex:
     """Create an index at a fresh location and apply every upsert batch to it."""
     index = ix.VectorIndex.create(spark, fresh_path(spark, name), SPEC)

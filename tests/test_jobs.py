@@ -240,3 +240,37 @@ def test_batch_predict_uses_call_parameters(spark, sf001):
             want = texts[r.req_id] if r.src_lang == r.tgt_lang else _glossary_translate(
                 model, texts[r.req_id], r.src_lang, r.tgt_lang)
             assert r.translation == want
+
+
+def test_index_drift_matches_replay(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    got = {r.batch_id: r for r in index_jobs.index_drift_report(spark, folder).collect()}
+    con = duck(folder)
+    rows = con.sql("SELECT id, batch_id, batch_ts, row_ts, text_vector FROM index_batches "
+                   "WHERE id IS NOT NULL AND text_vector IS NOT NULL AND len(text_vector) = 1024 "
+                   "AND NOT list_bool_or(list_transform(text_vector, "
+                   "lambda x: x IS NULL OR isnan(x) OR isinf(x)))").fetchall()
+    best = {}
+    for key, batch, bts, rts, vec in rows:
+        cur = best.get((key, batch))
+        if cur is None or rts > cur[1]:
+            best[(key, batch)] = (bts, rts, np.asarray(vec, dtype=np.float64))
+    by_key = {}
+    for (key, batch), (bts, _, vec) in best.items():
+        by_key.setdefault(key, []).append((bts, batch, vec))
+    want = {}
+    for steps in by_key.values():
+        steps.sort(key=lambda s: (s[0], s[1]))
+        for i, (_, batch, vec) in enumerate(steps):
+            entry = want.setdefault(batch, [0, []])
+            if i == 0:
+                entry[0] += 1
+            else:
+                entry[1].append(float(((vec - steps[i - 1][2]) ** 2).sum()))
+    assert set(got) == set(want)
+    for batch, (n_new, dists) in want.items():
+        r = got[batch]
+        assert (r.n_new, r.n_replaced) == (n_new, len(dists))
+        if dists:
+            assert abs(r.mean_distance - np.mean(dists)) < 1e-6
+            assert abs(r.max_distance - max(dists)) < 1e-6
