@@ -178,3 +178,21 @@ def test_sql_checks_agree_with_column_checks(spark):
         by_sql = [r[0] for r in spark.sql(f"SELECT {name}(c) FROM replies_under_test").collect()]
         by_column = [r[0] for r in df.select(fmt.valid(F.col("c"))).collect()]
         assert by_sql == by_column
+
+
+def test_sql_model_functions(spark):
+    from lmframe.operators.models import HashingEmbedder, ModelRegistry
+
+    ModelRegistry().add("extractor", RegexExtractor()).add("embedder", HashingEmbedder(8)) \
+        .register_sql(spark, formats={"mailbox": EMAIL_SCHEMA})
+    # Made-up message bodies for the test.
+    spark.createDataFrame([(1, "to a@b.co"), (2, None), (3, "")], "id long, body string") \
+        .createOrReplaceTempView("bodies_under_test")
+    rows = {r.id: r for r in spark.sql(
+        "SELECT id, model_query('extractor', body) AS reply, model_embed('embedder', body) AS v, "
+        "mailbox_valid(model_query('extractor', body)) AS ok FROM bodies_under_test").collect()}
+    assert rows[1].ok is True and "a@b.co" in rows[1].reply and len(rows[1].v) == 8
+    assert rows[2].reply is None and rows[2].v is None and rows[2].ok is None
+    assert rows[3].reply == "{}" and rows[3].v == [0.0] * 8
+    with pytest.raises(Exception, match="unknown model"):
+        spark.sql("SELECT model_query('nobody', body) FROM bodies_under_test").collect()
