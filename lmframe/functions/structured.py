@@ -51,10 +51,32 @@ def check_schema(schema: dict[str, Any]) -> None:
         check_schema(schema["items"])
 
 
+def parse_json(text: Column) -> Column:
+    """The variant of a text that is one JSON value and nothing else, else null.
+
+    ``try_parse_json`` ignores what follows the first value.  Inside a list and inside
+    an object, such a rest makes one of the two invalid or adds an element.
+    """
+    inside = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(named.isNotNull() & (F.size(inside) == 1), F.try_parse_json(text))
+
+
+def parse_json_sql(text: str) -> str:
+    """The SQL text of ``parse_json``."""
+    return (f"CASE WHEN try_parse_json(concat('{{\"v\":', {text}, '}}')) IS NOT NULL AND size(try_variant_get("
+            f"try_parse_json(concat('[', {text}, ']')), '$', 'array<variant>')) = 1 THEN try_parse_json({text}) END")
+
+
 def _path(name: str) -> str:
     return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
+def _compact_json(value: Any) -> str:
+    """JSON text of a value as ``to_json`` writes it for a variant."""
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
 def conforms(value: Column, schema: dict[str, Any]) -> Column:
     """True when the variant ``value`` satisfies ``schema``; false otherwise.
 
@@ -95,9 +117,7 @@ def conforms(value: Column, schema: dict[str, Any]) -> Column:
     elif typ is not None:
         raise ValueError(f"unsupported type {typ!r}")
     if "enum" in schema:
-        options = schema["enum"]
-        as_text = F.try_variant_get(value, "$", "string")
-        checks.append((kind == "STRING") & as_text.isin(*options))
+        checks.append(F.to_json(value).isin(*map(_compact_json, schema["enum"])))
     if not checks:
         return F.lit(True)
     out = checks[0]
@@ -153,9 +173,8 @@ def conforms_sql(value: str, schema: dict[str, Any], depth: int = 0) -> str:
     elif typ is not None:
         raise ValueError(f"unsupported type {typ!r}")
     if "enum" in schema:
-        options = ", ".join(_sql_str(str(o)) for o in schema["enum"])
-        checks.append(f"({kind} = 'STRING' AND try_variant_get({value}, '$', 'string') "
-                      f"IN ({options}))")
+        options = ", ".join(_sql_str(_compact_json(o)) for o in schema["enum"])
+        checks.append(f"to_json({value}) IN ({options})")
     return " AND ".join(f"({c})" for c in checks) if checks else "true"
 
 
@@ -189,13 +208,13 @@ class ResponseFormat:
 
     def valid(self, text: Column) -> Column:
         """Null for null text; true when ``text`` is JSON satisfying the schema."""
-        parsed = F.try_parse_json(text)
+        parsed = parse_json(text)
         return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
             F.coalesce(F.when(parsed.isNotNull(), conforms(parsed, self.schema)), F.lit(False)))
 
     def value(self, text: Column) -> Column:
         """The typed value of a conforming reply (null when not conforming)."""
-        parsed = F.try_parse_json(text)
+        parsed = parse_json(text)
         typ = self.schema.get("type")
         if typ == "object":
             fields = []
@@ -213,7 +232,7 @@ class ResponseFormat:
 
     def valid_sql(self, text: str) -> str:
         """SQL text of ``valid`` for the SQL string expression ``text``."""
-        parsed = f"try_parse_json({text})"
+        parsed = parse_json_sql(text)
         return (f"CASE WHEN {text} IS NULL THEN CAST(NULL AS BOOLEAN) ELSE "
                 f"coalesce({parsed} IS NOT NULL AND ({conforms_sql(parsed, self.schema)}), false) "
                 "END")

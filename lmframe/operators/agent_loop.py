@@ -79,7 +79,8 @@ class RetrievalChat:
         m = self.memory.where(F.col("prompt").isNotNull() & F.col("answer").isNotNull())
         return m.select(F.xxhash64("group", "prompt", "answer").alias("_mid"), "answer",
                         F.col("group").cast("long").alias("group"),
-                        model_query(self.embedder, F.col("prompt")).alias("_mv"))
+                        "prompt").dropDuplicates(["_mid"]).withColumn(
+                            "_mv", model_query(self.embedder, F.col("prompt"))).drop("prompt")
 
     def reply(self, requests: DataFrame, key: str, text: str,
               group: str | None = None) -> DataFrame:
@@ -169,7 +170,8 @@ class MailSearchTool(Tool):
                          .alias("result")))
         found = found.withColumn("error", F.when(F.col("result").isNull(), F.lit("not_found")))
         texts = calls.select("call_key", F.try_variant_get("args", "$.query", "string")
-                             .alias("query")).where(F.col("query").isNotNull())
+                             .alias("query")).where(
+            F.col("query").isNotNull() & F.try_variant_get("args", "$.id", "bigint").isNull())
         queries = texts.withColumn("_qv", model_query(self.embedder, F.col("query")))
         corpus = self._embedded_corpus()
         hits = knn(queries, corpus, k=self.k, query_key="call_key", query_vector="_qv",
@@ -249,12 +251,11 @@ class ToolFirstPolicy:
                 tool.materialize(f"{work_dir}/tool-{i}")
 
 
-def run_agent(requests: DataFrame, policy: ToolFirstPolicy, work_dir: str,
-              max_steps_cap: int = 20) -> DataFrame:
+def run_agent(requests: DataFrame, policy: ToolFirstPolicy, work_dir: str) -> DataFrame:
     """Answer prepared requests by alternating model decisions and tool calls.
 
-    ``requests`` has request_id, messages, tools and max_steps (rows with an
-    ``error`` are skipped).  Returns request_id, steps, content,
+    ``requests`` has request_id, messages, tools, max_steps and error; a row with an
+    error takes no step and keeps its error, without a reply.  Returns request_id, steps, content,
     finish_reason ('stop', or 'max_steps' when the limit is reached), the
     tool_calls made, and error.  State is written to ``work_dir`` after each
     step; running again with the same ``work_dir`` resumes after the last
@@ -267,14 +268,14 @@ def run_agent(requests: DataFrame, policy: ToolFirstPolicy, work_dir: str,
         policy.materialize(work_dir)
         limit = state.agg(F.max("max_steps")).first()[0] or 0
         return _agent_steps(state, policy, work_dir, done_steps + 1, limit)
-    state = requests.where(F.col("error").isNull()).select(
+    state = requests.select(
         "request_id", "messages", "tools",
-        F.least(F.coalesce("max_steps", F.lit(1)), F.lit(max_steps_cap)).alias("max_steps"),
-        F.lit(0).alias("steps"), F.lit(False).alias("done"),
+        F.coalesce("max_steps", F.lit(1)).alias("max_steps"),
+        F.lit(0).alias("steps"), F.col("error").isNotNull().alias("done"),
         F.lit(None).cast("string").alias("content"),
         F.lit(None).cast("string").alias("finish_reason"),
         F.array().cast(CALL_TYPE).alias("tool_calls"),
-        F.lit(None).cast("string").alias("error"))
+        F.col("error").cast("string").alias("error"))
     state = write_table(state, f"{work_dir}/step-0")
     policy.materialize(work_dir)
     limit = state.agg(F.max("max_steps")).first()[0] or 0

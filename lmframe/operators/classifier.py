@@ -30,7 +30,7 @@ TOKEN_SEPARATORS = r"[^\p{L}\p{N}]+"
 
 
 def train_classifier(examples: DataFrame, text: str = "question", label: str = "label",
-                     smoothing: float = 1.0, vocab_size: int = 1 << 18) -> PipelineModel:
+                     smoothing: float = 1.0, vocab_size: int = (1 << 31) - 1) -> PipelineModel:
     """Fit the classifier on rows of (text, label); returns an MLlib PipelineModel."""
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_SEPARATORS,

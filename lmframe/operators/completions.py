@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lmframe.functions.structured import parse_json
 from lmframe.operators.agents import config_tools
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -23,7 +24,7 @@ def distinct_completions(completions: DataFrame, task: str | None = None) -> Dat
 
 
 def _meta():
-    return F.try_parse_json(F.col("output_meta"))
+    return parse_json(F.col("output_meta"))
 
 
 def _trace():

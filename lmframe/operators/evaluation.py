@@ -61,19 +61,16 @@ def score_replies(cases: DataFrame, replies: DataFrame) -> DataFrame:
 def summarize(results: DataFrame) -> DataFrame:
     """Overall and per-topic summary of scored cases.
 
-    ``rollup(topic)`` gives both levels in one aggregation; ``grouping``
-    tells the overall row from the group of cases whose topic is null.
+    There is always one overall row, also for no cases; cases without a topic are a
+    topic of their own.
     """
     scored = F.col("token_f1").isNotNull()
-    agg = results.rollup("topic").agg(
-        F.grouping("topic").alias("_g"),
+    measures = [
         F.count("*").alias("n_cases"),
         F.count_if(scored).alias("n_scored"),
         F.count_if(F.col("error") == "no_reply").alias("n_no_reply"),
         F.avg(F.when(scored, F.col("exact_match").cast("double"))).alias("exact_match_rate"),
         F.avg(F.when(scored, F.col("contains").cast("double"))).alias("contains_rate"),
-        F.avg(F.when(scored, F.col("token_f1"))).alias("mean_token_f1"))
-    return agg.select(
-        F.when(F.col("_g") == 1, F.lit("overall")).otherwise(F.lit("topic")).alias("scope"),
-        "topic", "n_cases", "n_scored", "n_no_reply", "exact_match_rate", "contains_rate",
-        "mean_token_f1")
+        F.avg(F.when(scored, F.col("token_f1"))).alias("mean_token_f1")]
+    overall = results.agg(*measures).select(F.lit("overall").alias("scope"), F.lit(None).cast("string").alias("topic"), "*")
+    return overall.unionByName(results.groupBy("topic").agg(*measures).withColumn("scope", F.lit("topic")))

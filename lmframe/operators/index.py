@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmframe.functions.vectors import vector_error
-from lmframe.sources.keyed import KeyedSpec, KeyedTable
+from lmframe.sources.keyed import KeyedSpec, KeyedTable, row_hash
 
 ORDER_COLUMNS = ("batch_ts", "batch_id", "row_ts")
 
@@ -73,18 +73,14 @@ def good_rows(rows: DataFrame, spec: IndexSpec = IndexSpec()) -> DataFrame:
 
 
 def tie_conflicts(rows: DataFrame, spec: IndexSpec = IndexSpec()) -> DataFrame:
-    """Keys whose winning row within a batch is ambiguous.
+    """Keys with different rows of one batch and row time, so that none of them wins.
 
-    Within one batch the row with the greatest row time wins; two different
-    rows sharing that time are a conflict.  Only row hashes are shuffled.
+    Only row hashes are shuffled; they tell nulls apart by column.
     """
-    cols = [F.col(c) for c in spec.row_columns + list(ORDER_COLUMNS)]
-    h = F.xxhash64(*cols)
-    per_batch = rows.groupBy(spec.key, "batch_id", "batch_ts").agg(
-        F.max(F.struct(F.col("row_ts").alias("t"), h.alias("h"))).alias("hi"),
-        F.max(F.struct(F.col("row_ts").alias("t"), F.bitwise_not(h).alias("h"))).alias("lo"))
-    return (per_batch.where(F.col("hi.h") != F.bitwise_not(F.col("lo.h")))
-            .select(spec.key, "batch_id", F.col("hi.t").alias("row_ts")))
+    at = [spec.key, *ORDER_COLUMNS]
+    hashed = rows.select(*at, row_hash(rows, [*spec.row_columns, *ORDER_COLUMNS]).alias("h"))
+    return (hashed.groupBy(*at).agg(F.min("h").alias("low"), F.max("h").alias("high"))
+            .where("low <> high").select(spec.key, "batch_id", "row_ts"))
 
 
 class VectorIndex:
@@ -124,21 +120,20 @@ class VectorIndex:
     def upsert(self, rows: DataFrame, check_conflicts: bool = True) -> None:
         """Apply upsert rows of any number of batches.
 
-        Rows of batches already applied are skipped; rows that fail the spec
-        change nothing and are appended, with their reason, to the index's
-        quarantine; an ambiguous winner (different rows tied on key, batch and
-        row time) stops the job before anything is written.
+        A batch may come in parts or again: a row changes nothing unless it is later than
+        the stored one.  Rows that fail the spec change nothing and are appended, with
+        their reason, to the index's quarantine; different rows tied on key, batch and row
+        time stop the job before anything is written.
         """
-        fresh = rows.join(self.table.applied_batches(), "batch_id", "left_anti")
-        good = good_rows(fresh, self.spec)
+        good = good_rows(rows, self.spec)
         if check_conflicts:
             clash = tie_conflicts(good, self.spec).limit(1).collect()
             if clash:
                 raise ValueError(f"different rows tied on key, batch and row time: {clash[0]}")
         self.table.merge(good)
-        conform_rows(fresh, self.spec).where(F.col("error").isNotNull()) \
+        conform_rows(rows, self.spec).where(F.col("error").isNotNull()) \
             .write.mode("append").parquet(self.quarantine_path)
-        self.table.log_batches(fresh.select("batch_id"))
+        self.table.log_batches(rows.select("batch_id"))
 
     @property
     def quarantine_path(self) -> str:
@@ -146,8 +141,8 @@ class VectorIndex:
         return f"{self.table.path}/quarantine"
 
     def quarantine(self) -> DataFrame:
-        """Rows that could not enter the index, with their reason in ``error``."""
-        return self.table.spark.read.parquet(self.quarantine_path)
+        """Distinct rows that could not enter the index, with their reason in ``error``."""
+        return self.table.spark.read.parquet(self.quarantine_path).distinct()
 
     def rows(self, with_batch: bool = True) -> DataFrame:
         """The index rows (with the batch each came from, unless ``with_batch`` is false)."""

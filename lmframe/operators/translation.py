@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LANG_CODE = r"^[a-z]{3}_[A-Z][a-z]{3}$"
+LANG_CODE = r"^[a-z]{3}_[A-Z][a-z]{3}\z"
 PARAM_KEYS = ("src_lang", "tgt_lang")
 DEFAULT_PARAMS = {"src_lang": "eng_Latn", "tgt_lang": "ita_Latn"}
 

@@ -65,11 +65,14 @@ def _bucket(keys: tuple[str, ...], n: int) -> Column:
 
 
 def row_hash(df: DataFrame, columns: list[str]) -> Column:
-    """A 64-bit hash of the given columns (maps hashed as sorted entry lists)."""
+    """A 64-bit hash of the given columns (maps hashed as sorted entry lists).
+
+    Nulls are hashed by column, as ``xxhash64`` alone skips them.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     parts = [F.array_sort(F.map_entries(F.col(c))) if isinstance(types[c], MapType) else F.col(c)
              for c in columns]
-    return F.xxhash64(*parts)
+    return F.xxhash64(*parts, *[p.isNull() for p in parts])
 
 
 def latest_per_key(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...],

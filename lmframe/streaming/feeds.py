@@ -14,15 +14,15 @@ def read_feed(spark: SparkSession, folder: str, name: str,
               files_per_batch: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a stream of its Parquet files.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` under ``folder`` are
-    the feed; new files arriving there are picked up by later micro-batches.
+    Tables named ``<name>*.parquet`` under ``folder``, each a file or a folder of
+    part files, are the feed; new files arriving there are picked up by later
+    micro-batches.
     ``files_per_batch`` bounds the files read per micro-batch.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None],

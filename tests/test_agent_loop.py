@@ -74,7 +74,7 @@ def test_tools_and_agent_loop(spark, workdir):
     assert out[2].content == "Payment 5 arrived on day 3." and out[2].tool_calls == []
     assert out[3].finish_reason == "max_steps" and out[3].error == "max_steps"
     assert out[4].content == al.FALLBACK_REPLY
-    assert 5 not in out
+    assert (out[5].content, out[5].steps) == (None, 0) and out[5].error
     # A second run over the same work folder resumes from the written steps.
     again = {r.request_id: r for r in al.run_agent(requests, policy, workdir).collect()}
     assert again == out
