@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lmframe.llm.bpe import byte_letters
 from lmframe.llm.common import batched, built_once, rows, stored, worker_state
 from lmframe.sources.storage import fresh_path
 from lmframe.sources.tables import read_table
@@ -44,7 +45,9 @@ PACKED = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 _MAGIC = b"TOK8"
 #: Ids after which a block ends with the document that reaches them.
 BLOCK_IDS = 200_000
-_REMEMBERED = 500_000
+#: Words that a worker remembers, and the marks that may follow a plain word.
+_REMEMBERED = 400_000
+_MARKS = ".,;:!?*#$%&"
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -125,31 +128,61 @@ def read_blocks(content: bytes) -> Iterator[tuple[int, np.ndarray]]:
 class WordTokenizer:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    For vocabularies that drop white space, so that words are encoded independently.
+    For vocabularies that lower-case words and drop white space, so that words are encoded
+    independently.  A plain word, Latin letters and then maybe punctuation, needs none of
+    the library's preparation: its letters go straight to the model, many words at a time.
     """
 
     def __init__(self, model: str, end: int) -> None:
         self.library = Tokenizer.from_str(model)
         self.library.no_truncation()
         self.library.no_padding()
+        self.model = Tokenizer(self.library.model)
+        self.letters = byte_letters()
         self.known: dict[str, bytes] = {}
+        self.plain: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
         self.end = np.array([end], "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of the text and the end id."""
-        words = text.split(" ")
-        new = {w for w in words if w not in self.known}
-        found = self.known
-        if new:
-            new = list(new)
-            ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in
-                   zip(new, self.library.encode_batch_fast(new, add_special_tokens=False))}
-            if len(self.known) < _REMEMBERED:
-                self.known.update(ids)
+        words, found = text.replace("\n", " ").split(" "), self.known
+        if new := set(words).difference(found):
+            learned = self._learn(new)
+            if len(found) < _REMEMBERED:
+                found.update(learned)
             else:
-                found = _Either(ids, self.known)
+                found = _Either(learned, found)
         return np.frombuffer(b"".join(map(found.__getitem__, words)) + self.end, "<u4")
 
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        parts, found = {}, {}
+        for word in words:
+            core = word.rstrip(_MARKS)
+            if core.isalpha() and max(core) < "\u0100":
+                parts[word] = core.lower(), word[len(core):]
+            else:
+                found[word] = self._whole(word)
+        plain = self.plain
+        if new := list({core for core, _ in parts.values()}.difference(plain)):
+            pieces = [core.encode().decode("latin-1").translate(self.letters) for core in new]
+            encoded = self.model.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+            ends = np.cumsum(np.bincount(encoded.word_ids, minlength=len(new)) * 4).tolist()
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            learned = {core: ids[a:b] for core, a, b in zip(new, [0, *ends], ends)}
+            if len(plain) < _REMEMBERED:
+                plain.update(learned)
+            else:
+                plain = _Either(learned, plain)
+        for word, (core, marks) in parts.items():
+            if marks not in self.marks:
+                self.marks[marks] = self._whole(marks)
+            found[word] = plain[core] + self.marks[marks]
+        return found
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 class _Either(dict):
     """A few entries before a larger table."""
