@@ -1,52 +1,52 @@
 """Keyed Parquet tables with upsert, for indexes and restartable sinks.
 
-A keyed table keeps one row per key under ``<path>/data``, hash-partitioned
-into a fixed number of buckets (``bucket = pmod(xxhash64(key), n_buckets)``).
-``merge`` upserts a DataFrame: rows are first reduced to one per key (with a
-map-side partial step, so hot keys never gather in one task), then shuffled
-by bucket so that each touched bucket is written by one task as one file.
-For every key the row with the greatest order value wins (ties between equal rows are harmless; between different rows the
-larger row hash wins, so the result never depends on arrival order).  Only the
-buckets that incoming rows touch are read and rewritten, with Spark's dynamic
-partition overwrite; the read side is restricted by a semi-join on the bucket
-column, which dynamic partition pruning turns into skipped folders.
-
-Applied batch ids are logged under ``<path>/applied``; ``merge`` with a batch
-id that is already logged does nothing, so a micro-batch replayed after a
-restart has no second effect.  The merge itself is idempotent, so a crash
-between the data write and the log write is repaired by the replay.
-
-One writer at a time is assumed, as for any Parquet table without a
-transaction log.
+A keyed table keeps one row per key, hash-partitioned into buckets.  ``merge``
+upserts a DataFrame: rows are first reduced to one per key (with a map-side
+partial step, so hot keys never gather in one task), then shuffled by bucket.
+For every key the row with the greatest order value wins (ties between equal
+rows are harmless; between different rows the larger row hash wins, so the
+result never depends on arrival order).
+
+A merge never changes stored files.  It writes the buckets that its rows touch to a
+new folder under ``<path>/data``, then appends one row to ``<path>/states`` that says
+which folder holds each bucket and which batch was applied.  That row is the commit:
+a merge that fails before it leaves the old state as it was, and a batch that is
+delivered again after it changes nothing.  The number of buckets doubles when they
+would hold more than ``bucket_rows`` rows on average.
+
+Files of earlier states stay for readers that began with them, until ``expire``.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, MapType, StructType
 
-from lmframe.sources.storage import ensure_checkpoint_dir
+STATE_SCHEMA = ("version bigint, n_buckets int, buckets array<struct<bucket:int,folder:string,n_rows:bigint>>, "
+                "source string, batch_id bigint")
 
-APPLIED_SCHEMA = "source string, batch_id bigint"
-
-# Folders made by this process, which it may delete again (see ``drop``).
+# Folders made by this process, which it may delete again (see ``drop`` and ``expire``).
 _CREATED: set[str] = set()
 
 
 @dataclass(frozen=True)
 class KeyedSpec:
-    """Layout of a keyed table: key columns, order columns, schema and buckets."""
+    """Layout of a keyed table: key columns, order columns, schema, first number of buckets
+    and the rows that a bucket holds on average before their number doubles."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     schema_ddl: str
     n_buckets: int = 16
     extra: dict = field(default_factory=dict)
+    bucket_rows: int = 250_000
 
     def to_json(self) -> str:
         """The spec as JSON text."""
@@ -57,7 +57,7 @@ class KeyedSpec:
         """A spec from its JSON text."""
         raw = json.loads(text)
         return cls(tuple(raw["keys"]), tuple(raw["order"]), raw["schema_ddl"],
-                   raw["n_buckets"], raw.get("extra", {}))
+                   raw["n_buckets"], raw.get("extra", {}), raw["bucket_rows"])
 
 
 def _bucket(keys: tuple[str, ...], n: int) -> Column:
@@ -149,20 +149,43 @@ class KeyedTable:
         """
         if self.path not in _CREATED:
             raise PermissionError(f"{self.path} was not created by this process")
+        self._delete(self.path)
+
+    def expire(self) -> None:
+        """Remove bucket folders that this process wrote and the newest state no longer uses."""
+        state = self._state()
+        used = {self._folder(b) for b in state.buckets} if state else set()
+        for folder in [f for f in _CREATED if f.startswith(f"{self.data_path}/") and f not in used]:
+            self._delete(folder)
+
+    def _delete(self, folder: str) -> None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        target = jvm.org.apache.hadoop.fs.Path(self.path)
+        target = jvm.org.apache.hadoop.fs.Path(folder)
         target.getFileSystem(conf).delete(target, True)
-        _CREATED.discard(self.path)
+        _CREATED.discard(folder)
 
     # --------------------------------------------------------------- reads
-    def stored_with_buckets(self) -> DataFrame | None:
-        """The stored rows with their bucket column, or None before the first merge."""
+    def _states(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema.add("bucket", IntegerType())) \
-                .parquet(self.data_path)
+            return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/states")
         except AnalysisException:
-            return None
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+
+    def _state(self) -> Row | None:
+        return self._states().orderBy(F.desc("version")).first()
+
+    def _folder(self, bucket: Row) -> str:
+        return f"{self.data_path}/write={bucket.folder}/bucket={bucket.bucket}"
+
+    def _read(self, *folders: str) -> DataFrame:
+        return (self.spark.read.schema(self.schema.add("bucket", IntegerType()))
+                .option("basePath", self.data_path).parquet(*folders).select(*self.columns, "bucket"))
+
+    def stored_with_buckets(self) -> DataFrame | None:
+        """The stored rows with their bucket column, or None while there are none."""
+        state = self._state()
+        return self._read(*map(self._folder, state.buckets)) if state and state.buckets else None
 
     def read(self) -> DataFrame:
         """The current rows (without the bucket column)."""
@@ -171,23 +194,9 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return stored.drop("bucket")
 
-    def applied_batches(self, source: str = "batch") -> DataFrame:
-        """Batch ids already applied from ``source`` (a feed or stream name)."""
-        try:
-            log = self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self.path}/applied")
-        except AnalysisException:
-            log = self.spark.createDataFrame([], APPLIED_SCHEMA)
-        return log.where(F.col("source") == source).select("batch_id")
-
     def is_applied(self, batch_id: int, source: str = "batch") -> bool:
-        """True when batch ``batch_id`` of ``source`` was applied before."""
-        return self.applied_batches(source).where(F.col("batch_id") == batch_id) \
-            .limit(1).count() > 0
-
-    def log_batches(self, batch_ids: DataFrame, source: str = "batch") -> None:
-        """Record the batch ids in ``batch_ids`` as applied from ``source``."""
-        batch_ids.select(F.lit(source).alias("source"), F.col("batch_id").cast("bigint")) \
-            .distinct().write.mode("append").parquet(f"{self.path}/applied")
+        """True when batch ``batch_id`` of ``source`` (a feed or stream name) was applied before."""
+        return not self._states().where((F.col("source") == source) & (F.col("batch_id") == batch_id)).isEmpty()
 
     # --------------------------------------------------------------- merge
     def merge(self, rows: DataFrame, batch_id: int | None = None, source: str = "batch") -> bool:
@@ -199,29 +208,29 @@ class KeyedTable:
         """
         if batch_id is not None and self.is_applied(batch_id, source):
             return False
-        spec = self.spec
-        cols = self.columns
-        incoming = latest_per_key(rows.select(*cols), spec.keys, spec.order, cols) \
-            .withColumn("bucket", _bucket(spec.keys, spec.n_buckets))
-        current = self.stored_with_buckets()
-        if current is None:
-            # First rows of the table: nothing to merge with, write them directly.
-            (incoming.repartition(spec.n_buckets, "bucket").write.mode("overwrite")
-             .partitionBy("bucket").parquet(self.data_path))
-        else:
-            touched = incoming.select("bucket").distinct()
-            old = current.join(touched, "bucket", "left_semi")
-            merged = latest_per_key(old.unionByName(incoming), spec.keys, spec.order, cols) \
-                .withColumn("bucket", _bucket(spec.keys, spec.n_buckets))
-            ensure_checkpoint_dir(self.spark)
-            # Cut the lineage to the folder being rewritten before overwriting it; the
-            # persisted copy keeps the checkpoint from computing the merge twice.
-            merged = merged.persist()
-            stable = merged.checkpoint(eager=True)
-            (stable.repartition(spec.n_buckets, "bucket").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(self.data_path))
-            merged.unpersist()
-        if batch_id is not None:
-            self.log_batches(self.spark.createDataFrame([(batch_id,)], "batch_id bigint"), source)
+        spec, cols, state = self.spec, self.columns, self._state()
+        buckets = {b.bucket: b for b in state.buckets} if state else {}
+        n = before = state.n_buckets if state else spec.n_buckets
+        expected = sum(b.n_rows for b in buckets.values()) + rows.count()
+        while n * spec.bucket_rows < expected:
+            n *= 2
+        merged = latest_per_key(rows.select(*cols), spec.keys, spec.order, cols)
+        if buckets:
+            old = self._read(*map(self._folder, buckets.values()))
+            if n == before:
+                old = old.join(merged.select(_bucket(spec.keys, n).alias("bucket")).distinct(), "bucket", "left_semi")
+            merged = latest_per_key(old.select(*cols).unionByName(merged), spec.keys, spec.order, cols)
+        folder = uuid.uuid4().hex
+        (merged.withColumn("bucket", _bucket(spec.keys, n)).repartition(n, "bucket")
+         .write.partitionBy("bucket").parquet(f"{self.data_path}/write={folder}"))
+        written = [Row(bucket=r.bucket, folder=folder, n_rows=r["count"]) for r in
+                   self._read(f"{self.data_path}/write={folder}").groupBy("bucket").count().collect()]
+        _CREATED.update(map(self._folder, written))
+        kept = buckets if n == before else {}
+        self._commit(state.version + 1 if state else 0, n, kept | {b.bucket: b for b in written}, source, batch_id)
         return True
+
+    def _commit(self, version: int, n_buckets: int, buckets: dict[int, Row], source: str, batch_id: int | None) -> None:
+        """Make a new state the current one, by a single file that appears whole or not at all."""
+        row = (version, n_buckets, [(b.bucket, b.folder, b.n_rows) for b in buckets.values()], source, batch_id)
+        self.spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/states")

@@ -1,8 +1,7 @@
 """Streaming jobs: mail ingest, extraction, index upserts and sync, search and request prep.
 
 Every job takes ``files_per_batch`` (files read per micro-batch) and
-``n_buckets`` (hash buckets of its keyed sink; choose it so that one bucket
-holds a few hundred megabytes at the expected table size).
+``n_buckets`` (hash buckets that its keyed sink begins with; they grow with the table).
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ def _rows(spark, rows):
 
 
 def _files(path):
-    return {f: os.path.getmtime(f) for f in glob.glob(f"{path}/data/bucket=*/*.parquet")}
+    return {f: os.path.getmtime(f) for f in glob.glob(f"{path}/data/*/bucket=*/*.parquet")}
 
 
 def test_newest_wins_whatever_the_arrival_order(spark, workdir):
@@ -38,8 +38,7 @@ def test_only_touched_buckets_are_rewritten(spark, workdir):
     before = _files(f"{workdir}/t")
     table.merge(_rows(spark, [(7, 2, "y")]))
     after = _files(f"{workdir}/t")
-    changed = {os.path.dirname(f) for f in set(before) ^ set(after)}
-    assert len(changed) == 1  # one bucket folder gained a file and lost one
+    assert before.items() <= after.items() and len(after) == len(before) + 1
     assert table.read().count() == 200
     assert {r.note for r in table.read().where("k = 7").collect()} == {"y"}
 
@@ -54,3 +53,29 @@ def test_tables_not_made_here_are_never_dropped(spark, workdir):
         other.drop()
     with pytest.raises(FileNotFoundError):
         KeyedTable.open(spark, f"{workdir}/t")
+
+
+def test_a_merge_that_fails_leaves_the_old_state(spark, workdir, monkeypatch):
+    table = KeyedTable.create(spark, f"{workdir}/t", SPEC)
+    table.merge(_rows(spark, [(k, 1, "old") for k in range(50)]), batch_id=1)
+    new = _rows(spark, [(k, 2, "new") for k in range(40, 60)])
+    with monkeypatch.context() as broken:
+        broken.setattr(KeyedTable, "_commit", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge(new, batch_id=2)
+    assert {(r.k, r.note) for r in table.read().collect()} == {(k, "old") for k in range(50)}
+    assert table.merge(new, batch_id=2) and not table.merge(new, batch_id=2)
+    want = {(k, "old" if k < 40 else "new") for k in range(60)}
+    assert {(r.k, r.note) for r in table.read().collect()} == want
+    n_files = len(_files(f"{workdir}/t"))
+    table.expire()
+    assert len(_files(f"{workdir}/t")) < n_files
+    assert {(r.k, r.note) for r in table.read().collect()} == want
+
+
+def test_buckets_grow_with_the_table(spark, workdir):
+    table = KeyedTable.create(spark, f"{workdir}/t", KeyedSpec(("k",), ("v",), SPEC.schema_ddl, 1, bucket_rows=50))
+    for start in (0, 40, 300):
+        table.merge(_rows(spark, [(k, start, "x") for k in range(start, start + 60)]))
+    assert sorted(r.k for r in table.read().collect()) == [*range(100), *range(300, 360)]
+    assert table.stored_with_buckets().select("bucket").distinct().count() == 4
