@@ -124,8 +124,8 @@ def chat_complete(conversations: DataFrame, chat: RetrievalChat, max_tokens: int
 class Tool:
     """A catalog function run as a DataFrame job over many calls at once.
 
-    ``run`` receives rows (call_key, arguments) with arguments parsed to a
-    variant and returns (call_key, result, error).
+    ``run`` receives rows (call_key, tool_name, args) with the arguments parsed to a
+    variant and returns (call_key, result, error), one row per call.
     """
 
     name: str = ""
@@ -191,6 +191,35 @@ class MailSearchTool(Tool):
         return found.unionByName(searched).unionByName(neither)
 
 
+@dataclass
+class RecordTool(Tool):
+    """Looks up the current state of business records, for any number of catalog functions.
+
+    ``sources`` has one row per function: ``tool_name``, the ``record_kind`` that it reads and
+    the ``result_fields`` that it returns.  ``records`` holds states of records; of those of one
+    kind and ``ref_no`` the latest counts, then the greater ``record_id``.  The number
+    comes from the argument ``id``, else it is the first one in the text of ``query``.
+    """
+
+    records: DataFrame
+    sources: DataFrame
+
+    def run(self, calls: DataFrame) -> DataFrame:
+        query = F.try_variant_get("args", "$.query", "string")
+        number = F.coalesce(F.try_variant_get("args", "$.id", "bigint"),
+                            F.regexp_extract(query, r"[0-9]+", 0).try_cast("bigint"))
+        asked = calls.select("call_key", "tool_name", number.alias("ref_no")).join(self.sources, "tool_name")
+        fields = [c for c in self.records.columns if c != "record_kind"]
+        newest = self.records.groupBy("record_kind", "ref_no").agg(
+            F.max_by(F.struct(*fields), F.struct("recorded_at", "record_id")).alias("record"))
+        found = F.to_json(F.struct(*[F.when(F.array_contains("result_fields", c), F.col(f"record.{c}")).alias(c)
+                                     for c in fields]))
+        return asked.join(newest, ["record_kind", "ref_no"], "left").select(
+            "call_key", F.when(F.col("record").isNotNull(), found).alias("result"),
+            F.when(F.col("ref_no").isNull(), F.lit("bad_arguments"))
+            .when(F.col("record").isNull(), F.lit("not_found")).alias("error"))
+
+
 def execute_tools(calls: DataFrame, tools: dict[str, Tool],
                   attached: Column | None = None) -> DataFrame:
     """Run every tool call: one row per call with ``result`` or ``error``.
@@ -198,7 +227,7 @@ def execute_tools(calls: DataFrame, tools: dict[str, Tool],
     ``calls`` has call_key, tool_name and arguments (JSON text).  Errors:
     'not_attached' (when ``attached`` is given and false), 'bad_arguments'
     (not a JSON object), 'unknown_tool' (no implementation).  Each tool runs
-    once, over all of its calls.
+    once, over all calls of the names that it stands for.
     """
     args = F.try_parse_json(F.col("arguments"))
     checked = calls.withColumn("args", args).withColumn(
@@ -212,9 +241,10 @@ def execute_tools(calls: DataFrame, tools: dict[str, Tool],
         "call_key", F.lit(None).cast("string").alias("result"), "error")
     results = failed
     ok = checked.where(F.col("error").isNull())
-    for name, tool in tools.items():
-        results = results.unionByName(tool.run(ok.where(F.col("tool_name") == name)
-                                               .select("call_key", "args")))
+    for tool in {id(tool): tool for tool in tools.values()}.values():
+        names = [name for name, other in tools.items() if other is tool]
+        results = results.unionByName(tool.run(ok.where(F.col("tool_name").isin(names))
+                                               .select("call_key", "tool_name", "args")))
     return results
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmframe.operators import agents as ag
-from lmframe.operators.agent_loop import (MailSearchTool, RetrievalChat, ToolFirstPolicy,
-                                          execute_tools, last_message, rule_judge, run_agent_in)
+from lmframe.operators.agent_loop import (MailSearchTool, RecordTool, RetrievalChat,
+                                          ToolFirstPolicy, execute_tools, last_message, rule_judge, run_agent_in)
 from lmframe.operators.agent_loop import chat_complete as complete
 from lmframe.operators.mail import current_state
 from lmframe.operators import completions as cp
@@ -348,8 +348,12 @@ def _current_mail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tools(spark: SparkSession, folder: str) -> dict:
-    tool = MailSearchTool(_current_mail(spark, folder))
-    return {tool.name: tool}
+    """Every catalog function that ``tool_sources`` gives data: mail search and record lookups."""
+    sources = _t(spark, folder, "tool_sources")
+    kinds = {r.tool_name: r.record_kind for r in sources.select("tool_name", "record_kind").collect()}
+    mail = MailSearchTool(_current_mail(spark, folder))
+    lookup = RecordTool(_t(spark, folder, "service_records"), sources)
+    return {name: mail if kind == "mail" else lookup for name, kind in kinds.items()}
 
 
 def _answer_memory(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,7 +379,9 @@ def execute_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
     calls = cp.logged_tool_calls(
         _t(spark, folder, "completions"), _t(spark, folder, "agent_requests"),
         _t(spark, folder, "agent_configs"), _t(spark, folder, "tool_functions"))
-    keyed = calls.withColumn("call_key", F.xxhash64("completion_id", "call_index"))
+    # Written before use, so that the numbers stay the same in every task.
+    keyed = write_table(calls.withColumn("call_key", F.monotonically_increasing_id()),
+                        fresh_path(spark, "tool_calls"))
     results = execute_tools(keyed, _tools(spark, folder), attached=F.col("attached"))
     return keyed.join(results, "call_key").select(
         "completion_id", "request_id", "call_index", "tool_name", "arguments", "result", "error")

@@ -56,6 +56,15 @@ TABLE_SCHEMAS: dict[str, str] = {
         "config_name string, llm_endpoint string, agent_prompt string, "
         "tool_patterns array<string>, max_steps int"
     ),
+    "tool_sources": "tool_name string, record_kind string, result_fields array<string>",
+    "service_records": (
+        "record_id bigint, record_kind string, ref_no bigint, recorded_at timestamp, status string, "
+        "amount_cents bigint, quantity bigint, owner_email string, note string"
+    ),
+    "glossary_entries": (
+        "entry_id bigint, updated_at timestamp, src_lang string, tgt_lang string, "
+        "source_word string, target_word string"
+    ),
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 

@@ -78,3 +78,20 @@ def test_tools_and_agent_loop(spark, workdir):
     # A second run over the same work folder resumes from the written steps.
     again = {r.request_id: r for r in al.run_agent(requests, policy, workdir).collect()}
     assert again == out
+
+
+def test_record_lookups_serve_many_functions(spark):
+    records = spark.createDataFrame(
+        [(1, "invoice", 7, T0, "open", 5), (2, "invoice", 7, T0, "paid", None), (3, "site", 7, T0, "new", 1)],
+        "record_id long, record_kind string, ref_no long, recorded_at timestamp, status string, quantity long")
+    sources = spark.createDataFrame([("a.b.invoice", "invoice", ["status", "quantity"]), ("a.b.site", "site", ["quantity"])],
+                                    "tool_name string, record_kind string, result_fields array<string>")
+    lookup, mail = al.RecordTool(records, sources), al.MailSearchTool(_mail(spark), k=1)
+    calls = spark.createDataFrame(
+        [(1, "a.b.invoice", '{"id": 7}'), (2, "a.b.site", '{"query": "how large is site 7?"}'), (3, "a.b.site", '{"id": 8}'),
+         (4, "a.b.site", '{"query": "none"}'), (5, "mail", '{"query": "overdue invoice"}')],
+        "call_key long, tool_name string, arguments string")
+    found = {r.call_key: (r.result, r.error) for r in al.execute_tools(
+        calls, {"a.b.invoice": lookup, "a.b.site": lookup, "mail": mail}).collect()}
+    assert found == {1: ('{"status":"paid"}', None), 2: ('{"quantity":1}', None), 3: (None, "not_found"),
+                     4: (None, "bad_arguments"), 5: ('[{"id":10,"title":"Invoice"}]', None)}

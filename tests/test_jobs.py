@@ -202,6 +202,18 @@ def test_tool_calls_get_a_result_or_an_error(spark, sf001):
     for r in out:
         if not attached[(r.completion_id, r.call_index)]:
             assert r.error == "not_attached"
+    kinds = {r.tool_name: (r.record_kind, r.result_fields) for r in
+             spark.read.parquet(f"{sf001}/tool_sources.parquet").collect() if r.record_kind != "mail"}
+    newest = {}
+    for r in spark.read.parquet(f"{sf001}/service_records.parquet").orderBy("recorded_at", "record_id").collect():
+        newest[r.record_kind, r.ref_no] = r
+    looked_up = [r for r in out if attached[(r.completion_id, r.call_index)] and r.tool_name in kinds]
+    assert sum(r.result is not None for r in looked_up) > len(looked_up) / 2
+    for r in looked_up:
+        kind, fields = kinds[r.tool_name]
+        record = newest.get((kind, json.loads(r.arguments)["id"]))
+        want = record and {f: record[f] for f in fields if record[f] is not None}
+        assert (json.loads(r.result) if r.result else None, r.error) == (want, None if record else "not_found")
 
 
 def test_index_bucket_report_covers_the_index(spark, sf001):
