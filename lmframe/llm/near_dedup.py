@@ -4,9 +4,13 @@ Each text becomes the set of its word shingles and a MinHash signature of that s
 Texts with equal sets are merged first.  The signatures are then sorted in several
 orders, each of which begins with other values.  In such an order the nearest rows
 are those with the longest common prefix, so each row is compared with its
-neighbours as long as they share the first values: sparse regions are compared
-whole, crowded ones at the depth where few rows are left.  Rows whose signatures
-agree well enough form loose groups.
+neighbours as long as they share the first values.  Rows whose signatures agree well
+enough form loose groups.
+
+Where more rows share the first values than a row is compared with, as in texts made
+from one template, a second search leaves no pair out: two texts that are similar
+enough share at least one of their rarest shingles, so the crowded texts are brought
+together by these.
 
 Within a loose group, all pairs are counted exactly on the full shingle sets with
 matrix products, in blocks of bounded size; only links that join parts of a group
@@ -21,6 +25,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +37,8 @@ from lmframe.sources.tables import read_table
 VALUES, ORDERS, SHARED = 128, 16, 3
 #: Rows that a row is compared with in each order, at most.
 REACH = 256
+#: Counters by which shingles are ordered from rare to common.
+CELLS = 1 << 18
 #: Shingles and texts of a group that one task compares at once.
 BLOCK_SHINGLES, BLOCK_TEXTS = 2_000_000, 2_000
 
@@ -39,6 +46,8 @@ _SKETCH = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", p
                      ("signature", pa.binary()), ("orders", pa.list_(pa.int64()))])
 _SKETCH_DDL = "id long, n_shingles long, set_a long, set_b long, signature binary, orders array<long>"
 _LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+_CELL = pa.schema([("cell", pa.int64()), ("n", pa.int64())])
+_RARE = pa.schema([("shingle", pa.int64()), ("id", pa.int64()), ("loose", pa.int64())])
 
 
 class WordHashes(dict):
@@ -120,6 +129,81 @@ def _neighbour_links(agree: int):
     return scan
 
 
+def _shingle_counts(size: int):
+    """Count shingles in a fixed number of cells."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, cells = WordHashes(), np.zeros(CELLS, np.int64)
+        for (text,) in rows(batches):
+            np.add.at(cells, shingles(text, size, hashes) % np.uint64(CELLS), 1)
+        used = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], schema=_CELL)
+
+    return count
+
+
+def _rarest_shingles(size: int, percent: int, counts: Broadcast):
+    """The rarest shingles of each text, so many that similar texts share one.
+
+    Of n shingles, a similar text has at least ``percent`` per cent.  In any common order
+    the first shingle that both have is therefore among the first of each, before which
+    only the shingles that the other may lack can stand.
+    """
+    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for id_, loose, text in rows(batches):
+            found = shingles(text, size, hashes)
+            order = np.lexsort((found, counts.value[found % np.uint64(CELLS)]))
+            rare = found[order[:len(found) + (-percent * len(found) // 100) + 1]]
+            yield pa.RecordBatch.from_arrays([pa.array(rare.view(np.int64)), pa.array(np.full(len(rare), id_, np.int64)),
+                                              pa.array(np.full(len(rare), loose, np.int64))], schema=_RARE)
+
+    return select
+
+
+def _block_links(agree: int):
+    """Link rows of a block that are in different loose groups and whose signatures agree."""
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links() -> Iterator[tuple]:
+            for _, group in groupby(rows(batches), key=lambda row: row[:2]):
+                _, _, ids, loose, signatures = zip(*group)
+                root = np.array(loose)
+                signatures = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, VALUES)
+                for i in range(len(ids) - 1):
+                    apart = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
+                    if len(apart):
+                        near = apart[(signatures[apart] == signatures[i]).sum(axis=1) >= agree]
+                        yield from ((ids[i], ids[j]) for j in near)
+                        if len(near):
+                            root[np.isin(root, root[near])] = root[i]
+
+        yield from batched(links(), _LINK)
+
+    return compare
+
+
+def _crowded_links(crowded: DataFrame, texts: DataFrame, size: int, percent: int, agree: int, tasks: int) -> DataFrame:
+    """Links between loose groups of crowded texts, from all pairs that share a rare shingle.
+
+    ``crowded`` has the columns ``id``, ``loose`` and ``signature``.
+    """
+    spark = crowded.sparkSession
+    known = stored(crowded.select("id", "loose").join(texts, "id"), "crowded-texts")
+    found = (known.select("text").mapInArrow(_shingle_counts(size), "cell long, n long")
+             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(CELLS, np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    rare = stored(known.select("id", "loose", "text").mapInArrow(
+        _rarest_shingles(size, percent, spark.sparkContext.broadcast(counts)), "shingle long, id long, loose long"), "rare-shingles")
+    # A shingle within one loose group can't link anything new.
+    open_ = (rare.groupBy("shingle").agg(F.min("loose").alias("low"), F.max("loose").alias("high"))
+             .where("low <> high").select("shingle"))
+    shared = stored(rare.join(open_, "shingle").select(F.col("shingle").alias("component"), "id",
+                                                       F.lit(1).alias("n_shingles")).distinct(), "shared-shingles")
+    return (_blocks(shared).join(crowded, "id").select("component", "block", "id", "loose", "signature")
+            .repartition(tasks, "component", "block").sortWithinPartitions("component", "block")
+            .mapInArrow(_block_links(agree), "a long, b long"))
+
+
 def _exact_links(size: int, percent: int):
     """Link the texts of each group whose shingle sets are similar enough."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +268,22 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     # The expected share of equal values is the similarity; allow four standard deviations less.
     p = percent / 100
     agree = int(VALUES * (p - 4 * (p * (1 - p) / VALUES) ** 0.5))
-    loose = components(ordered.repartitionByRange(tasks, "key", "signature").sortWithinPartitions("key", "signature")
-                       .mapInArrow(_neighbour_links(agree), "a long, b long"))
+    keys = sets.select(F.col("first_id").alias("id"), F.explode("orders").alias("key"))
+    full = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > REACH)
+                  .select(F.col("key").alias("full_key")), "full-keys")
+    is_full = F.col("key") == F.col("full_key")
+    # Rows with an equal key stay in one task, unless they are many: these are searched again below.
+    dealt = ordered.join(full, is_full, "left").select(
+        "key", "id", "signature", F.when(F.col("full_key").isNotNull(), F.col("signature")).alias("spread"))
+    loose = components(dealt.repartitionByRange(tasks, "key", "spread").sortWithinPartitions("key", "signature")
+                       .select("key", "id", "signature").mapInArrow(_neighbour_links(agree), "a long, b long"))
+    if not full.isEmpty():
+        loose = stored(loose, "near-neighbours")
+        crowded = stored(keys.join(full, is_full, "left_semi").select("id").distinct()
+                         .join(sets.select(F.col("first_id").alias("id"), "signature"), "id").join(loose, "id", "left")
+                         .select("id", F.coalesce("component", "id").alias("loose"), "signature"), "crowded")
+        more = _crowded_links(crowded, texts.where("id is not null"), size, percent, agree, tasks)
+        loose = components(loose.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     members = stored(sets.select(F.col("first_id").alias("id"), "n_shingles").join(loose, "id"), "loose-groups")
     links = components(_blocks(members).join(texts.where("id is not null"), "id")

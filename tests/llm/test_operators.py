@@ -94,6 +94,23 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch, docs):
     assert sorted(map(str, near_dedup.near_copies(docs, 3, 85).collect())) == want
 
 
+@pytest.mark.parametrize(("reach", "tasks"), [(0, 8), (256, 200)])
+def test_near_copies_in_crowds_and_over_task_borders(spark, monkeypatch, reach, tasks):
+    # Made-up texts that share 60 of 100 words; the last five differ from an earlier one in 8 words.
+    sets = [[f"t{k}" for k in range(60)] + [f"w{i}x{k}" for k in range(40)] for i in range(8)]
+    sets += [own[:92] + [f"v{i}x{k}" for k in range(8)] for i, own in enumerate(sets[:5])]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(sets)], "doc_id long, text string")
+    # Without neighbours to compare, all pairs have to be found by their rare shingles.
+    monkeypatch.setattr(near_dedup, "REACH", reach)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        found = {r.doc_id: r.component_id for r in near_dedup.near_copies(docs, 1, 85).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == {i: i if i < 8 else i - 8 for i in range(13)}
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(60)] + [(100 + i, 100 + (i + 1) % 9) for i in range(9)] + [(7, 7)]
     found = dict(graph.components(spark.createDataFrame(links, "a long, b long")).collect())
