@@ -30,7 +30,7 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 #: Share of an address's information that a word may disclose.
 DISCLOSURE = 0.9
-#: Different contexts in which a word and an address meet before an estimate counts.
+#: Different texts in which a word and an address meet before an estimate counts.
 SUPPORT = 3
 _AROUND = 80
 _SPAN = "array<struct<start:int,kind_no:int,kind:string,end:int,value:string,around:string>>"
@@ -82,26 +82,39 @@ def _words(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) >= 4)
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, disclosure: float = DISCLOSURE,
+def _with_weight(docs: DataFrame, text_col: str) -> DataFrame:
+    """Add ``weight``, one over the number of rows with the same text: the weights of copies add up to one."""
+    digest = F.unhex(F.md5(F.col(text_col)))
+    copies = stored(docs.select(digest.alias("_digest")).groupBy("_digest").agg(F.count("*").alias("_copies"))
+                    .where("_copies > 1"), "copied-texts")
+    return (docs.join(copies, digest == F.col("_digest"), "left")
+            .withColumn("weight", 1 / F.coalesce("_copies", F.lit(1))).drop("_digest", "_copies"))
+
+
+def disclosing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISCLOSURE,
                      support: int = SUPPORT, text_col: str = "text") -> DataFrame:
     """Words that give an address or number away: ``(value, term, share)``.
 
-    ``found`` has the column ``spans`` of :func:`base_spans`.  Words are taken from the
-    text around each occurrence; equal surroundings, as in copies, count once.  ``share``
-    is the mutual information of word and value over the information of the value.
+    ``texts`` has the column ``weight``, and ``found`` has ``row``, ``weight``, ``words``
+    and the ``spans`` of :func:`base_spans`.  All counts are numbers of different texts.
+    ``share`` is the mutual information of word and value over the information of the value.
     """
-    met = (found.select(F.explode("spans").alias("s")).select("s.value", "s.around").distinct())
-    often = met.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= support)
-    both = (met.join(often, "value").select("value", "n_value", F.explode(_words(F.col("around"))).alias("term"))
-            .groupBy("value", "n_value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support))
-    both = stored(both, "terms-near-values")
-    alone = (docs.select(F.explode(_words(F.col(text_col))).alias("term"))
-             .join(both.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")))
-    total = F.lit(float(max(2, docs.count())))
-    information = F.log(F.greatest(total / F.col("n_value"), F.lit(2.0)))
+    different = F.round(F.sum("weight")).cast("long")
+    total = float(max(2, texts.where(F.col(text_col).isNotNull()).agg(different).first()[0] or 0))
+    rarity = F.greatest(total / F.col("n_value"), F.lit(2.0))
+    # A word in more texts can't reach the threshold, even if it is in all texts with the value.
+    most = F.col("n_value") * F.pow(rarity, F.lit(1 - disclosure)) * (1 + 1e-9)
+    values = found.select("row", "weight", F.explode(F.array_distinct("spans.value")).alias("value"))
+    often = stored(values.groupBy("value").agg(different.alias("n_value")).where(F.col("n_value") >= support)
+                   .withColumn("most", most), "frequent-values")
+    limit = often.agg(F.max("most")).first()[0] or 0.0
+    terms = stored(texts.select("weight", F.explode(_words(F.col(text_col))).alias("term")).groupBy("term")
+                   .agg(different.alias("n_term")).where(F.col("n_term").between(support, limit)), "rare-words")
+    near = found.where(F.size("spans") > 0).select("row", F.explode("words").alias("term")).join(terms, "term")
+    both = (values.join(often, "value").join(near, "row").where("n_term <= most")
+            .groupBy("value", "n_value", "term", "n_term").agg(different.alias("n_both")).where(F.col("n_both") >= support))
     given = F.log(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term")))
-    return (both.join(alone, "term").select("value", "term", (1 + given / information).alias("share"))
-            .where(F.col("share") >= disclosure))
+    return both.select("value", "term", (1 + given / F.log(rarity)).alias("share")).where(F.col("share") >= disclosure)
 
 
 def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT,
@@ -112,8 +125,11 @@ def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, support: int
     ``kind_no``, ``kind``, ``end``, ``value`` and ``around`` ordered by place.  Places are
     code points, with the end exclusive.  Null and empty texts have no spans.
     """
-    found = stored(docs.select(F.col(id_col).alias("id"), base_spans(F.col(text_col)).alias("spans")), "personal-data")
-    terms = disclosing_terms(found, docs, disclosure, support, text_col)
+    texts = _with_weight(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
+    found = texts.select("id", "text", "weight", base_spans(F.col("text")).alias("spans"))
+    found = stored(found.select("id", F.monotonically_increasing_id().alias("row"), "weight", "spans",
+                                _words(F.array_join("spans.around", " ")).alias("words")), "personal-data")
+    terms = disclosing_terms(found, texts, disclosure, support)
     told = (found.select("id", F.explode("spans.value").alias("value")).distinct().join(terms, "value")
             .groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms")))
     told = stored(told, "disclosing-terms")

@@ -241,6 +241,16 @@ def test_disclosing_words_are_found(spark):
     assert clean == "snow [term] writes from [email] about snow today"
 
 
+def test_disclosing_words_are_found_in_copied_texts(spark):
+    # A made-up nickname beside one made-up address, in four texts with ten copies each.
+    told = [f"{w} zorblax writes from zed@mail.example about {w} today" for w in ("rain", "snow", "wind", "hail")] * 10
+    rest = [f"{'abcdefghij'[i % 10] * 4}{'klmnopqrst'[i // 10] * 4} writes from home about news today" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(told + rest)), "doc_id long, text string")
+    found = privacy.personal_spans(docs).collect()
+    assert {s.value for r in found for s in r.spans} == {"zorblax", "zed@mail.example"}
+    assert sum(len(r.spans) for r in found) == 80
+
+
 def test_slopes_of_the_attention_model():
     rng = np.random.default_rng(2)
     bags, labels = [rng.random((n, quality.FEATURES)) for n in (1, 3, 2)], np.array([0, 1, 1])
