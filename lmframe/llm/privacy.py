@@ -78,8 +78,9 @@ def base_spans(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Distinct words of at least four letters, in lower case."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) >= 4)
+    """Distinct words outside of e-mail addresses, in lower case."""
+    rest = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_remove(F.array_distinct(F.split(F.lower(rest), r"[^\p{L}]+")), "")
 
 
 def _with_weight(docs: DataFrame, text_col: str) -> DataFrame:
@@ -128,7 +129,7 @@ def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, support: int
     texts = _with_weight(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
     found = texts.select("id", "text", "weight", base_spans(F.col("text")).alias("spans"))
     found = stored(found.select("id", F.monotonically_increasing_id().alias("row"), "weight", "spans",
-                                _words(F.array_join("spans.around", " ")).alias("words")), "personal-data")
+                                F.when(F.size("spans") > 0, _words(F.col("text"))).alias("words")), "personal-data")
     terms = disclosing_terms(found, texts, disclosure, support)
     told = (found.select("id", F.explode("spans.value").alias("value")).distinct().join(terms, "value")
             .groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms")))

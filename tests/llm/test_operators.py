@@ -251,6 +251,16 @@ def test_disclosing_words_are_found_in_copied_texts(spark):
     assert sum(len(r.spans) for r in found) == 80
 
 
+def test_short_names_far_from_an_address_are_found(spark):
+    # A made-up name that occurs only in texts with one made-up address, a paragraph away.
+    rest = "news from home about the weather of today and the roads of the town " * 4
+    told = [f"Lee went out in the {w}.\n{rest}\nWrite to zed@mail.example" for w in ("rain", "snow", "wind", "hail")]
+    others = [f"{a * 4}{b * 4} went out in the rain, snow, wind or hail. Write to us: {rest}" for a in "abcdefghij" for b in "klmnopqrst"]
+    docs = spark.createDataFrame(list(enumerate(told + others)), "doc_id long, text string")
+    found = privacy.personal_spans(docs).collect()
+    assert {s.value for r in found for s in r.spans} == {"Lee", "zed@mail.example"}
+
+
 def test_slopes_of_the_attention_model():
     rng = np.random.default_rng(2)
     bags, labels = [rng.random((n, quality.FEATURES)) for n in (1, 3, 2)], np.array([0, 1, 1])
