@@ -1,8 +1,9 @@
 """Removal of passages that repeat, by sliding runs of sentences.
 
-From each sentence on, the shortest run of at least two sentences that holds enough
-words is hashed.  The hashes of the whole corpus are compared by an aggregation and a
-join, and every sentence covered by a run that also occurs earlier is removed: the
+Long sentences, and text without closing marks, are cut at words that copies have in
+common.  From each piece on, and back from each, the shortest run of at least two pieces
+that holds enough words is hashed.  The hashes of the whole corpus are compared by an aggregation and a
+join, and every piece covered by a run that also occurs earlier is removed: the
 occurrence with the smallest document id and place stays.
 """
 
@@ -22,29 +23,40 @@ from lmframe.sources.tables import read_table
 
 #: Words that a run of sentences holds at least.
 RUN_WORDS = 12
+#: Longest sentence that stays whole, and the words of which one ends a piece in longer ones.
+#: With these, any 50 words in a row hold a whole run that depends on no word outside.
+WHOLE, WINDOW = 9, 8
 _ENDS = (b".", b"!", b"?", b";", b":", b"|")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 _RUN = pa.schema([("run", pa.int64()), ("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
 def sentence_runs(text: str | None, hashes: WordHashes, least: int = RUN_WORDS) -> tuple[np.ndarray, ...]:
-    """Hash, first word and end word of the run that begins at each sentence.
+    """Hash, first word and end word of the runs that begin or end at each piece.
 
-    A sentence ends after a word with a closing mark.  Without one for long, it is cut
-    after words chosen by their hash, so that copies are cut alike.
+    A sentence ends after a word with a closing mark.  A long one is also cut after the
+    word with the smallest hash of each window, so that copies are cut alike.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     marked = np.fromiter((w.endswith(_ENDS) for w in words), bool, len(words))
-    last = np.maximum.accumulate(np.where(marked, np.arange(len(words)), -1)) if len(words) else h
-    marked |= (h % np.uint64(16) == 0) & (np.arange(len(words)) - last > 3 * least)
+    if len(words) >= WINDOW:
+        at = np.arange(len(words))
+        before = np.maximum.accumulate(np.where(marked, at, -WHOLE - 1))
+        after = np.minimum.accumulate(np.where(marked, at, len(words) + WHOLE)[::-1])[::-1]
+        windows = np.lib.stride_tricks.sliding_window_view(h, WINDOW)
+        low = at[:len(windows)] + windows.argmin(axis=1)
+        marked[low[after[low] - before[low] > WHOLE]] = True
     ends = np.flatnonzero(marked) + 1
     if len(words) and (not len(ends) or ends[-1] != len(words)):
         ends = np.append(ends, len(words))
     starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
     until = np.maximum(np.searchsorted(ends, starts + least), np.arange(len(ends)) + 1)
-    whole = until < len(ends)
-    starts, stops = starts[whole], ends[until[whole]]
+    since = np.minimum(np.searchsorted(starts, ends - least, "right"), np.arange(len(ends))) - 1
+    on, back = until < len(ends), since >= 0
+    pairs = np.unique(np.concatenate([np.stack([starts[on], ends[until[on]]], axis=1),
+                                      np.stack([starts[since[back]], ends[back]], axis=1)]), axis=0)
+    starts, stops = pairs[:, 0], pairs[:, 1]
     power = np.cumprod(np.full(len(words) + 1, 0x9E3779B97F4A7C15, np.uint64))
     inverse = np.cumprod(np.full(len(words) + 1, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * power[:-1])])

@@ -218,6 +218,15 @@ def test_repeated_passages_are_cut_once(spark, nothing):
     assert passages.drop_repeated_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("mark", ["", "."])
+def test_long_passages_without_inner_marks_share_a_run(mark):
+    rng, hashes = random.Random(4), near_dedup.WordHashes()
+    for _ in range(300):
+        shared = words(rng, 51) + mark
+        one, other = (passages.sentence_runs(f"{words(rng, 30)}{mark} {shared} {words(rng, 30)}", hashes)[0] for _ in range(2))
+        assert len(np.intersect1d(one, other))
+
+
 def test_personal_data_places(spark):
     # Addresses and numbers made up for the test; the card number only passes the check digit.
     text = ("é a.b@c.example_d@e.example, 10.0.0.1 and 1.2.3.999; card 4111 1111 1111 1111 or 4111111111111112, "
