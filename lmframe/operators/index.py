@@ -5,7 +5,8 @@ spec: key column, vector column and its dimension, payload columns and the
 distance metric.  Rows enter only when they fit the spec; a row replaces the
 whole stored row of its key when its upsert order (batch time, batch id, row
 time) is greater, so applying a batch twice, redelivering it, or applying
-batches in one pass instead of one by one all give the same state.
+batches in one pass instead of one by one all give the same state.  Different rows that
+tie on the order are compared by their payload and vector, and the greater one stays.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmframe.functions.vectors import vector_error
-from lmframe.sources.keyed import KeyedSpec, KeyedTable, row_hash
+from lmframe.sources.keyed import KeyedSpec, KeyedTable
 
 ORDER_COLUMNS = ("batch_ts", "batch_id", "row_ts")
 
@@ -73,12 +74,12 @@ def good_rows(rows: DataFrame, spec: IndexSpec = IndexSpec()) -> DataFrame:
 
 
 def tie_conflicts(rows: DataFrame, spec: IndexSpec = IndexSpec()) -> DataFrame:
-    """Keys with different rows of one batch and row time, so that none of them wins.
+    """Keys with different rows of one batch and row time.
 
-    Only row hashes are shuffled; they tell nulls apart by column.
+    Only row hashes are shuffled; nulls are hashed by column, as ``xxhash64`` alone skips them.
     """
     at = [spec.key, *ORDER_COLUMNS]
-    hashed = rows.select(*at, row_hash(rows, [*spec.row_columns, *ORDER_COLUMNS]).alias("h"))
+    hashed = rows.select(*at, F.xxhash64(*spec.row_columns, *[F.col(c).isNull() for c in spec.row_columns]).alias("h"))
     return (hashed.groupBy(*at).agg(F.min("h").alias("low"), F.max("h").alias("high"))
             .where("low <> high").select(spec.key, "batch_id", "row_ts"))
 
@@ -91,11 +92,9 @@ class VectorIndex:
         self.spec = spec
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, spec: IndexSpec = IndexSpec(),
-               n_buckets: int = 16) -> "VectorIndex":
+    def create(cls, spark: SparkSession, path: str, spec: IndexSpec = IndexSpec()) -> "VectorIndex":
         """Create an empty index at ``path`` and save its spec beside the rows."""
         keyed = KeyedSpec(keys=(spec.key,), order=ORDER_COLUMNS, schema_ddl=spec.schema_ddl(),
-                          n_buckets=n_buckets,
                           extra={"index": {"key": spec.key, "vector_column": spec.vector_column,
                                            "dimension": spec.dimension,
                                            "payload_columns": list(spec.payload_columns),
@@ -117,16 +116,16 @@ class VectorIndex:
         """Remove the index folder (only one this process created)."""
         self.table.drop()
 
-    def upsert(self, rows: DataFrame, check_conflicts: bool = True) -> None:
+    def upsert(self, rows: DataFrame, refuse_ties: bool = False) -> None:
         """Apply upsert rows of any number of batches.
 
         A batch may come in parts or again: a row changes nothing unless it is later than
         the stored one.  Rows that fail the spec change nothing and are appended, with
-        their reason, to the index's quarantine; different rows tied on key, batch and row
-        time stop the job before anything is written.
+        their reason, to the index's quarantine.  With ``refuse_ties``, different rows tied on
+        key, batch and row time stop the job before anything is written.
         """
         good = good_rows(rows, self.spec)
-        if check_conflicts:
+        if refuse_ties:
             clash = tie_conflicts(good, self.spec).limit(1).collect()
             if clash:
                 raise ValueError(f"different rows tied on key, batch and row time: {clash[0]}")
@@ -179,11 +178,10 @@ MAIL_INDEX_DDL = ("id bigint, revised_at timestamp, from_email string, to_email
                   "title string, content string, text_vector array<float>")
 
 
-def mail_index_spec(dimension: int = 1024, n_buckets: int = 16) -> KeyedSpec:
-    """Keyed layout of an index of message bodies: newest revision per id wins."""
+def mail_index_spec(dimension: int = 1024) -> KeyedSpec:
+    """Layout of an index of message bodies: newest revision per id wins."""
     spec = IndexSpec(dimension=dimension)
     return KeyedSpec(keys=("id",), order=("revised_at",), schema_ddl=MAIL_INDEX_DDL,
-                     n_buckets=n_buckets,
                      extra={"index": {"key": "id", "vector_column": "text_vector",
                                       "dimension": dimension,
                                       "payload_columns": list(spec.payload_columns),

@@ -59,14 +59,13 @@ GROUP BY ALL
 
 
 def index_bucket_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, distinct source batches and newest batch time per bucket of the index.
+    """Rows, distinct source batches and newest batch time per sixteenth of the keys.
 
-    A keyed index is stored in hash buckets and upserts rewrite whole buckets,
-    so a bucket that grows far beyond the others, or keeps receiving the newest
-    batches, shows skew in the keys being updated.
+    The ids are dealt by hash.  A part that grows far beyond the others, or keeps
+    receiving the newest batches, shows skew in the keys being updated.
     """
-    index = build_index(spark, folder)
-    stored = index.table.stored_with_buckets()
+    bucket = F.pmod(F.xxhash64("id"), F.lit(16)).cast("int")
+    stored = build_index(spark, folder).table.read().withColumn("bucket", bucket)
     return stored.groupBy("bucket").agg(
         F.count("*").alias("n_rows"), F.countDistinct("batch_id").alias("n_batches"),
         F.max("batch_ts").alias("newest_batch_ts"), F.min("batch_ts").alias("oldest_batch_ts"))
@@ -88,7 +87,7 @@ def create_vector_index(spark: SparkSession, folder: str) -> DataFrame:
     """Create the index with its spec and load the good rows of the first batch."""
     batches = read_table(spark, folder, "index_batches")
     index = ix.VectorIndex.create(spark, fresh_path(spark, "vector_index"), SPEC)
-    index.upsert(ix.first_batch(batches))
+    index.upsert(ix.first_batch(batches), refuse_ties=True)
     return index.rows(with_batch=False)
 
 
@@ -102,7 +101,9 @@ WITH good AS (
   SELECT DISTINCT batch_id, batch_ts, row_ts, id, from_email, to_email, title, content, text_vector
   FROM index_batches WHERE {_GOOD}
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_ts DESC, batch_id DESC, row_ts DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_ts DESC, batch_id DESC, row_ts DESC,
+    from_email DESC NULLS LAST, to_email DESC NULLS LAST, title DESC NULLS LAST, content DESC NULLS LAST,
+    text_vector DESC) AS rn
   FROM good
 )
 SELECT id, from_email, to_email, title, content, text_vector, batch_id FROM ranked WHERE rn = 1

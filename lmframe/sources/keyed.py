@@ -1,21 +1,13 @@
-"""Keyed Parquet tables with upsert, for indexes and restartable sinks.
-
-A keyed table keeps one row per key, hash-partitioned into buckets.  ``merge``
-upserts a DataFrame: rows are first reduced to one per key (with a map-side
-partial step, so hot keys never gather in one task), then shuffled by bucket.
-For every key the row with the greatest order value wins (ties between equal
-rows are harmless; between different rows the larger row hash wins, so the
-result never depends on arrival order).
-
-A merge never changes stored files.  It writes the buckets that its rows touch to a
-new folder under ``<path>/data``, then appends one row to ``<path>/states`` that says
-which folder holds each bucket and which batch was applied.  That row is the commit:
-a merge that fails before it leaves the old state as it was, and a batch that is
-delivered again after it changes nothing.  The number of buckets doubles when they
-would hold more than ``bucket_rows`` rows on average.
-
-Files of earlier states stay for readers that began with them, until ``expire``.
-One writer at a time is assumed.
+"""Parquet tables that keep one row per key, for indexes and restartable sinks.
+
+``merge`` upserts rows: Spark unites them with the stored ones, reduces both to the
+greatest row of each key and writes the result as ordinary Parquet to a new folder.
+Then one row is added to ``<path>/versions``, which names that folder and the batch that
+was applied.  That row is the commit: a merge that fails before it leaves the old state
+as it was, and a batch that is delivered again after it changes nothing.
+
+The folder before the current one stays for readers that began with it; older ones that
+this process wrote are removed.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -25,28 +17,24 @@ import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, MapType, StructType
+from pyspark.sql.types import MapType, StructType
 
-STATE_SCHEMA = ("version bigint, n_buckets int, buckets array<struct<bucket:int,folder:string,n_rows:bigint>>, "
-                "source string, batch_id bigint")
+VERSION_SCHEMA = "version bigint, folder string, source string, batch_id bigint"
 
-# Folders made by this process, which it may delete again (see ``drop`` and ``expire``).
+# Folders made by this process, which it may delete again.
 _CREATED: set[str] = set()
 
 
 @dataclass(frozen=True)
 class KeyedSpec:
-    """Layout of a keyed table: key columns, order columns, schema, first number of buckets
-    and the rows that a bucket holds on average before their number doubles."""
+    """Key columns, order columns and schema of a keyed table."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     schema_ddl: str
-    n_buckets: int = 16
     extra: dict = field(default_factory=dict)
-    bucket_rows: int = 250_000
 
     def to_json(self) -> str:
         """The spec as JSON text."""
@@ -56,36 +44,23 @@ class KeyedSpec:
     def from_json(cls, text: str) -> "KeyedSpec":
         """A spec from its JSON text."""
         raw = json.loads(text)
-        return cls(tuple(raw["keys"]), tuple(raw["order"]), raw["schema_ddl"],
-                   raw["n_buckets"], raw.get("extra", {}), raw["bucket_rows"])
-
-
-def _bucket(keys: tuple[str, ...], n: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
-
-
-def row_hash(df: DataFrame, columns: list[str]) -> Column:
-    """A 64-bit hash of the given columns (maps hashed as sorted entry lists).
-
-    Nulls are hashed by column, as ``xxhash64`` alone skips them.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    parts = [F.array_sort(F.map_entries(F.col(c))) if isinstance(types[c], MapType) else F.col(c)
-             for c in columns]
-    return F.xxhash64(*parts, *[p.isNull() for p in parts])
+        return cls(tuple(raw["keys"]), tuple(raw["order"]), raw["schema_ddl"], raw["extra"])
 
 
 def latest_per_key(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...],
                    columns: list[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``order``, ties by row hash.
+    """One row per key: the greatest by ``order``, then by the other ``columns`` in turn.
 
-    A single aggregation with a partial (map-side) step, so repeated and hot
-    keys are reduced on every mapper before the shuffle.
+    Nulls are smaller than any value, so different rows that tie on ``order`` give the same
+    winner whatever order they arrive in.  A single aggregation with a partial (map-side)
+    step: repeated and hot keys are reduced on every mapper before the shuffle.
     """
-    row = F.struct(*[F.col(c) for c in columns])
-    rank = F.struct(*[F.col(c) for c in order], row_hash(df, columns))
-    top = df.groupBy(*keys).agg(F.max_by(row, rank).alias("_top"))
-    return top.select(*[F.col(f"_top.{c}").alias(c) for c in columns])
+    maps = {f.name for f in df.schema.fields if isinstance(f.dataType, MapType)}  # these have no order
+    parts = [F.array_sort(F.map_entries(c)).alias(c) if c in maps else F.col(c)
+             for c in [*order, *[c for c in columns if c not in order]]]
+    top = df.groupBy(*keys).agg(F.max(F.struct(*parts)).alias("_top"))
+    return top.select(*[(F.map_from_entries(f"_top.{c}") if c in maps else F.col(f"_top.{c}")).alias(c)
+                        for c in columns])
 
 
 class KeyedTable:
@@ -96,12 +71,6 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.spec = spec
 
-    # -------------------------------------------------------------- layout
-    @property
-    def data_path(self) -> str:
-        """Location of the bucketed rows."""
-        return f"{self.path}/data"
-
     @property
     def schema(self) -> StructType:
         """Schema of the stored rows."""
@@ -151,13 +120,6 @@ class KeyedTable:
             raise PermissionError(f"{self.path} was not created by this process")
         self._delete(self.path)
 
-    def expire(self) -> None:
-        """Remove bucket folders that this process wrote and the newest state no longer uses."""
-        state = self._state()
-        used = {self._folder(b) for b in state.buckets} if state else set()
-        for folder in [f for f in _CREATED if f.startswith(f"{self.data_path}/") and f not in used]:
-            self._delete(folder)
-
     def _delete(self, folder: str) -> None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -165,40 +127,29 @@ class KeyedTable:
         target.getFileSystem(conf).delete(target, True)
         _CREATED.discard(folder)
 
-    # --------------------------------------------------------------- reads
-    def _states(self) -> DataFrame:
+    def _versions(self) -> DataFrame:
         try:
-            return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/states")
+            return self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.path}/versions")
         except AnalysisException:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-
-    def _state(self) -> Row | None:
-        return self._states().orderBy(F.desc("version")).first()
-
-    def _folder(self, bucket: Row) -> str:
-        return f"{self.data_path}/write={bucket.folder}/bucket={bucket.bucket}"
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
 
-    def _read(self, *folders: str) -> DataFrame:
-        return (self.spark.read.schema(self.schema.add("bucket", IntegerType()))
-                .option("basePath", self.data_path).parquet(*folders).select(*self.columns, "bucket"))
+    def _current(self) -> Row | None:
+        return self._versions().orderBy(F.desc("version")).first()
 
-    def stored_with_buckets(self) -> DataFrame | None:
-        """The stored rows with their bucket column, or None while there are none."""
-        state = self._state()
-        return self._read(*map(self._folder, state.buckets)) if state and state.buckets else None
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
 
     def read(self) -> DataFrame:
-        """The current rows (without the bucket column)."""
-        stored = self.stored_with_buckets()
-        if stored is None:
+        """The current rows."""
+        current = self._current()
+        if current is None:
             return self.spark.createDataFrame([], self.schema)
-        return stored.drop("bucket")
+        return self.spark.read.schema(self.schema).parquet(self._folder(current.folder))
 
     def is_applied(self, batch_id: int, source: str = "batch") -> bool:
         """True when batch ``batch_id`` of ``source`` (a feed or stream name) was applied before."""
-        return not self._states().where((F.col("source") == source) & (F.col("batch_id") == batch_id)).isEmpty()
+        return not self._versions().where((F.col("source") == source) & (F.col("batch_id") == batch_id)).isEmpty()
 
-    # --------------------------------------------------------------- merge
     def merge(self, rows: DataFrame, batch_id: int | None = None, source: str = "batch") -> bool:
         """Upsert ``rows`` (table columns; several rows per key allowed).
 
@@ -208,29 +159,20 @@ class KeyedTable:
         """
         if batch_id is not None and self.is_applied(batch_id, source):
             return False
-        spec, cols, state = self.spec, self.columns, self._state()
-        buckets = {b.bucket: b for b in state.buckets} if state else {}
-        n = before = state.n_buckets if state else spec.n_buckets
-        expected = sum(b.n_rows for b in buckets.values()) + rows.count()
-        while n * spec.bucket_rows < expected:
-            n *= 2
-        merged = latest_per_key(rows.select(*cols), spec.keys, spec.order, cols)
-        if buckets:
-            old = self._read(*map(self._folder, buckets.values()))
-            if n == before:
-                old = old.join(merged.select(_bucket(spec.keys, n).alias("bucket")).distinct(), "bucket", "left_semi")
-            merged = latest_per_key(old.select(*cols).unionByName(merged), spec.keys, spec.order, cols)
-        folder = uuid.uuid4().hex
-        (merged.withColumn("bucket", _bucket(spec.keys, n)).repartition(n, "bucket")
-         .write.partitionBy("bucket").parquet(f"{self.data_path}/write={folder}"))
-        written = [Row(bucket=r.bucket, folder=folder, n_rows=r["count"]) for r in
-                   self._read(f"{self.data_path}/write={folder}").groupBy("bucket").count().collect()]
-        _CREATED.update(map(self._folder, written))
-        kept = buckets if n == before else {}
-        self._commit(state.version + 1 if state else 0, n, kept | {b.bucket: b for b in written}, source, batch_id)
+        all_rows = self.read().unionByName(rows.select(*self.columns))
+        self.replace(latest_per_key(all_rows, self.spec.keys, self.spec.order, self.columns), batch_id, source)
         return True
 
-    def _commit(self, version: int, n_buckets: int, buckets: dict[int, Row], source: str, batch_id: int | None) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None, source: str = "batch") -> None:
+        """Make ``rows``, which hold each key once, the whole new state."""
+        before, folder = self._current(), uuid.uuid4().hex
+        rows.select(*self.columns).write.parquet(self._folder(folder))
+        _CREATED.add(self._folder(folder))
+        self._commit((before.version + 1 if before else 0, folder, source, batch_id))
+        in_use = {self._folder(folder), before and self._folder(before.folder)}
+        for old in [f for f in _CREATED if f.startswith(f"{self.path}/data/") and f not in in_use]:
+            self._delete(old)
+
+    def _commit(self, version: tuple) -> None:
         """Make a new state the current one, by a single file that appears whole or not at all."""
-        row = (version, n_buckets, [(b.bucket, b.folder, b.n_rows) for b in buckets.values()], source, batch_id)
-        self.spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/states")
+        self.spark.createDataFrame([version], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")

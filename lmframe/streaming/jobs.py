@@ -1,7 +1,7 @@
 """Streaming jobs: mail ingest, extraction, index upserts and sync, search and request prep.
 
-Every job takes ``files_per_batch`` (files read per micro-batch) and
-``n_buckets`` (hash buckets that its keyed sink begins with; they grow with the table).
+Every job takes ``files_per_batch`` (files read per micro-batch).  Each micro-batch writes
+the sink's state anew, so large sinks call for large micro-batches.
 """
 
 from __future__ import annotations
@@ -35,14 +35,13 @@ def _keyed_sink(table: KeyedTable, source: str, prepare=None):
 
 
 def mail_ingest(spark: SparkSession, folder: str, sink_path: str,
-                files_per_batch: int | None = None, n_buckets: int = 16) -> KeyedTable:
+                files_per_batch: int | None = None) -> KeyedTable:
     """Keep a current-state mail table up to date from the change feed.
 
     A revision replaces the stored row of its id only when its revised_at is
     greater, so late or repeated rows change nothing.  Run it again to resume.
     """
-    spec = KeyedSpec(keys=("id",), order=("revised_at",), schema_ddl=MAIL_STATE_DDL,
-                     n_buckets=n_buckets)
+    spec = KeyedSpec(keys=("id",), order=("revised_at",), schema_ddl=MAIL_STATE_DDL)
     table = KeyedTable.open_or_create(spark, sink_path, spec)
     feed = read_feed(spark, folder, "mail_messages", files_per_batch)
     run_available(feed.select(*table.columns), _keyed_sink(table, "mail_ingest"),
@@ -51,11 +50,10 @@ def mail_ingest(spark: SparkSession, folder: str, sink_path: str,
 
 
 def extract_emails(spark: SparkSession, folder: str, sink_path: str,
-                   model: Backend | None = None, files_per_batch: int | None = None,
-                   n_buckets: int = 16) -> KeyedTable:
+                   model: Backend | None = None, files_per_batch: int | None = None) -> KeyedTable:
     """Extract the first address of every revision into a sink keyed by (id, revised_at)."""
     spec = KeyedSpec(keys=("id", "revised_at"), order=(),
-                     schema_ddl="id bigint, revised_at timestamp, json string", n_buckets=n_buckets)
+                     schema_ddl="id bigint, revised_at timestamp, json string")
     table = KeyedTable.open_or_create(spark, sink_path, spec)
     feed = read_feed(spark, folder, "mail_messages", files_per_batch)
     extracted = extract_structured(feed.select("id", "revised_at", "content"), "content",
@@ -66,7 +64,7 @@ def extract_emails(spark: SparkSession, folder: str, sink_path: str,
 
 
 def upsert_index(spark: SparkSession, folder: str, index_path: str,
-                 files_per_batch: int | None = None, n_buckets: int = 16) -> ix.VectorIndex:
+                 files_per_batch: int | None = None) -> ix.VectorIndex:
     """Apply index upsert batches as they arrive; bad rows go to a quarantine.
 
     A good row replaces the stored row of its id only when its (batch time,
@@ -76,7 +74,7 @@ def upsert_index(spark: SparkSession, folder: str, index_path: str,
     try:
         index = ix.VectorIndex.open(spark, index_path)
     except FileNotFoundError:
-        index = ix.VectorIndex.create(spark, index_path, n_buckets=n_buckets)
+        index = ix.VectorIndex.create(spark, index_path)
     quarantine = f"{index_path}/quarantine"
     source = "upsert_index_stream"
 
@@ -88,9 +86,6 @@ def upsert_index(spark: SparkSession, folder: str, index_path: str,
         # A replayed micro-batch overwrites its own quarantine folder, never adds twice.
         bad.write.mode("overwrite").parquet(f"{quarantine}/micro_batch={batch_id}")
         good = checked.where(F.col("error").isNull()).drop("error")
-        clash = ix.tie_conflicts(good, index.spec).limit(1).collect()
-        if clash:
-            raise ValueError(f"different rows tied on key, batch and row time: {clash[0]}")
         index.table.merge(good, batch_id=batch_id, source=source)
         checked.unpersist()
 
@@ -100,8 +95,7 @@ def upsert_index(spark: SparkSession, folder: str, index_path: str,
 
 
 def sync_index(spark: SparkSession, folder: str, index_path: str,
-               model: Backend | None = None, files_per_batch: int | None = None,
-               n_buckets: int = 16) -> KeyedTable:
+               model: Backend | None = None, files_per_batch: int | None = None) -> KeyedTable:
     """Keep a vector index of message bodies in step with the mail feed.
 
     Revisions with null content are skipped.  Only revisions newer than the
@@ -109,7 +103,7 @@ def sync_index(spark: SparkSession, folder: str, index_path: str,
     spec (key id, vector text_vector) beside the rows.
     """
     model = model or HashingEmbedder(1024)
-    table = KeyedTable.open_or_create(spark, index_path, ix.mail_index_spec(1024, n_buckets))
+    table = KeyedTable.open_or_create(spark, index_path, ix.mail_index_spec(1024))
     columns = ["id", "revised_at", "from_email", "to_email", "title", "content"]
     source = "sync_index_from_mail"
 
@@ -135,10 +129,9 @@ KNN_RESULT_DDL = ("query_id bigint, rank int, id bigint, distance double, "
 
 
 def search_requests(spark: SparkSession, folder: str, index: DataFrame, sink_path: str,
-                    files_per_batch: int | None = None, n_buckets: int = 16) -> KeyedTable:
+                    files_per_batch: int | None = None) -> KeyedTable:
     """Answer search requests as they arrive, into a sink keyed by (query_id, rank)."""
-    spec = KeyedSpec(keys=("query_id", "rank"), order=(), schema_ddl=KNN_RESULT_DDL,
-                     n_buckets=n_buckets)
+    spec = KeyedSpec(keys=("query_id", "rank"), order=(), schema_ddl=KNN_RESULT_DDL)
     table = KeyedTable.open_or_create(spark, sink_path, spec)
     feed = read_feed(spark, folder, "search_requests", files_per_batch)
     handle = _keyed_sink(table, "knn_search_stream",
@@ -153,10 +146,9 @@ PREPARED_DDL = ("request_id bigint, config_name string, llm_endpoint string, max
 
 
 def prepare_requests(spark: SparkSession, folder: str, sink_path: str,
-                     files_per_batch: int | None = None, n_buckets: int = 16) -> KeyedTable:
+                     files_per_batch: int | None = None) -> KeyedTable:
     """Prepare agent requests as they arrive, into a sink keyed by request_id."""
-    spec = KeyedSpec(keys=("request_id",), order=(), schema_ddl=PREPARED_DDL,
-                     n_buckets=n_buckets)
+    spec = KeyedSpec(keys=("request_id",), order=(), schema_ddl=PREPARED_DDL)
     table = KeyedTable.open_or_create(spark, sink_path, spec)
     configs = read_table(spark, folder, "agent_configs")
     functions = read_table(spark, folder, "tool_functions")

@@ -44,7 +44,7 @@ def test_conform_rows_reasons(spark):
 
 
 def test_upsert_rules(spark, workdir):
-    index = ix.VectorIndex.create(spark, f"{workdir}/idx", SPEC, n_buckets=4)
+    index = ix.VectorIndex.create(spark, f"{workdir}/idx", SPEC)
     assert index.rows().count() == 0
     first = [_row(1, 0, 0, 1, "one", [1.0, 0, 0, 0]), _row(1, 0, 0, 2, "two", [0, 1.0, 0, 0]),
              _row(1, 0, 5, 2, "two later", [0, 2.0, 0, 0]),
@@ -65,13 +65,13 @@ def test_upsert_rules(spark, workdir):
     assert rejected == [(2, "null_vector"), (3, "wrong_dimension")]
 
 
-def test_upsert_tie_stops_the_job(spark, workdir):
-    index = ix.VectorIndex.create(spark, f"{workdir}/idx", SPEC, n_buckets=2)
+def test_ties_can_be_refused(spark, workdir):
+    index = ix.VectorIndex.create(spark, f"{workdir}/idx", SPEC)
     rows = [_row(1, 0, 0, 1, "a", [1.0, 0, 0, 0]), _row(1, 0, 0, 1, "b", [1.0, 0, 0, 0])]
     with pytest.raises(ValueError, match="tied"):
-        index.upsert(_batches(spark, rows))
+        index.upsert(_batches(spark, rows), refuse_ties=True)
     copies = [_row(1, 0, 0, 1, "a", [1.0, 0, 0, 0])] * 3
-    index.upsert(_batches(spark, copies))
+    index.upsert(_batches(spark, copies), refuse_ties=True)
     assert index.rows().count() == 1
 
 

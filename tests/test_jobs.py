@@ -149,12 +149,14 @@ def test_sync_index_equals_batch_state(spark, sf0001):
 def test_agent_runs_answer_every_request(spark, sf001):
     out = agent_jobs.run_agent(spark, sf001).collect()
     con = duck(sf001)
-    known = {r for (r,) in con.sql("SELECT DISTINCT request_id FROM agent_requests JOIN "
-                                   "agent_configs USING (config_name)").fetchall()}
+    known = {r for (r,) in con.sql("SELECT DISTINCT request_id FROM agent_requests").fetchall()}
     limits = dict(con.sql("SELECT DISTINCT r.request_id, c.max_steps FROM agent_requests r "
                           "JOIN agent_configs c USING (config_name)").fetchall())
     assert {r.request_id for r in out} == known
     for r in out:
+        if r.request_id not in limits:
+            assert (r.error, r.content, r.steps) == ("unknown_config", None, 0)
+            continue
         assert r.finish_reason in ("stop", "max_steps")
         assert 1 <= r.steps <= limits[r.request_id]
         assert (r.content is not None) == (r.finish_reason == "stop")

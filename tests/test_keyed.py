@@ -1,4 +1,4 @@
-"""Keyed tables: newest row wins, replays are skipped, only touched buckets are rewritten."""
+"""Keyed tables: newest row wins, replays are skipped, failures leave the old state."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ import os
 
 import pytest
 
-from lmframe.sources.keyed import KeyedSpec, KeyedTable
+from lmframe.sources.keyed import KeyedSpec, KeyedTable, latest_per_key
 
-SPEC = KeyedSpec(keys=("k",), order=("v",), schema_ddl="k long, v long, note string", n_buckets=8)
+SPEC = KeyedSpec(keys=("k",), order=("v",), schema_ddl="k long, v long, note string")
 
 
 def _rows(spark, rows):
@@ -17,7 +17,7 @@ def _rows(spark, rows):
 
 
 def _files(path):
-    return {f: os.path.getmtime(f) for f in glob.glob(f"{path}/data/*/bucket=*/*.parquet")}
+    return glob.glob(f"{path}/data/*/*.parquet")
 
 
 def test_newest_wins_whatever_the_arrival_order(spark, workdir):
@@ -32,17 +32,6 @@ def test_newest_wins_whatever_the_arrival_order(spark, workdir):
     assert reopened.spec == SPEC and reopened.is_applied(1) and not reopened.is_applied(3)
 
 
-def test_only_touched_buckets_are_rewritten(spark, workdir):
-    table = KeyedTable.create(spark, f"{workdir}/t", SPEC)
-    table.merge(_rows(spark, [(k, 1, "x") for k in range(200)]))
-    before = _files(f"{workdir}/t")
-    table.merge(_rows(spark, [(7, 2, "y")]))
-    after = _files(f"{workdir}/t")
-    assert before.items() <= after.items() and len(after) == len(before) + 1
-    assert table.read().count() == 200
-    assert {r.note for r in table.read().where("k = 7").collect()} == {"y"}
-
-
 def test_tables_not_made_here_are_never_dropped(spark, workdir):
     table = KeyedTable.create(spark, f"{workdir}/t", SPEC)
     table.merge(_rows(spark, [(1, 1, "x")]))
@@ -67,15 +56,12 @@ def test_a_merge_that_fails_leaves_the_old_state(spark, workdir, monkeypatch):
     assert table.merge(new, batch_id=2) and not table.merge(new, batch_id=2)
     want = {(k, "old" if k < 40 else "new") for k in range(60)}
     assert {(r.k, r.note) for r in table.read().collect()} == want
-    n_files = len(_files(f"{workdir}/t"))
-    table.expire()
-    assert len(_files(f"{workdir}/t")) < n_files
-    assert {(r.k, r.note) for r in table.read().collect()} == want
+    table.merge(_rows(spark, [(99, 1, "x")]))
+    # The current state and the one before it are left; those before were removed.
+    assert len({os.path.dirname(f) for f in _files(f"{workdir}/t")}) == 2
+    assert table.read().count() == 61
 
 
-def test_buckets_grow_with_the_table(spark, workdir):
-    table = KeyedTable.create(spark, f"{workdir}/t", KeyedSpec(("k",), ("v",), SPEC.schema_ddl, 1, bucket_rows=50))
-    for start in (0, 40, 300):
-        table.merge(_rows(spark, [(k, start, "x") for k in range(start, start + 60)]))
-    assert sorted(r.k for r in table.read().collect()) == [*range(100), *range(300, 360)]
-    assert table.stored_with_buckets().select("bucket").distinct().count() == 4
+def test_maps_are_compared_by_their_entries(spark):
+    rows = spark.sql("SELECT 1 AS k, map('b', 1, 'a', 2) AS m UNION ALL SELECT 1, map('a', 3) UNION ALL SELECT 1, null")
+    assert [r.m for r in latest_per_key(rows, ("k",), (), ["k", "m"]).collect()] == [{"a": 3}]

@@ -54,7 +54,7 @@ def test_index_stream_equals_batch_upsert(spark, sf0001, workdir):
     jobs.upsert_index(spark, feed, f"{workdir}/idx", files_per_batch=1)
     _deliver(pieces[1:], feed, "index_batches", start=1)
     streamed = jobs.upsert_index(spark, feed, f"{workdir}/idx", files_per_batch=1)
-    batch = ix.VectorIndex.create(spark, f"{workdir}/batch", n_buckets=4)
+    batch = ix.VectorIndex.create(spark, f"{workdir}/batch")
     batch.upsert(read_table(spark, sf0001, "index_batches"))
     assert rows(streamed.rows().collect()) == rows(batch.rows().collect())
     quarantined = spark.read.parquet(f"{workdir}/idx/quarantine").count()

@@ -38,14 +38,16 @@ def test_both_parts_of_a_batch_are_applied(spark, workdir):
     assert {r.id: r.title for r in index.rows().collect()} == {1: "a", 2: "b"}
 
 
-@pytest.mark.parametrize("rows", [
-    [index_row(1, "a"), index_row(1, "b"), index_row(1, "last", 5)],
-    [index_row(1, None, from_email="a"), index_row(1, "a")],
-])
-def test_any_tie_stops_the_upsert(spark, workdir, rows):
+TIED = [index_row(1, "z"), index_row(1, None, from_email="a"), index_row(1, "b", from_email="a"), index_row(1, "é", from_email="a"),
+        index_row(2, "a"), index_row(2, "b"), index_row(2, "A", 5)]
+
+
+@pytest.mark.parametrize("parts", [[TIED], [TIED[::-1]], [[row] for row in TIED], [[row] for row in TIED[::-1]]])
+def test_the_greater_of_tied_rows_stays(spark, workdir, parts):
     index = VectorIndex.create(spark, f"{workdir}/index", SPEC)
-    with pytest.raises(ValueError, match="tied"):
-        index.upsert(spark.createDataFrame(rows, ROW))
+    for part in parts:
+        index.upsert(spark.createDataFrame(part, ROW))
+    assert {r.id: (r.from_email, r.title) for r in index.rows().collect()} == {1: ("a", "é"), 2: (None, "A")}
 
 
 def test_large_k_returns_all_rows(spark):
