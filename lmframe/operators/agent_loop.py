@@ -1,123 +1,34 @@
-"""Chat completion, tool execution and the agent loop, as Spark jobs.
-
-Built-in models here are retrieval methods, not language models:
-
-* ``RetrievalChat`` answers a message with the stored answer whose stored
-  prompt is nearest to it (hashed word embeddings and exact k-NN over a
-  memory table of prompt/answer pairs);
-* ``ToolFirstPolicy`` is the agent's decision rule: while no tool has
-  answered, call the attached tool whose name shares the most words with the
-  user's last message; once a tool has answered, reply with its result, or
-  fall back to the chat model when it failed.
+"""Tool execution and the agent loop, as Spark jobs.
 
 Tools are catalog functions implemented as DataFrame jobs (``Tool.run``),
 so a tool call is a join or a search, never a per-row service call.  A tool
 receives its arguments as JSON text, which is parsed and typed as data and
 never spliced into SQL.
 
-The agent loop runs a bounded number of steps.  Each step works only on
-unfinished requests and writes its state to the shared folder, which cuts
-the lineage; the Spark driver counts steps and holds no rows.
+A chat model drives the agent: it is given the conversation and the attached tools, and
+either calls tools or ends the run with its reply.  The loop runs a bounded number of
+steps.  Each step works only on unfinished requests and writes its state to the shared
+folder, which cuts the lineage; the Spark driver counts steps and holds no rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lmframe.functions.text import word_tokens
+from lmframe.functions.structured import ResponseFormat
+from lmframe.operators.agents import message
+from lmframe.operators.chat import CALL_TYPE, ChatModel, ask, chat_request, model_answers, opened_requests
+from lmframe.operators.evaluation import token_f1
 from lmframe.operators.models import Backend, HashingEmbedder, model_query
 from lmframe.operators.search import knn
-from lmframe.sources.storage import fresh_path
+from lmframe.sources.schemas import MESSAGES
 from lmframe.sources.tables import write_table
 
-CALL_TYPE = "array<struct<name:string,arguments:string>>"
-FALLBACK_REPLY = "I could not find that."
-
-
-def last_message(messages: Column, role: str) -> Column:
-    """Content of the last message with ``role`` (null when there is none)."""
-    return F.try_element_at(F.filter(messages, lambda m: m["role"] == role), F.lit(-1))["content"]
-
-
-def cap_tokens(text: Column, max_tokens: int) -> Column:
-    """struct(content, truncated): the first ``max_tokens`` white-space tokens of text."""
-    pieces = F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0)
-    cut = F.size(pieces) > max_tokens
-    kept = F.rtrim(F.array_join(F.slice(pieces, 1, max_tokens), ""))
-    return F.struct(F.when(cut, kept).otherwise(text).alias("content"),
-                    F.coalesce(cut, F.lit(False)).alias("truncated"),
-                    F.when(text.isNotNull(), F.least(F.size(pieces), F.lit(max_tokens)))
-                    .alias("n_tokens"))
-
-
-@dataclass
-class RetrievalChat:
-    """Replies with the answer of the nearest stored prompt.
-
-    ``memory`` has columns prompt, answer and an integer ``group`` (answers of
-    the asker's own group are never used, so a conversation cannot be answered
-    with its own logged reply).
-    """
-
-    memory: DataFrame
-    embedder: Backend = field(default_factory=lambda: HashingEmbedder(256))
-    fallback: str = FALLBACK_REPLY
-    _embedded: DataFrame | None = field(default=None, repr=False)
-
-    def materialize(self, path: str) -> None:
-        """Embed the memory once and keep it at ``path`` for later replies."""
-        self._embedded = None
-        self._embedded = write_table(self._index(), path)
-
-    def _index(self) -> DataFrame:
-        if self._embedded is not None:
-            return self._embedded
-        m = self.memory.where(F.col("prompt").isNotNull() & F.col("answer").isNotNull())
-        return m.select(F.xxhash64("group", "prompt", "answer").alias("_mid"), "answer",
-                        F.col("group").cast("long").alias("group"),
-                        "prompt").dropDuplicates(["_mid"]).withColumn(
-                            "_mv", model_query(self.embedder, F.col("prompt"))).drop("prompt")
-
-    def reply(self, requests: DataFrame, key: str, text: str,
-              group: str | None = None) -> DataFrame:
-        """``key`` and ``content``: one reply per request (the fallback when no match)."""
-        q = requests.select(F.col(key).alias("_key"), F.col(text).alias("_text"),
-                            (F.col(group) if group else F.lit(None)).cast("long").alias("_grp"))
-        asked = q.where(F.col("_text").isNotNull()).withColumn(
-            "_qv", model_query(self.embedder, F.col("_text")))
-        hits = knn(asked, self._index(), k=1, query_key="_key", query_vector="_qv",
-                   index_key="_mid", index_vector="_mv", carry=["answer"],
-                   dimension=getattr(self.embedder, "dimension", None),
-                   exclude_group=("_grp", "group") if group else None)
-        answers = hits.select("_key", "answer")
-        return (q.join(answers, "_key", "left")
-                .select(F.col("_key").alias(key),
-                        F.coalesce("answer", F.lit(self.fallback)).alias("content")))
-
-
-def chat_complete(conversations: DataFrame, chat: RetrievalChat, max_tokens: int = 256,
-                  key: str = "conv_id") -> DataFrame:
-    """The first model reply to each conversation, capped at ``max_tokens`` tokens.
-
-    The reply answers the conversation's last user message.  ``finish_reason``
-    is 'length' when the reply was cut at the cap, else 'stop'; a conversation
-    without a user message gets no model call and a null reply.
-    """
-    asks = conversations.select(key, last_message(F.col("messages"), "user").alias("_ask"))
-    replies = chat.reply(asks, key, "_ask", group=key)
-    out = asks.join(replies, key).withColumn(
-        "_c", F.when(F.col("_ask").isNotNull(), cap_tokens(F.col("content"), max_tokens)))
-    return out.select(key, F.col("_c.content").alias("content"),
-                      F.when(F.col("_ask").isNull(), F.lit(None))
-                      .when(F.col("_c.truncated"), F.lit("length")).otherwise(F.lit("stop"))
-                      .alias("finish_reason"),
-                      F.col("_c.n_tokens").alias("completion_tokens"))
-
-
 # ------------------------------------------------------------------- tools
 
 
@@ -210,7 +121,8 @@ class RecordTool(Tool):
                             F.regexp_extract(query, r"[0-9]+", 0).try_cast("bigint"))
         asked = calls.select("call_key", "tool_name", number.alias("ref_no")).join(self.sources, "tool_name")
         fields = [c for c in self.records.columns if c != "record_kind"]
-        newest = self.records.groupBy("record_kind", "ref_no").agg(
+        wanted = self.records.join(asked.select("record_kind", "ref_no").distinct(), ["record_kind", "ref_no"], "left_semi")
+        newest = wanted.groupBy("record_kind", "ref_no").agg(
             F.max_by(F.struct(*fields), F.struct("recorded_at", "record_id")).alias("record"))
         found = F.to_json(F.struct(*[F.when(F.array_contains("result_fields", c), F.col(f"record.{c}")).alias(c)
                                      for c in fields]))
@@ -251,65 +163,34 @@ def execute_tools(calls: DataFrame, tools: dict[str, Tool],
 # --------------------------------------------------------------- the agent
 
 
-def pick_tool(tools: Column, text: Column) -> Column:
-    """struct(score, name): the attached tool whose name shares most words with text."""
-    words = word_tokens(text)
-    start = F.struct(F.lit(0).alias("score"), F.lit(None).cast("string").alias("name"))
-
-    def better(acc, t):
-        score = F.size(F.array_intersect(F.split(F.lower(t["name"]), r"[._]"), words))
-        take = (score > acc["score"]) | ((score == acc["score"]) & (score > 0)
-                                          & (t["name"] < acc["name"]))
-        return F.when(take, F.struct(score.alias("score"), t["name"].alias("name"))).otherwise(acc)
-
-    return F.aggregate(F.coalesce(tools, F.array().cast("array<struct<type:string,name:string>>")),
-                       start, better)
-
-
-@dataclass
-class ToolFirstPolicy:
-    """The agent's decision rule (see module docstring)."""
-
-    chat: RetrievalChat
-    tools: dict[str, Tool]
-
-    def materialize(self, work_dir: str) -> None:
-        """Embed the chat memory and the tools' corpora once for a whole run."""
-        self.chat.materialize(f"{work_dir}/chat-memory")
-        for i, tool in enumerate(self.tools.values()):
-            if hasattr(tool, "materialize"):
-                tool.materialize(f"{work_dir}/tool-{i}")
-
-
-def run_agent(requests: DataFrame, policy: ToolFirstPolicy, work_dir: str) -> DataFrame:
-    """Answer prepared requests by alternating model decisions and tool calls.
+def run_agent(requests: DataFrame, model: ChatModel, tools: dict[str, Tool], work_dir: str) -> DataFrame:
+    """Answer prepared requests by alternating model replies and tool calls.
 
     ``requests`` has request_id, messages, tools, max_steps and error; a row with an
     error takes no step and keeps its error, without a reply.  Returns request_id, steps, content,
-    finish_reason ('stop', or 'max_steps' when the limit is reached), the
-    tool_calls made, and error.  State is written to ``work_dir`` after each
-    step; running again with the same ``work_dir`` resumes after the last
-    completed step instead of starting over.
+    finish_reason ('stop' or 'length', or 'max_steps' when the limit is reached), the
+    tool_calls made, and error, which also says why a model call failed.  Calls to tools that are
+    not attached are refused; the model sees that as the call's result.
+
+    State and replies are written to ``work_dir`` in each step; running again with the same
+    ``work_dir`` resumes after the last completed step, and asks nothing twice.
     """
-    spark = requests.sparkSession
-    done_steps = _completed_steps(spark, work_dir)
-    if done_steps >= 0:
-        state = spark.read.parquet(f"{work_dir}/step-{done_steps}")
-        policy.materialize(work_dir)
-        limit = state.agg(F.max("max_steps")).first()[0] or 0
-        return _agent_steps(state, policy, work_dir, done_steps + 1, limit)
-    state = requests.select(
-        "request_id", "messages", "tools",
-        F.coalesce("max_steps", F.lit(1)).alias("max_steps"),
-        F.lit(0).alias("steps"), F.col("error").isNotNull().alias("done"),
-        F.lit(None).cast("string").alias("content"),
-        F.lit(None).cast("string").alias("finish_reason"),
-        F.array().cast(CALL_TYPE).alias("tool_calls"),
-        F.col("error").cast("string").alias("error"))
-    state = write_table(state, f"{work_dir}/step-0")
-    policy.materialize(work_dir)
-    limit = state.agg(F.max("max_steps")).first()[0] or 0
-    return _agent_steps(state, policy, work_dir, 1, limit)
+    step = _completed_steps(requests.sparkSession, work_dir)
+    if step >= 0:
+        state = requests.sparkSession.read.parquet(f"{work_dir}/step-{step}")
+    else:
+        step, state = 0, write_table(requests.select(
+            "request_id", "messages", "tools", F.coalesce("max_steps", F.lit(1)).alias("max_steps"),
+            F.lit(0).alias("steps"), F.col("error").isNotNull().alias("done"),
+            F.lit(None).cast("string").alias("content"), F.lit(None).cast("string").alias("finish_reason"),
+            F.array().cast(CALL_TYPE).alias("tool_calls"), F.col("error").cast("string").alias("error")), f"{work_dir}/step-0")
+    for i, part in enumerate([model, *{id(tool): tool for tool in tools.values()}.values()]):
+        if hasattr(part, "materialize"):
+            part.materialize(f"{work_dir}/prepared-{i}")
+    while not state.where("not done").isEmpty():
+        step += 1
+        state = write_table(_next_state(state, model, tools, work_dir, step), f"{work_dir}/step-{step}")
+    return state.select("request_id", "steps", "content", "finish_reason", "tool_calls", "error")
 
 
 def _completed_steps(spark, work_dir: str) -> int:
@@ -323,64 +204,36 @@ def _completed_steps(spark, work_dir: str) -> int:
         step += 1
 
 
-def _agent_steps(state: DataFrame, policy: ToolFirstPolicy, work_dir: str, first: int,
-                 limit: int) -> DataFrame:
-    for step in range(first, limit + 1):
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break  # every request has finished
-        active = state.where(~F.col("done"))
-        finished = state.where(F.col("done"))
-        user = last_message(F.col("messages"), "user")
-        tool_msgs = F.filter(F.col("messages"), lambda m: m["role"] == "tool")
-        decided = active.withColumn("_user", user).withColumn(
-            "_pick", pick_tool(F.col("tools"), F.col("_user"))).withColumn(
-            "_call", (F.size(tool_msgs) == 0) & (F.col("_pick.score") > 0)
-            & F.col("_user").isNotNull())
-        calling = decided.where("_call")
-        answering = decided.where(~F.col("_call"))
-        # Answer: the last good tool result, else the chat model.
-        last_tool = F.try_element_at(tool_msgs, F.lit(-1))["content"]
-        tool_ok = last_tool.isNotNull() & ~last_tool.startswith("error:")
-        replies = policy.chat.reply(answering.where(~tool_ok), "request_id", "_user") \
-            .withColumnRenamed("content", "_reply")
-        answered = (answering.join(replies, "request_id", "left")
-                    .withColumn("content", F.when(tool_ok, last_tool)
-                                .otherwise(F.col("_reply")))
-                    .withColumn("finish_reason", F.lit("stop"))
-                    .withColumn("messages", F.concat(
-                        "messages", F.array(F.struct(F.lit("assistant").alias("role"),
-                                                     F.col("content").alias("content")))))
-                    .withColumn("steps", F.lit(step)).withColumn("done", F.lit(True)))
-        # Call a tool: run it, append the call and its result to the conversation.
-        call = F.struct(F.col("_pick.name").alias("name"),
-                        F.to_json(F.struct(F.col("_user").alias("query"))).alias("arguments"))
-        calls = calling.select("request_id", call.alias("_c")).select(
-            F.col("request_id").alias("call_key"), F.col("_c.name").alias("tool_name"),
-            F.col("_c.arguments").alias("arguments"))
-        results = execute_tools(calls, policy.tools).select(
-            F.col("call_key").alias("request_id"),
-            F.coalesce("result", F.concat(F.lit("error: "), F.col("error"))).alias("_result"))
-        at_limit = F.lit(step) >= F.col("max_steps")
-        called = (calling.join(results, "request_id", "left")
-                  .withColumn("tool_calls", F.concat("tool_calls", F.array(call)))
-                  .withColumn("messages", F.concat("messages", F.array(
-                      F.struct(F.lit("assistant").alias("role"),
-                               F.to_json(F.array(call)).alias("content")),
-                      F.struct(F.lit("tool").alias("role"), F.col("_result").alias("content")))))
-                  .withColumn("steps", F.lit(step))
-                  .withColumn("done", at_limit)
-                  .withColumn("finish_reason", F.when(at_limit, F.lit("max_steps")))
-                  .withColumn("error", F.when(at_limit, F.lit("max_steps"))))
-        cols = state.columns
-        state = write_table(finished.select(*cols).unionByName(answered.select(*cols))
-                            .unionByName(called.select(*cols)), f"{work_dir}/step-{step}")
-    return state.select("request_id", F.col("steps").cast("int"), "content", "finish_reason",
-                        "tool_calls", "error")
-
-
-def run_agent_in(spark, requests: DataFrame, policy: ToolFirstPolicy) -> DataFrame:
-    """``run_agent`` with its step state under a fresh location of the shared folder."""
-    return run_agent(requests, policy, fresh_path(spark, "agent_steps"))
+def _next_state(state: DataFrame, model: ChatModel, tools: dict[str, Tool], work_dir: str, step: int) -> DataFrame:
+    """One step of every unfinished request: a reply, or tool calls and their results."""
+    request = chat_request(F.coalesce("messages", F.array().cast(MESSAGES)), tools=F.col("tools"), conversation=F.col("request_id"))
+    decided = write_table(ask(state.where("not done").withColumn("request", request), model, f"{work_dir}/chat").drop("request"),
+                          f"{work_dir}/replies-{step}")
+    calling = F.coalesce(F.size("reply.tool_calls") > 0, F.lit(False))
+    ended = (decided.where(~calling).withColumns({
+        "content": F.col("reply.content"), "finish_reason": F.col("reply.finish_reason"), "error": F.col("reply.error"),
+        "messages": F.concat("messages", F.array(message("assistant", F.col("reply.content")))),
+        "steps": F.lit(step), "done": F.lit(True)}))
+    asked = decided.where(calling)
+    attached = F.exists("tools", lambda t: t["name"] == F.col("call.name"))
+    calls = write_table(asked.select("request_id", "tools", F.posexplode("reply.tool_calls").alias("place", "call"))
+                        .select("request_id", "place", F.col("call.name").alias("tool_name"), "call.arguments",
+                                attached.alias("attached"), F.monotonically_increasing_id().alias("call_key")),
+                        f"{work_dir}/calls-{step}")
+    results = (calls.join(execute_tools(calls, tools, F.col("attached")), "call_key")
+               .groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("place", "result", "error"))).alias("results")))
+    at_limit = F.lit(step) >= F.col("max_steps")
+    told = F.concat(F.array(message("assistant", F.to_json("reply.tool_calls"))),
+                    F.transform("results", lambda r: tool_message(r["result"], r["error"])))
+    called = asked.join(results, "request_id").withColumns({
+        "tool_calls": F.concat("tool_calls", "reply.tool_calls"), "messages": F.concat("messages", told), "steps": F.lit(step),
+        "done": at_limit, "finish_reason": F.when(at_limit, F.lit("max_steps")), "error": F.when(at_limit, F.lit("max_steps"))})
+    return reduce(DataFrame.unionByName, [part.select(state.columns) for part in (state.where("done"), ended, called)])
+
+
+def tool_message(result: Column, error: Column) -> Column:
+    """What the model is told about a tool call."""
+    return message("tool", F.coalesce(result, F.concat(F.lit("error: "), error)))
 
 
 # ------------------------------------------------------------------ judge
@@ -391,17 +244,42 @@ def numbers(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\d+(?:\.\d+)?"), 0))
 
 
-def rule_judge(reply: Column, expected: Column, context: Column,
-               token_f1: Column, threshold: float = 0.5) -> Column:
-    """A rule-based judge: struct(correct, grounded).
+JUDGE_INSTRUCTION = ("Judge the reply. correct: does it say the same as the expected answer? "
+                     "grounded: does the context support it? Answer in JSON.")
+VERDICT = ResponseFormat({"type": "object", "properties": {"correct": {"type": "boolean"}, "grounded": {"type": "boolean"}},
+                          "required": ["correct", "grounded"]}, name="verdict")
 
-    correct: the reply's token F1 against the expected answer reaches
-    ``threshold``; grounded: every number in the reply also appears in the
-    context the agent was given (its messages and tool results).  Null when
-    there is no reply or no expected answer.
+
+def judge_replies(df: DataFrame, model: ChatModel, store: str, reply: Column, expected: Column,
+                  context: Column) -> DataFrame:
+    """Ask a judge model about each reply: adds ``verdict``, struct(correct, grounded), and ``judge_error``.
+
+    Rows without a reply or an expected answer are not judged.  ``judge_error`` says why a call
+    failed; it is 'invalid_verdict' where the judge's reply breaks the format.
     """
-    correct = token_f1 >= threshold
-    grounded = F.size(F.array_except(numbers(reply), numbers(context))) == 0
-    usable = reply.isNotNull() & token_f1.isNotNull()
-    return F.struct(F.when(usable, correct).alias("correct"),
-                    F.when(usable, grounded).alias("grounded"))
+    facts = F.to_json(F.struct(reply.alias("reply"), expected.alias("expected"), context.alias("context")))
+    request = chat_request(F.array(message("system", F.lit(JUDGE_INSTRUCTION)), message("user", facts)), response_format=VERDICT)
+    asked = df.withColumn("_request", F.when(reply.isNotNull() & expected.isNotNull(), request))
+    judged = ask(asked, model, store, "_request", "_judged").withColumn("verdict", VERDICT.value(F.col("_judged.content")))
+    error = F.when(F.col("_request").isNotNull() & F.col("verdict").isNull(),
+                   F.coalesce("_judged.error", F.lit("invalid_verdict")))
+    return judged.withColumn("judge_error", error).drop("_request", "_judged")
+
+
+@dataclass
+class RuleJudge(ChatModel):
+    """A judge by rule, not a language model.
+
+    correct: the reply's token F1 against the expected answer reaches ``threshold``; grounded:
+    every number in the reply also stands in the context.
+    """
+
+    threshold: float = 0.5
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """See ``ChatModel.answer``."""
+        facts = F.from_json("user", "reply string, expected string, context string")
+        judged = opened_requests(requests).withColumn("facts", facts)
+        correct = token_f1(F.col("facts.reply"), F.col("facts.expected")) >= self.threshold
+        grounded = F.size(F.array_except(numbers(F.col("facts.reply")), numbers(F.col("facts.context")))) == 0
+        return model_answers(judged, F.to_json(F.struct(correct.alias("correct"), grounded.alias("grounded"))))

@@ -15,6 +15,8 @@ scoring, and equal question texts always get equal predictions.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 
 from lmframe.functions.structured import ResponseFormat
 from lmframe.functions.text import is_blank, strip_ws
+from lmframe.operators.agents import message
+from lmframe.operators.chat import ChatModel, chat_request, model_answers, opened_requests
 from lmframe.operators.training import CLASSES
 
 TOKEN_SEPARATORS = r"[^\p{L}\p{N}]+"
@@ -71,6 +75,24 @@ def predict(model: PipelineModel, df: DataFrame, text: str = "question",
     return scored.drop(*drop)
 
 
+@dataclass
+class ClassifierChat(ChatModel):
+    """Answers with the class of the last question, as a JSON string.
+
+    Without a classifier there is no answer.
+    """
+
+    classifier: PipelineModel | None
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """See ``ChatModel.answer``."""
+        asked = opened_requests(requests)
+        if self.classifier is None:
+            return model_answers(asked, F.lit(None))
+        text = F.regexp_replace(F.to_json(F.array("predicted")), r"^\[|\]$", "")
+        return model_answers(predict(self.classifier, asked, "user"), F.when(F.col("predicted").isNotNull(), text))
+
+
 def class_report(scored: DataFrame, label: str, predicted: str,
                  classes: tuple[str, ...] = CLASSES) -> DataFrame:
     """Per-class counts, precision and recall of ``predicted`` against ``label``.
@@ -164,6 +186,25 @@ def validate_class_replies(completions: DataFrame, classes: tuple[str, ...] = CL
                           F.col("_r.predicted").alias("predicted"))
 
 
+def classification_requests(prompts: DataFrame, completions: DataFrame, system_prompt: str,
+                            classes: tuple[str, ...] = CLASSES) -> DataFrame:
+    """What is known of each question's class, and the chat request that asks for the rest.
+
+    ``prompts`` has prompt_id and question; blank questions are left out.  ``logged_class`` is the
+    class of the latest valid logged reply (created_at, then the larger completion_id), else null;
+    only then is there a ``request``, held to the classes by its response format.
+    """
+    replies = completions.where(F.col("task") == "classify").select(
+        "prompt_id", class_reply(F.col("content"), classes)["predicted"].alias("logged_class"),
+        F.struct("created_at", "completion_id").alias("at"))
+    known = (replies.where(F.col("logged_class").isNotNull()).groupBy("prompt_id")
+             .agg(F.max_by("logged_class", "at").alias("logged_class")))
+    questions = prompts.where(~is_blank(F.col("question"))).dropDuplicates(["prompt_id"]).select("prompt_id", "question")
+    request = chat_request(F.array(message("system", F.lit(system_prompt)), message("user", F.col("question"))),
+                           response_format=ResponseFormat({"type": "string", "enum": list(classes)}, name="class"))
+    return questions.join(known, "prompt_id", "left").withColumn("request", F.when(F.col("logged_class").isNull(), request))
+
+
 def evaluate_logged_classifier(completions: DataFrame, cleaned: DataFrame,
                                classes: tuple[str, ...] = CLASSES) -> DataFrame:
     """Per-class counts, precision and recall of logged replies against cleaned labels.

@@ -102,10 +102,11 @@ def logged_tool_calls(completions: DataFrame, requests: DataFrame, configs: Data
     """Every logged tool call: its arguments and whether the tool was attached.
 
     Calls of completions whose request is unknown are left out.  Columns:
-    completion_id, request_id, call_index, tool_name, arguments, attached.
+    completion_id, request_id, call_index, tool_name, arguments, attached, and the
+    completion's step and created_at.
     """
     calls = (distinct_completions(completions, "agent").where(F.col("tool_calls").isNotNull())
-             .select("completion_id", "request_id",
+             .select("completion_id", "request_id", "step", "created_at",
                      F.posexplode("tool_calls").alias("call_index", "call")))
     req = requests.select("request_id", "config_name").dropDuplicates(["request_id"])
     names = config_tools(configs, functions).select(
@@ -115,13 +116,13 @@ def logged_tool_calls(completions: DataFrame, requests: DataFrame, configs: Data
     attached = F.coalesce(F.array_contains(F.col("_names"), tool), F.lit(False))
     return joined.select("completion_id", "request_id", F.col("call_index").cast("int"),
                          tool.alias("tool_name"), F.col("call.arguments").alias("arguments"),
-                         attached.alias("attached"))
+                         attached.alias("attached"), "step", "created_at")
 
 
 def unattached_tool_calls(completions: DataFrame, requests: DataFrame, configs: DataFrame,
                           functions: DataFrame) -> DataFrame:
     """Every logged tool call with whether the tool was attached to its request."""
-    return logged_tool_calls(completions, requests, configs, functions).drop("arguments")
+    return logged_tool_calls(completions, requests, configs, functions).drop("arguments", "step", "created_at")
 
 
 def step_limit_report(completions: DataFrame, requests: DataFrame,

@@ -1,13 +1,13 @@
 """Scoring agent replies against expected answers, and summarising a run.
 
 Rule-based scores: exact match and containment after normalising case and
-white space, and token F1 over distinct word tokens.  An optional judge model
-can add its verdict beside them.
+white space, and token F1 over distinct word tokens.  A judge model can add its
+verdict beside them (``judge_replies`` in ``agent_loop``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lmframe.functions.text import is_blank, normalize_text, word_tokens
@@ -26,6 +26,15 @@ def evaluation_requests(cases: DataFrame) -> DataFrame:
     raise ValueError("the evaluation table needs a column named 'inputs' or 'request'")
 
 
+def token_f1(reply: Column, expected: Column) -> Column:
+    """F1 of the distinct word tokens of a reply against those of the expected answer."""
+    t_reply, t_exp = word_tokens(reply), word_tokens(expected)
+    common = F.size(F.array_intersect(t_reply, t_exp))
+    precision = F.try_divide(common, F.size(t_reply))
+    recall = F.try_divide(common, F.size(t_exp))
+    return F.when(common == 0, F.lit(0.0)).otherwise(2 * precision * recall / (precision + recall))
+
+
 def score_replies(cases: DataFrame, replies: DataFrame) -> DataFrame:
     """Score each case's reply against its expected response.
 
@@ -38,11 +47,6 @@ def score_replies(cases: DataFrame, replies: DataFrame) -> DataFrame:
                                        F.col("content").alias("reply")), "case_id", "left")
     expected, reply = F.col("expected_response"), F.col("reply")
     unscored = expected.isNull() | is_blank(expected)
-    t_reply, t_exp = word_tokens(reply), word_tokens(expected)
-    common = F.size(F.array_intersect(t_reply, t_exp))
-    precision = F.try_divide(common, F.size(t_reply))
-    recall = F.try_divide(common, F.size(t_exp))
-    f1 = F.when(common == 0, F.lit(0.0)).otherwise(2 * precision * recall / (precision + recall))
     no_reply = reply.isNull()
 
     def score(value, missing):
@@ -54,7 +58,7 @@ def score_replies(cases: DataFrame, replies: DataFrame) -> DataFrame:
         .alias("exact_match"),
         score(F.contains(normalize_text(reply), normalize_text(expected)), False).cast("boolean")
         .alias("contains"),
-        score(f1, 0.0).cast("double").alias("token_f1"),
+        score(token_f1(reply, expected), 0.0).cast("double").alias("token_f1"),
         F.when(~unscored & no_reply, F.lit("no_reply")).alias("error"))
 
 

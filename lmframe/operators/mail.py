@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lmframe.functions.structured import EMAIL_SCHEMA, ResponseFormat
-from lmframe.functions.text import build_prompt, first_email
+from lmframe.functions.text import build_prompt, first_email, is_blank
+from lmframe.operators.agents import message
 from lmframe.operators.models import Backend, RegexExtractor, model_query
+from lmframe.operators.search import knn, request_error
 
 MAIL_COLUMNS = ["from_email", "to_email", "title", "content", "lang"]
 
@@ -119,3 +121,31 @@ def score_extraction_replies(completions: DataFrame, mail: DataFrame) -> DataFra
         F.coalesce(F.col("found"), F.lit(False)).alias("found"),
         "valid", "email", "expected",
         F.coalesce(correct, F.lit(False)).alias("correct"))
+
+
+# Default instruction before the mails that a question is answered from.
+GROUNDING_INSTRUCTION = "Answer only from these mails:"
+
+
+def grounded_conversations(requests: DataFrame, index: DataFrame, instruction: str = GROUNDING_INSTRUCTION,
+                           dimension: int = 1024) -> DataFrame:
+    """A conversation for each search question that holds the mails nearest to it.
+
+    ``index`` has id, content and text_vector.  Returns query_id, ``source_ids`` (nearest first),
+    ``messages`` and ``error``: 'no_text', 'bad_vector' or 'bad_num_results', and then the others
+    are null.  The system message is the instruction and a line ``[id] content`` for each mail.
+    """
+    invalid = request_error(requests, dimension)
+    error = (F.when(F.coalesce(is_blank(F.col("query_text")), F.lit(True)), F.lit("no_text"))
+             .when(invalid.isin("bad_vector", "bad_num_results"), invalid))
+    checked = requests.select("query_id", "query_text", "query_vector", "num_results", error.alias("error"))
+    hits = knn(checked.where("error is null"), index, k=F.col("num_results"), carry=["content"], dimension=dimension)
+    found = hits.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "id", "content"))).alias("hits"))
+    mails = F.coalesce("hits", F.array().cast("array<struct<rank:int,id:bigint,content:string>>"))
+    lines = F.transform(mails, lambda m: F.concat(F.lit("\n["), m["id"].cast("string"), F.lit("] "), F.coalesce(m["content"], F.lit(""))))
+    messages = F.array(message("system", F.concat(F.lit(instruction), F.array_join(lines, ""))),
+                       message("user", F.col("query_text")))
+    good = F.col("error").isNull()
+    return checked.join(found, "query_id", "left").select(
+        "query_id", F.when(good, F.transform(mails, lambda m: m["id"])).alias("source_ids"),
+        F.when(good, messages).alias("messages"), "error")

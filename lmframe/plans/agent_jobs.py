@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmframe.operators import agents as ag
-from lmframe.operators.agent_loop import (MailSearchTool, RecordTool, RetrievalChat,
-                                          ToolFirstPolicy, execute_tools, last_message, rule_judge, run_agent_in)
-from lmframe.operators.agent_loop import chat_complete as complete
+from lmframe.operators import agent_loop as al
+from lmframe.operators import chat
 from lmframe.operators.mail import current_state
 from lmframe.operators import completions as cp
 from lmframe.operators import evaluation as ev
@@ -351,8 +350,8 @@ def _tools(spark: SparkSession, folder: str) -> dict:
     """Every catalog function that ``tool_sources`` gives data: mail search and record lookups."""
     sources = _t(spark, folder, "tool_sources")
     kinds = {r.tool_name: r.record_kind for r in sources.select("tool_name", "record_kind").collect()}
-    mail = MailSearchTool(_current_mail(spark, folder))
-    lookup = RecordTool(_t(spark, folder, "service_records"), sources)
+    mail = al.MailSearchTool(_current_mail(spark, folder))
+    lookup = al.RecordTool(_t(spark, folder, "service_records"), sources)
     return {name: mail if kind == "mail" else lookup for name, kind in kinds.items()}
 
 
@@ -360,39 +359,76 @@ def _answer_memory(spark: SparkSession, folder: str) -> DataFrame:
     """Prompt/answer pairs from the log: each request's last user message and its
     final finished reply, grouped by request id."""
     asks = ag.normalize_requests(_t(spark, folder, "agent_requests")).select(
-        "request_id", last_message(F.col("messages"), "user").alias("prompt"))
+        "request_id", chat.last_message(F.col("messages"), "user").alias("prompt"))
     answers = cp.final_replies(_t(spark, folder, "completions")).where("answered").select(
         "request_id", F.col("content").alias("answer"))
     return asks.join(answers, "request_id").select(
         "prompt", "answer", F.col("request_id").alias("group"))
 
 
-def _policy(spark: SparkSession, folder: str):
-    return ToolFirstPolicy(RetrievalChat(_answer_memory(spark, folder)), _tools(spark, folder))
+def _agent_model(spark: SparkSession, folder: str) -> chat.ChatModel:
+    """The built-in agent: tools first, then the answers logged for similar requests."""
+    return chat.ToolFirstChat(chat.RetrievalChat(_answer_memory(spark, folder)))
 
 
-def execute_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every logged tool call with its JSON arguments; one result or error per call.
+def _run(spark: SparkSession, folder: str, prepared: DataFrame, model: chat.ChatModel | None) -> DataFrame:
+    return al.run_agent(prepared, model or _agent_model(spark, folder), _tools(spark, folder), fresh_path(spark, "agent_steps"))
 
-    Calls to tools that were not attached to their request are refused.
-    """
-    calls = cp.logged_tool_calls(
+
+def _logged_calls(spark: SparkSession, folder: str) -> DataFrame:
+    return cp.logged_tool_calls(
         _t(spark, folder, "completions"), _t(spark, folder, "agent_requests"),
         _t(spark, folder, "agent_configs"), _t(spark, folder, "tool_functions"))
+
+
+def _call_results(spark: SparkSession, folder: str, calls: DataFrame) -> DataFrame:
+    """Logged tool calls with their ``result`` or ``error``; calls to tools not attached are refused."""
     # Written before use, so that the numbers stay the same in every task.
     keyed = write_table(calls.withColumn("call_key", F.monotonically_increasing_id()),
                         fresh_path(spark, "tool_calls"))
-    results = execute_tools(keyed, _tools(spark, folder), attached=F.col("attached"))
-    return keyed.join(results, "call_key").select(
+    return keyed.join(al.execute_tools(keyed, _tools(spark, folder), attached=F.col("attached")), "call_key")
+
+
+def execute_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every logged tool call with its JSON arguments; one result or error per call.
+
+    Calls to tools that were not attached to their request are refused.
+    """
+    return _call_results(spark, folder, _logged_calls(spark, folder)).select(
         "completion_id", "request_id", "call_index", "tool_name", "arguments", "result", "error")
 
 
-def run_agent(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer every prepared agent request with the built-in tool-using agent."""
-    prepared = ag.prepare_requests(_t(spark, folder, "agent_requests"),
-                                   _t(spark, folder, "agent_configs"),
-                                   _t(spark, folder, "tool_functions"))
-    return run_agent_in(spark, prepared, _policy(spark, folder))
+def _prepared(spark: SparkSession, folder: str) -> DataFrame:
+    return ag.prepare_requests(_t(spark, folder, "agent_requests"), _t(spark, folder, "agent_configs"),
+                               _t(spark, folder, "tool_functions"))
+
+
+def run_agent(spark: SparkSession, folder: str, model: chat.ChatModel | None = None) -> DataFrame:
+    """Answer every prepared agent request with a tool-using agent, by default the built-in one."""
+    return _run(spark, folder, _prepared(spark, folder), model)
+
+
+def retry_unanswered_requests(spark: SparkSession, folder: str, model: chat.ChatModel | None = None) -> DataFrame:
+    """Ask the agent again where the log has no finished answer, with what its tools had found.
+
+    ``tool_results`` holds the result of every logged tool call of the request, in order; the model
+    sees them after the conversation, may call further tools, and writes ``reply``.  It is null when
+    there is again no final answer.
+    """
+    answered = cp.final_replies(_t(spark, folder, "completions")).where("answered").select("request_id")
+    unanswered = _prepared(spark, folder).where("error is null").join(answered, "request_id", "left_anti")
+    calls = _logged_calls(spark, folder).join(unanswered.select("request_id"), "request_id", "left_semi")
+    results = _call_results(spark, folder, calls).groupBy("request_id").agg(F.array_sort(F.collect_list(
+        F.struct("step", "created_at", "completion_id", "call_index", "tool_name", "result", "error"))).alias("found"))
+    none = F.array().cast("array<struct<tool_name:string,result:string,error:string>>")
+    carried = write_table(unanswered.join(results, "request_id", "left").withColumn("tool_results", F.coalesce(F.transform(
+        "found", lambda r: F.struct(r["tool_name"].alias("tool_name"), r["result"].alias("result"), r["error"].alias("error"))), none)),
+        fresh_path(spark, "unanswered_requests"))
+    told = F.flatten(F.transform("tool_results", lambda r: F.array(
+        ag.message("assistant", F.to_json(F.array(F.struct(r["tool_name"].alias("name"))))), al.tool_message(r["result"], r["error"]))))
+    replies = _run(spark, folder, carried.withColumn("messages", F.concat("messages", told)), model)
+    final = replies.where("finish_reason = 'stop'").select("request_id", F.col("content").alias("reply"))
+    return carried.join(final, "request_id", "left").select("request_id", "messages", "tools", "tool_results", "reply")
 
 
 def evaluation_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,37 +450,39 @@ def evaluation_requests(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("map<string,string>").alias("custom_inputs"))
 
 
-def agent_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:
+def agent_evaluation_run(spark: SparkSession, folder: str, model: chat.ChatModel | None = None) -> DataFrame:
     """Whole evaluation: run the agent on every case, score, write results, summarise."""
     prepared = ag.prepare_requests(evaluation_requests(spark, folder),
                                    _t(spark, folder, "agent_configs"),
                                    _t(spark, folder, "tool_functions"))
-    answers = run_agent_in(spark, prepared, _policy(spark, folder))
+    answers = _run(spark, folder, prepared, model)
     scored = ev.score_replies(_t(spark, folder, "eval_cases"),
                               answers.select("request_id", "content"))
     results = write_table(scored, fresh_path(spark, "agent_evaluation_results"))
     return ev.summarize(results)
 
 
-def judge_agent_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule-based scores and a judge's verdict (correct, grounded) for every logged reply."""
+def judge_agent_responses(spark: SparkSession, folder: str, judge: chat.ChatModel | None = None) -> DataFrame:
+    """Rule-based scores and a judge's verdict (correct, grounded) for every logged reply.
+
+    ``judge`` is any chat model; the built-in one judges by rule.
+    """
     cases = ev.evaluation_requests(_t(spark, folder, "eval_cases"))
-    scored = _scored(spark, folder)
     context = F.array_join(F.transform(F.col("request.messages"), lambda m: m["content"]), "\n")
-    joined = scored.join(cases.select("case_id", "expected_response",
-                                      context.alias("_context")), "case_id")
-    verdict = rule_judge(F.col("reply"), F.col("expected_response"), F.col("_context"),
-                         F.col("token_f1"))
-    return joined.select("case_id", "topic", "reply", "exact_match", "contains", "token_f1",
-                         verdict["correct"].alias("judge_correct"),
-                         verdict["grounded"].alias("judge_grounded"), "error")
+    joined = write_table(_scored(spark, folder).join(cases.select("case_id", "expected_response", context.alias("context")), "case_id"),
+                         fresh_path(spark, "scored_replies"))
+    expected = F.when(F.col("token_f1").isNotNull(), F.col("expected_response"))
+    judged = al.judge_replies(joined, judge or al.RuleJudge(), fresh_path(spark, "verdicts"), F.col("reply"), expected, F.col("context"))
+    return judged.select("case_id", "topic", "reply", "exact_match", "contains", "token_f1",
+                         F.col("verdict.correct").alias("judge_correct"), F.col("verdict.grounded").alias("judge_grounded"),
+                         F.coalesce("error", "judge_error").alias("error"))
 
 
-def chat_complete(spark: SparkSession, folder: str) -> DataFrame:
+def chat_complete(spark: SparkSession, folder: str, model: chat.ChatModel | None = None) -> DataFrame:
     """The first reply to every conversation, capped at 256 tokens.
 
-    The built-in chat model answers with the reply that followed the most
-    similar user message in other conversations.
+    By default it is the one that followed the most similar user message in other
+    conversations.
     """
     turns = _t(spark, folder, "conversations").distinct()
     w = Window.partitionBy("conv_id").orderBy("turn")
@@ -453,5 +491,5 @@ def chat_complete(spark: SparkSession, folder: str) -> DataFrame:
              .where((F.col("role") == "user") & (F.col("_next_role") == "assistant"))
              .select(F.col("text").alias("prompt"), F.col("_next_text").alias("answer"),
                      F.col("conv_id").alias("group")))
-    conversations = ag.fold_turns(turns)
-    return complete(conversations, RetrievalChat(pairs), max_tokens=256)
+    conversations = write_table(ag.fold_turns(turns), fresh_path(spark, "conversations"))
+    return chat.chat_complete(conversations, model or chat.RetrievalChat(pairs), fresh_path(spark, "chat_replies"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lmframe.operators import index as ix
 from lmframe.operators import search
+from lmframe.operators.chat import ChatModel, ExtractiveChat, ask, chat_request
+from lmframe.operators.mail import grounded_conversations
 from lmframe.sources.storage import fresh_path
 from lmframe.sources.tables import read_table, write_json_lines, write_table
 
@@ -208,6 +210,19 @@ def knn_search_dot(spark: SparkSession, folder: str) -> DataFrame:
                                   _index_rows(spark, folder), metric="dot")
 
 
+def answer_from_mail(spark: SparkSession, folder: str, model: ChatModel | None = None) -> DataFrame:
+    """Answer every search question from the mails nearest to it.
+
+    ``model`` is any chat model; by default the best fitting sentence of the mails is quoted.  A
+    request whose model call fails stays, with a null reply.
+    """
+    asked = write_table(grounded_conversations(read_table(spark, folder, "search_requests"), _index_rows(spark, folder)),
+                        fresh_path(spark, "mail_questions"))
+    replies = ask(asked.withColumn("request", chat_request(F.col("messages"))), model or ExtractiveChat(),
+                  fresh_path(spark, "mail_answers"))
+    return replies.select("query_id", "source_ids", "messages", F.col("reply.content").alias("reply"), "error")
+
+
 def related_messages(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every indexed message, the k other messages nearest to it."""
     rows = _index_rows(spark, folder).select("id", "text_vector")

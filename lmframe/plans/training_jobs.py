@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lmframe.operators import classifier as clf
 from lmframe.operators import training as tr
+from lmframe.operators.chat import ChatModel, ask
 from lmframe.sources.storage import fresh_path
 from lmframe.sources.tables import read_table, write_json_lines, write_table
 
@@ -212,6 +213,26 @@ WITH replies AS (
 CLASS_REPLY_CHECK_SQL = _CLASS_REPLIES + "SELECT completion_id, prompt_id, valid, predicted FROM typed"
 
 
+def complete_classification(spark: SparkSession, folder: str, model: ChatModel | None = None) -> DataFrame:
+    """Give every question a class: that of its latest valid logged reply, else the model's.
+
+    Only questions without such a reply are sent to the model, and its replies are held to the
+    four classes.  The built-in model learns from the questions that have a logged class, never
+    from those that it is asked about.  The classes are also written as a table.
+    """
+    prompts = read_table(spark, folder, "tagged_prompts")
+    good = tr.accepted(_cleaned(spark, folder))
+    requests = write_table(clf.classification_requests(prompts, read_table(spark, folder, "completions"),
+                                                       tr.system_prompt_text(good)), fresh_path(spark, "class_requests"))
+    if model is None:
+        known = good.join(requests.where("request is null").select("prompt_id"), "prompt_id", "left_semi")
+        model = clf.ClassifierChat(None if known.isEmpty() else clf.train_classifier(known))
+    replies = ask(requests, model, fresh_path(spark, "class_replies"))
+    found = F.coalesce("logged_class", clf.class_reply(F.col("reply.content"))["predicted"])
+    return write_table(replies.select("prompt_id", "logged_class", "request", found.alias("class")),
+                       fresh_path(spark, "prompt_classes"))
+
+
 def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class precision and recall of logged classification replies."""
     return clf.evaluate_logged_classifier(read_table(spark, folder, "completions"),

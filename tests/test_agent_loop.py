@@ -1,4 +1,4 @@
-"""The agent loop, tool execution and chat completion with the built-in models."""
+"""The agent loop and tool execution."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lmframe.operators import agent_loop as al
+from lmframe.operators import chat
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -26,23 +27,6 @@ def _mail(spark):
         "id long, title string, from_email string, content string")
 
 
-def test_chat_reply_uses_nearest_prompt_outside_own_group(spark):
-    chat = al.RetrievalChat(_memory(spark))
-    asks = spark.createDataFrame([(1, "payment made when"), (2, "payment made when"), (3, None)],
-                                 "k long, text string")
-    got = {r.k: r.content for r in chat.reply(asks, "k", "text", group="k").collect()}
-    assert got[2] == "Payment 5 arrived on day 3."
-    assert got[1] == "There are 4 open tickets."   # its own group's answer is excluded
-    assert got[3] == al.FALLBACK_REPLY
-
-
-def test_token_cap(spark):
-    df = spark.createDataFrame([("one two  three four",), ("short",), (None,)], "t string")
-    got = [tuple(r[0]) if r[0] else None for r in
-           df.select(al.cap_tokens(F.col("t"), 3)).collect()]
-    assert got == [("one two  three", True, 3), ("short", False, 1), (None, False, None)]
-
-
 def test_tools_and_agent_loop(spark, workdir):
     tool = al.MailSearchTool(_mail(spark), k=1)
     calls = spark.createDataFrame(
@@ -67,16 +51,16 @@ def test_tools_and_agent_loop(spark, workdir):
          (4, [], None, 2, None), (5, None, None, 2, "unknown_config")],
         "request_id long, messages array<struct<role:string,content:string>>, "
         "tools array<struct<type:string,name:string>>, max_steps int, error string")
-    policy = al.ToolFirstPolicy(al.RetrievalChat(_memory(spark)), {tool.name: tool})
-    out = {r.request_id: r for r in al.run_agent(requests, policy, workdir).collect()}
+    model = chat.ToolFirstChat(chat.RetrievalChat(_memory(spark)))
+    out = {r.request_id: r for r in al.run_agent(requests, model, {tool.name: tool}, workdir).collect()}
     assert out[1].steps == 2 and out[1].finish_reason == "stop" and '"id":10' in out[1].content
     assert [c.name for c in out[1].tool_calls] == [tool.name]
     assert out[2].content == "Payment 5 arrived on day 3." and out[2].tool_calls == []
     assert out[3].finish_reason == "max_steps" and out[3].error == "max_steps"
-    assert out[4].content == al.FALLBACK_REPLY
+    assert out[4].content == chat.FALLBACK_REPLY
     assert (out[5].content, out[5].steps) == (None, 0) and out[5].error
     # A second run over the same work folder resumes from the written steps.
-    again = {r.request_id: r for r in al.run_agent(requests, policy, workdir).collect()}
+    again = {r.request_id: r for r in al.run_agent(requests, model, {tool.name: tool}, workdir).collect()}
     assert again == out
 
 
@@ -95,3 +79,30 @@ def test_record_lookups_serve_many_functions(spark):
         calls, {"a.b.invoice": lookup, "a.b.site": lookup, "mail": mail}).collect()}
     assert found == {1: ('{"status":"paid"}', None), 2: ('{"quantity":1}', None), 3: (None, "not_found"),
                      4: (None, "bad_arguments"), 5: ('[{"id":10,"title":"Invoice"}]', None)}
+
+
+class Planner(chat.ChatModel):
+    """A made-up model: calls two tools at once, then tells what it was told."""
+
+    def load(self):
+        def reply(request):
+            told = [m["content"] for m in request["messages"] if m["role"] == "tool"]
+            if "endless" in request["messages"][0]["content"] or not told:
+                return {"tool_calls": [{"name": "mail", "arguments": '{"id": 11}'}, {"name": "other", "arguments": "{}"}]}
+            return " | ".join(told)
+
+        return lambda requests: [reply(request) for request in requests]
+
+
+def test_the_model_drives_the_agent(spark, workdir):
+    tools = [{"type": "function", "name": "mail"}]
+    requests = spark.createDataFrame(
+        [(1, [{"role": "user", "content": "who wrote?"}], tools, 4, None), (2, [{"role": "user", "content": "endless"}], tools, 2, None),
+         (3, [{"role": "user", "content": "no tools"}], None, 3, None)],
+        "request_id long, messages array<struct<role:string,content:string>>, tools array<struct<type:string,name:string>>, "
+        "max_steps int, error string")
+    out = {r.request_id: r for r in al.run_agent(requests, Planner(), {"mail": al.MailSearchTool(_mail(spark))}, workdir).collect()}
+    assert (out[1].content, out[1].steps) == ('{"id":11,"title":"Picnic","from_email":"b@x.example"} | error: not_attached', 2)
+    assert [c.name for c in out[1].tool_calls] == ["mail", "other"]
+    assert (out[2].steps, out[2].finish_reason, out[2].content, len(out[2].tool_calls)) == (2, "max_steps", None, 4)
+    assert out[3].content == "error: not_attached | error: not_attached"
