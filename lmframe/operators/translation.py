@@ -6,13 +6,10 @@ The pair for a row is resolved key by key: the row's own value when present,
 else the value given to this call, else the saved model's default.  An empty
 string is a value, not an absence.
 
-The built-in model, ``GlossaryTranslator``, translates word by word from a
-small glossary and leaves unknown words as they are.  It is not a neural
-translation model; it exists so that the whole batch-prediction path (save,
-load, override parameters, score a table) runs and can be checked offline.
-Scoring is one JVM expression: the text is split into runs of letters and
-other characters, letter runs are looked up in a map that Catalyst folds into
-a constant once, and the runs are joined back.  No row leaves its partition.
+The built-in model, ``GlossaryTranslator``, translates word by word from a glossary table
+and leaves unknown words as they are.  It is not a neural translation model.  The glossary
+is built from the entries as they were edited, saved as a table and joined to the words of the
+texts, so it may have millions of entries.
 """
 
 from __future__ import annotations
@@ -23,53 +20,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lmframe.functions.text import is_blank, strip_ws
+
 LANG_CODE = r"^[a-z]{3}_[A-Z][a-z]{3}\z"
 PARAM_KEYS = ("src_lang", "tgt_lang")
 DEFAULT_PARAMS = {"src_lang": "eng_Latn", "tgt_lang": "ita_Latn"}
 
-# A small English glossary: each English word with its Italian, French, German
-# and Spanish translation, in that order.
-GLOSSARY_LANGS = ("ita_Latn", "fra_Latn", "deu_Latn", "spa_Latn")
-GLOSSARY = {
-    "schedule": ("programma", "calendrier", "zeitplan", "calendario"),
-    "deadline": ("scadenza", "échéance", "frist", "plazo"),
-    "status": ("stato", "état", "status", "estado"),
-    "morning": ("mattina", "matin", "morgen", "mañana"),
-    "review": ("revisione", "révision", "prüfung", "revisión"),
-    "energy": ("energia", "énergie", "energie", "energía"),
-    "team": ("squadra", "équipe", "team", "equipo"),
-    "weekly": ("settimanale", "hebdomadaire", "wöchentlich", "semanal"),
-    "price": ("prezzo", "prix", "preis", "precio"),
-    "contract": ("contratto", "contrat", "vertrag", "contrato"),
-    "production": ("produzione", "production", "produktion", "producción"),
-    "please": ("per favore", "s'il vous plaît", "bitte", "por favor"),
-    "battery": ("batteria", "batterie", "batterie", "batería"),
-    "afternoon": ("pomeriggio", "après-midi", "nachmittag", "tarde"),
-    "wind": ("vento", "vent", "wind", "viento"),
-    "project": ("progetto", "projet", "projekt", "proyecto"),
-    "shipment": ("spedizione", "expédition", "lieferung", "envío"),
-    "approval": ("approvazione", "approbation", "genehmigung", "aprobación"),
-    "forecast": ("previsione", "prévision", "prognose", "previsión"),
-    "update": ("aggiornamento", "mise à jour", "aktualisierung", "actualización"),
-    "ticket": ("biglietto", "ticket", "ticket", "ticket"),
-    "office": ("ufficio", "bureau", "büro", "oficina"),
-    "report": ("rapporto", "rapport", "bericht", "informe"),
-    "draft": ("bozza", "brouillon", "entwurf", "borrador"),
-    "offer": ("offerta", "offre", "angebot", "oferta"),
-    "customer": ("cliente", "client", "kunde", "cliente"),
-    "supplier": ("fornitore", "fournisseur", "lieferant", "proveedor"),
-    "invoice": ("fattura", "facture", "rechnung", "factura"),
-    "budget": ("bilancio", "budget", "budget", "presupuesto"),
-    "meeting": ("riunione", "réunion", "besprechung", "reunión"),
-    "summary": ("sintesi", "résumé", "zusammenfassung", "resumen"),
-    "quarter": ("trimestre", "trimestre", "quartal", "trimestre"),
-    "friday": ("venerdì", "vendredi", "freitag", "viernes"),
-    "monday": ("lunedì", "lundi", "montag", "lunes"),
-    "thanks": ("grazie", "merci", "danke", "gracias"),
-    "request": ("richiesta", "demande", "anfrage", "solicitud"),
-}
-
-
 def valid_code(code: Column) -> Column:
     """True when ``code`` is a language code such as 'eng_Latn' (no trimming)."""
     return F.coalesce(F.regexp_like(code, F.lit(LANG_CODE)), F.lit(False))
@@ -94,94 +50,87 @@ def resolve_params(df: DataFrame, defaults: dict[str, str],
     return df.withColumn("error", error)
 
 
+def glossary_model(entries: DataFrame) -> DataFrame:
+    """The current translation of each word of each language pair.
+
+    ``entries`` has src_lang, tgt_lang, source_word and target_word, with updated_at and entry_id.
+    Of one pair and word, whatever its case and outer white space, the latest entry counts, then the
+    one with the larger id; a null or blank target withdraws the word.
+    """
+    latest = F.max_by("target_word", F.struct("updated_at", "entry_id")).alias("target")
+    return (entries.groupBy("src_lang", "tgt_lang", F.lower(strip_ws(F.col("source_word"))).alias("word")).agg(latest)
+            .where(F.col("word").isNotNull() & ~is_blank(F.col("target"))))
+
+
 @dataclass
 class GlossaryTranslator:
-    """Word-by-word glossary translation between English and the glossary languages.
+    """Word-by-word translation from a saved glossary of any size.
 
-    Pairs: English to and from each glossary language, and between two
-    glossary languages through English.  Saved as a parameters file and a
-    glossary table; loading checks the glossary's size, since it is folded
-    into every task's plan.
+    ``glossary`` has src_lang, tgt_lang, word and target (see ``glossary_model``); the words of
+    the texts are joined to it.
     """
 
+    glossary: DataFrame
     defaults: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_PARAMS))
-    entries: list[tuple[str, str, str, str]] = field(default_factory=list)
-    max_entries: int = 200_000
 
-    @classmethod
-    def default(cls) -> "GlossaryTranslator":
-        """The built-in English glossary model with the default language pair."""
-        rows = []
-        for english, words in GLOSSARY.items():
-            for lang, word in zip(GLOSSARY_LANGS, words):
-                rows.append(("eng_Latn", lang, english, word))
-        return cls(entries=rows)
-
-    # ---------------------------------------------------------------- storage
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the parameters and the glossary under ``path``."""
-        spark.createDataFrame([(json.dumps(self.defaults),)], "params string") \
+    def save(self, path: str) -> None:
+        """Write the default parameters and the glossary under ``path``."""
+        self.glossary.sparkSession.createDataFrame([(json.dumps(self.defaults),)], "params string") \
             .coalesce(1).write.mode("overwrite").text(f"{path}/params")
-        spark.createDataFrame(self.entries, "src string, tgt string, source string, target string") \
-            .write.mode("overwrite").parquet(f"{path}/glossary")
+        self.glossary.write.mode("overwrite").parquet(f"{path}/glossary")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, max_entries: int = 200_000) -> "GlossaryTranslator":
-        """Read a saved model; a glossary larger than ``max_entries`` is refused."""
+    def load(cls, spark: SparkSession, path: str) -> "GlossaryTranslator":
+        """Read a saved model."""
         params = json.loads(spark.read.text(f"{path}/params").first()[0])
-        glossary = spark.read.parquet(f"{path}/glossary")
-        if glossary.count() > max_entries:
-            raise ValueError(f"glossary at {path} has more than {max_entries} entries")
-        rows = [tuple(r) for r in glossary.collect()]
-        return cls(defaults=params, entries=rows, max_entries=max_entries)
-
-    # ---------------------------------------------------------------- scoring
-    def _lookup(self) -> dict[str, str]:
-        """Keys 'src>tgt:word' for every supported pair, derived from the entries."""
-        forward: dict[str, dict[str, str]] = {}
-        for src, tgt, source, target in self.entries:
-            if src != "eng_Latn":
-                continue
-            forward.setdefault(tgt, {})[source.lower()] = target
-        table = {}
-        for lang, words in forward.items():
-            for eng, word in words.items():
-                table[f"eng_Latn>{lang}:{eng}"] = word
-                table.setdefault(f"{lang}>eng_Latn:{word.lower()}", eng)
-        for a, wa in forward.items():
-            for b, wb in forward.items():
-                if a == b:
-                    continue
-                for eng, word in wa.items():
-                    if eng in wb:
-                        table.setdefault(f"{a}>{b}:{word.lower()}", wb[eng])
-        return table
-
-    def pairs(self) -> set[tuple[str, str]]:
-        """The (source, target) language pairs the glossary supports."""
-        langs = {t for s, t, _, _ in self.entries if s == "eng_Latn"}
-        langs.add("eng_Latn")
-        return {(a, b) for a in langs for b in langs}
-
-    def translate(self, text: Column, src: Column, tgt: Column) -> Column:
-        """struct(translation, error) for one row; null text gives null translation."""
-        table = F.from_json(F.lit(json.dumps(self._lookup())), "map<string,string>")
-        runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|[^\p{L}]+"), 0)
-        prefix = F.concat(src, F.lit(">"), tgt, F.lit(":"))
-
-        def one(run):
-            hit = F.try_element_at(table, F.concat(prefix, F.lower(run)))
-            cap = F.concat(F.upper(F.substring(hit, 1, 1)), F.substring(hit, 2, 1 << 30))
-            is_cap = F.substring(run, 1, 1) != F.lower(F.substring(run, 1, 1))
-            return F.when(hit.isNull(), run).when(is_cap, cap).otherwise(hit)
-
-        supported = F.array(*[F.lit(f"{a}>{b}") for a, b in sorted(self.pairs())])
-        known = F.array_contains(supported, F.concat(src, F.lit(">"), tgt))
-        same = src == tgt
-        translated = F.when(same, text).otherwise(F.array_join(F.transform(runs, one), ""))
-        return F.struct(
-            F.when(known & text.isNotNull(), translated).alias("translation"),
-            F.when(~known, F.lit("unsupported_pair")).alias("error"))
+        return cls(spark.read.parquet(f"{path}/glossary"), params)
+
+    def translate(self, df: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``translation`` and ``supported`` to rows with src_lang and tgt_lang.
+
+        A pair is supported if the glossary has words for it, or if both languages are the same;
+        other rows have no translation.  Unknown words stay as they are, and a capital first letter
+        stays one.
+        """
+        pairs = self.glossary.select("src_lang", "tgt_lang", F.lit(True).alias("_pair")).distinct()
+        known = df.join(pairs, ["src_lang", "tgt_lang"], "left")
+        same = F.col("src_lang") == F.col("tgt_lang")
+        supported = F.coalesce(F.col("_pair") | same, same, F.lit(False))
+        # Each piece is a word with all that stands before the next one.  The row itself travels with
+        # its first piece only.
+        pieces = F.regexp_extract_all(F.col(text), F.lit(r"\p{L}+[^\p{L}]*|[^\p{L}]+"), 0)
+        row = F.struct(*[F.col(f"`{c}`") for c in df.columns], supported.alias("supported"))
+        first = F.coalesce(F.col("_at"), F.lit(0)) == 0
+        known = known.select(row.alias("_df"), F.when(supported & ~same, pieces).when(supported, F.array(F.col(text))).alias("_pieces"),
+                             F.monotonically_increasing_id().alias("_row"))
+        words = (known.select("_row", "_df", F.posexplode_outer("_pieces").alias("_at", "_piece"))
+                 .select("_row", F.when(first, F.col("_df")).alias("_df"), "_at", "_piece", F.col("_df.src_lang").alias("src_lang"),
+                         F.col("_df.tgt_lang").alias("tgt_lang"), F.regexp_extract("_piece", r"^\p{L}+", 0).alias("_word"))
+                 .withColumn("word", F.lower("_word")))
+        capital = F.substring("_word", 1, 1) != F.substring("word", 1, 1)
+        target = F.when(capital, F.concat(F.upper(F.substring("target", 1, 1)), F.expr("substring(target, 2)"))).otherwise(F.col("target"))
+        out = F.when(F.col("target").isNull(), F.col("_piece")).otherwise(F.concat(target, F.expr("substring(_piece, length(_word) + 1)")))
+        joined = words.join(self.glossary, ["src_lang", "tgt_lang", "word"], "left").groupBy("_row").agg(
+            F.any_value("_df", F.lit(True)).alias("_df"), F.array_sort(F.collect_list(F.struct("_at", out.alias("out")))).alias("_out"))
+        text_of = F.array_join(F.transform("_out", lambda piece: piece["out"]), "")
+        has_text = F.col("_df.supported") & F.col(f"_df.`{text}`").isNotNull()
+        return joined.select("_df.*", F.when(has_text, text_of).alias("translation"))
+
+    def coverage(self, requests: DataFrame, text: str = "text") -> DataFrame:
+        """Per language pair of the requests, how many of their words the glossary translates.
+
+        Returns src_lang, tgt_lang, n_requests, n_words, n_translated and coverage, null without
+        words.  Words are counted before they are joined, so a frequent one is one row.
+        """
+        pair = ["src_lang", "tgt_lang"]
+        words = requests.select(*pair, F.explode(F.regexp_extract_all(F.col(text), F.lit(r"\p{L}+"), 0)).alias("word"))
+        counted = words.groupBy(*pair, F.lower("word").alias("word")).agg(F.count("*").alias("n"))
+        found = counted.join(self.glossary, [*pair, "word"], "left").groupBy(*pair).agg(
+            F.sum("n").alias("n_words"), F.sum(F.when(F.col("target").isNotNull(), F.col("n"))).alias("n_translated"))
+        number = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+        return (requests.groupBy(*pair).agg(F.count("*").alias("n_requests")).join(found, pair, "left")
+                .select(*pair, "n_requests", number("n_words"), number("n_translated"))
+                .withColumn("coverage", F.try_divide("n_translated", "n_words")))
 
 
 def batch_predict(df: DataFrame, model: GlossaryTranslator, text: str = "text",
@@ -192,9 +141,7 @@ def batch_predict(df: DataFrame, model: GlossaryTranslator, text: str = "text",
     'bad_tgt_lang' or 'unsupported_pair').  Null text gives a null
     translation.
     """
-    resolved = resolve_params(df, model.defaults, params)
-    out = model.translate(F.col(text), F.col("src_lang"), F.col("tgt_lang"))
-    return (resolved.withColumn("_t", F.when(F.col("error").isNull(), out))
-            .withColumn("translation", F.col("_t.translation"))
-            .withColumn("error", F.coalesce(F.col("error"), F.col("_t.error")))
-            .drop("_t"))
+    translated = model.translate(resolve_params(df, model.defaults, params), text)
+    error = F.coalesce("error", F.when(~F.col("supported"), F.lit("unsupported_pair")))
+    return (translated.withColumn("translation", F.when(F.col("error").isNull(), F.col("translation")))
+            .withColumn("error", error).drop("supported"))

@@ -7,7 +7,6 @@ import re
 
 import numpy as np
 
-from lmframe.operators import translation as tl
 from lmframe.operators.models import HashingEmbedder
 from lmframe.operators.training import CLASSES
 from lmframe.plans import agent_jobs, embed_jobs, index_jobs, mail_jobs, stream_jobs, \
@@ -87,29 +86,27 @@ def test_token_quantiles_within_rank_tolerance(spark, sf001):
             assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n + 1
 
 
-def _glossary_translate(model, text, src, tgt):
-    table = model._lookup()
-    out = []
-    for run in re.findall(r"[^\W\d_]+|[\W\d_]+", text):
-        hit = table.get(f"{src}>{tgt}:{run.lower()}") if run[0].isalpha() else None
-        if hit is None:
-            out.append(run)
-        elif run[0] != run[0].lower():
-            out.append(hit[0].upper() + hit[1:])
-        else:
-            out.append(hit)
-    return "".join(out)
-
-
 def test_translation_matches_plain_python(spark, sf001):
-    model = tl.GlossaryTranslator.default()
-    for r in translation_jobs.translate_requests(spark, sf001).collect():
-        if r.error is not None or r.text is None:
-            assert r.translation is None
-            continue
-        want = r.text if r.src_lang == r.tgt_lang else _glossary_translate(
-            model, r.text, r.src_lang, r.tgt_lang)
-        assert r.translation == want
+    glossary = {}
+    for src, tgt, word, target in duck(sf001).sql("SELECT src_lang, tgt_lang, source_word, target_word FROM glossary_entries "
+                                                  "WHERE source_word IS NOT NULL ORDER BY updated_at, entry_id").fetchall():
+        glossary[src, tgt, word.strip().lower()] = (target or "").strip() and target
+    pairs = {key[:2] for key, target in glossary.items() if target}
+
+    def word(run, *pair):
+        target = glossary.get((*pair, run.lower()))
+        return run if not target else target[0].upper() + target[1:] if run[0] != run[0].lower() else target
+
+    resolved = {r.req_id: r for r in translation_jobs.resolve_translation_params(spark, sf001).collect()}
+    out = translation_jobs.translate_requests(spark, sf001).collect()
+    assert {r.req_id for r in out} == resolved.keys() and len(out) == len(resolved)
+    for r in out:
+        pair = r.src_lang, r.tgt_lang
+        assert pair == (resolved[r.req_id].src_lang, resolved[r.req_id].tgt_lang)
+        error = resolved[r.req_id].error or (None if pair in pairs or r.src_lang == r.tgt_lang else "unsupported_pair")
+        want = None if error or r.text is None else re.sub(r"[^\W\d_]+", lambda m: word(m[0], *pair), r.text)
+        assert (r.error, r.translation) == (error, want)
+    assert any(r.translation != r.text for r in out if r.translation)
 
 
 def test_embeddings_match_the_model(spark, sf0001):
@@ -242,20 +239,6 @@ def test_tool_latency_report_counts(spark, sf001):
             assert r.p50_duration_ms in durations and r.p95_duration_ms in durations
 
 
-def test_batch_predict_uses_call_parameters(spark, sf001):
-    resolved = {r.req_id: (r.src_lang, r.tgt_lang) for r in
-                translation_jobs.resolve_translation_params(spark, sf001).collect()}
-    model = tl.GlossaryTranslator.default()
-    con = duck(sf001)
-    texts = dict(con.sql("SELECT req_id, text FROM translation_requests").fetchall())
-    for r in translation_jobs.batch_predict_saved_model(spark, sf001).collect():
-        assert (r.src_lang, r.tgt_lang) == resolved[r.req_id]
-        if r.error is None and texts[r.req_id] is not None:
-            want = texts[r.req_id] if r.src_lang == r.tgt_lang else _glossary_translate(
-                model, texts[r.req_id], r.src_lang, r.tgt_lang)
-            assert r.translation == want
-
-
 def test_index_drift_matches_replay(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     got = {r.batch_id: r for r in index_jobs.index_drift_report(spark, folder).collect()}

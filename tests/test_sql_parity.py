@@ -14,6 +14,7 @@ CASES = [
     (mail_jobs.extract_email_json, mail_jobs.FIRST_EMAIL_JSON_SQL),
     (mail_jobs.validate_extraction_replies, mail_jobs.EXTRACTION_REPLY_CHECK_SQL),
     (mail_jobs.score_extraction_replies, mail_jobs.EXTRACTION_REPLY_SCORES_SQL),
+    (translation_jobs.translation_coverage_report, translation_jobs.TRANSLATION_COVERAGE_SQL),
     (index_jobs.conform_index_rows, index_jobs.INDEX_ROW_CHECK_SQL),
     (index_jobs.index_reject_report, index_jobs.INDEX_REJECTS_SQL),
     (index_jobs.similarity_search, index_jobs.SIMILARITY_SEARCH_SQL),
