@@ -11,13 +11,16 @@ tie on the order are compared by their payload and vector, and the greater one s
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmframe.functions.vectors import vector_error
+from lmframe.operators.models import Backend, model_query
 from lmframe.sources.keyed import KeyedSpec, KeyedTable
+from lmframe.sources.tables import write_table
 
 ORDER_COLUMNS = ("batch_ts", "batch_id", "row_ts")
 
@@ -147,6 +150,34 @@ class VectorIndex:
         cols = self.spec.row_columns + (["batch_id"] if with_batch else [])
         return self.table.read().select(*cols)
 
+    def repair(self, sources: DataFrame, model: Backend, text: str = "content") -> DataFrame:
+        """Bring the index in step with ``sources``, which hold each key once, and say what was done.
+
+        ``sources`` has the key, the payload columns and ``revised_at``.  Returns one row per key of
+        either side: ``action``, the payload and the vector.  'deleted' rows have no source and leave
+        the index, with null payload; the text of 'added' ones was missing and that of 'reembedded'
+        ones differed, so both are embedded with ``model``; 'kept' ones have the stored vector.  All but
+        deleted rows carry the source's payload.  A new row counts as old as its source's revision,
+        so a later upsert batch replaces it.
+        """
+        spec, spark = self.spec, self.table.spark
+        old = {c: f"_{c}" for c in (text, spec.vector_column, *ORDER_COLUMNS)}
+        stored = self.table.read().select(spec.key, F.lit(True).alias("_stored"), *[F.col(c).alias(name) for c, name in old.items()])
+        both = sources.select(spec.key, *spec.payload_columns, "revised_at", F.lit(True).alias("_source")).join(stored, spec.key, "full")
+        action = (F.when(F.col("_source").isNull(), "deleted").when(F.col("_stored").isNull(), "added")
+                  .when(F.col(old[text]) == F.col(text), "kept").otherwise("reembedded"))
+        compared = write_table(both.withColumn("action", action), f"{self.table.path}/repairs/{uuid.uuid4().hex}")
+        new = F.col("action").isin("added", "reembedded")
+        changed = compared.where(new).withColumns({
+            spec.vector_column: model_query(model, F.col(text)), "batch_id": F.lit(None).cast("bigint"),
+            "batch_ts": F.col("revised_at"), "row_ts": F.col("revised_at")})
+        others = compared.where(~new).withColumns({c: F.when(F.col("action") == "kept", F.col(old[c])) for c in old if c != text})
+        columns = [spec.key, "action", *spec.payload_columns, spec.vector_column]
+        report = write_table(changed.select(*columns, *ORDER_COLUMNS).unionByName(others.select(*columns, *ORDER_COLUMNS)),
+                             f"{self.table.path}/repairs/{uuid.uuid4().hex}")
+        self.table.replace(report.where("action <> 'deleted'"))
+        return report.select(*columns)
+
     def describe(self) -> DataFrame:
         """One row: key, vector column, dimension, metric, payload columns and size."""
         spec = self.spec

@@ -130,6 +130,34 @@ def test_index_and_search_matches_brute_force(spark, sf0001):
     assert [h.id for h in hits] == [i for _, i in dists[:2]]
 
 
+def test_repaired_index_is_in_step_with_the_mail(spark, sf001):
+    index = index_jobs.build_index(spark, sf001)
+    before = {r.id: r for r in index.rows().collect()}
+    source = {r[0]: r[1:] for r in duck(sf001).sql(
+        "SELECT id, from_email, to_email, title, content FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY revised_at DESC) AS n "
+        "FROM mail_messages WHERE content IS NOT NULL) WHERE n = 1").fetchall()}
+    bodies = embed_jobs.indexed_bodies(spark, sf001)
+    got = {r.id: r for r in index.repair(bodies, HashingEmbedder(1024)).collect()}
+    assert got.keys() == before.keys() | source.keys()
+    for i, r in got.items():
+        payload = (r.from_email, r.to_email, r.title, r.content)
+        if i not in source:
+            assert (r.action, payload, r.text_vector) == ("deleted", (None,) * 4, None)
+            continue
+        body = source[i][3][:4000]
+        assert payload == (*source[i][:3], body)
+        assert r.action == ("added" if i not in before else "kept" if before[i].content == body else "reembedded")
+        assert r.text_vector == before[i].text_vector if r.action == "kept" else len(r.text_vector) == 1024
+    assert {r.action for r in got.values()} == {"added", "kept", "reembedded", "deleted"}
+    assert {r.id: r.content for r in index.rows().collect()} == {i: r.content for i, r in got.items() if r.action != "deleted"}
+
+    class Never(HashingEmbedder):
+        def load(self):
+            return lambda texts: 1 / 0
+
+    assert {r.action for r in index.repair(bodies, Never(1024)).collect()} == {"kept"}
+
+
 def test_sync_index_equals_batch_state(spark, sf0001):
     synced = {r.id: r for r in stream_jobs.sync_index_from_mail(spark, sf0001).collect()}
     con = duck(sf0001)
