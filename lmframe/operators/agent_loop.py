@@ -220,6 +220,8 @@ def _next_state(state: DataFrame, model: ChatModel, tools: dict[str, Tool], work
                         .select("request_id", "place", F.col("call.name").alias("tool_name"), "call.arguments",
                                 attached.alias("attached"), F.monotonically_increasing_id().alias("call_key")),
                         f"{work_dir}/calls-{step}")
+    if calls.isEmpty():
+        return state.where("done").unionByName(ended.select(state.columns))
     results = (calls.join(execute_tools(calls, tools, F.col("attached")), "call_key")
                .groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("place", "result", "error"))).alias("results")))
     at_limit = F.lit(step) >= F.col("max_steps")

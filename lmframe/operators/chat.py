@@ -33,6 +33,7 @@ from lmframe.functions.structured import ResponseFormat
 from lmframe.functions.text import word_tokens
 from lmframe.operators.models import Backend, HashingEmbedder, _call_with_retries, model_query
 from lmframe.operators.search import knn
+from lmframe.sources.storage import fresh_path
 from lmframe.sources.tables import write_table
 
 MAX_TOKENS = 256
@@ -259,8 +260,10 @@ class RetrievalChat(ChatModel):
     def answer(self, requests: DataFrame) -> DataFrame:
         """See ``ChatModel.answer``."""
         asked = opened_requests(requests).withColumn("group", F.col("r.conversation").try_cast("long"))
-        queries = (asked.where(F.col("user").isNotNull()).select("number", "group", "user")
-                   .withColumn("_qv", model_query(self.embedder, F.col("user"))))
+        # Written first, as the search reads its queries several times.
+        queries = write_table(asked.where(F.col("user").isNotNull()).select("number", "group", "user")
+                              .withColumn("_qv", model_query(self.embedder, F.col("user"))),
+                              fresh_path(requests.sparkSession, "embedded_questions"))
         hits = knn(queries, self._index(), k=1, query_key="number", query_vector="_qv", index_key="_mid",
                    index_vector="_mv", carry=["answer"], dimension=getattr(self.embedder, "dimension", None),
                    exclude_group=("group", "group")).select("number", "answer")
@@ -286,8 +289,8 @@ def pick_tool(tools: Column, text: Column) -> Column:
 class ToolFirstChat(ChatModel):
     """Answers with a tool's result where there is one.
 
-    Otherwise it calls the tool that it has not called yet and whose name shares the most words
-    with the last question, and asks ``chat`` when there is none.
+    Otherwise it calls the tool whose name shares the most words with the last question, and asks
+    ``chat`` when there is none or when that call has failed.
     """
 
     chat: ChatModel
@@ -300,13 +303,16 @@ class ToolFirstChat(ChatModel):
     def answer(self, requests: DataFrame) -> DataFrame:
         """See ``ChatModel.answer``."""
         messages = F.col("r.messages")
-        called = lambda t: F.exists(messages, lambda m: (m["role"] == "assistant") & F.contains(
-            m["content"], F.concat(F.lit('"name":"'), t["name"], F.lit('"'))))
+        called = F.exists(messages, lambda m: (m["role"] == "assistant") & F.contains(
+            m["content"], F.concat(F.lit('"name":"'), F.col("pick.name"), F.lit('"'))))
         told = last_message(messages, "tool")
         asked = (opened_requests(requests).withColumn("told", F.when(~told.startswith("error:"), told))
-                 .withColumn("pick", pick_tool(F.filter("r.tools", lambda t: ~F.coalesce(called(t), F.lit(False))), F.col("user"))))
-        calling = F.coalesce(F.col("told").isNull() & (F.col("pick.score") > 0), F.lit(False))
+                 .withColumn("pick", pick_tool(F.col("r.tools"), F.col("user"))))
+        calling = F.col("told").isNull() & (F.col("pick.score") > 0) & ~F.coalesce(called, F.lit(False))
+        # Written first, so that the choice is made once and not in each of the three cases.
+        asked = write_table(asked.select("number", "request", "user", "told", "pick", F.coalesce(calling, F.lit(False)).alias("calling")),
+                            fresh_path(requests.sparkSession, "tool_choices"))
         call = F.array(F.struct(F.col("pick.name").alias("name"), F.to_json(F.struct(F.col("user").alias("query"))).alias("arguments")))
         return (model_answers(asked.where("told is not null"), F.col("told"))
-                .unionByName(model_answers(asked.where(calling), F.lit(None), call))
-                .unionByName(self.chat.answer(asked.where(F.col("told").isNull() & ~calling).select("number", "request"))))
+                .unionByName(model_answers(asked.where("calling"), F.lit(None), call))
+                .unionByName(self.chat.answer(asked.where("told is null and not calling").select("number", "request"))))
