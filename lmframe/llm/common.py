@@ -23,15 +23,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_counted(df: DataFrame, lookup: DataFrame, key: str, most: int = 1000) -> DataFrame:
+def join_counted(df: DataFrame, lookup: DataFrame, key: str, most: int = 1000, total: int | None = None) -> DataFrame:
     """Join each row of ``df`` with the row that ``lookup`` has for its key.
 
     ``lookup`` has one row per key and, in column ``n``, how many rows of ``df`` hold it.
     Keys of more than one row in ``most`` would meet in few tasks; there are at most
     ``most`` of them, so they are broadcast, and only the others are shuffled.  ``df`` is
-    read twice; rows whose key isn't in ``lookup`` are left out.
+    read twice; rows whose key isn't in ``lookup`` are left out.  ``total`` is the sum of ``n``,
+    where it is known.
     """
-    total = lookup.agg(F.sum("n")).first()[0] or 0
+    if total is None:
+        total = lookup.agg(F.sum("n")).first()[0] or 0
     often = F.broadcast(lookup.where(F.col("n") * most > total))
     seldom = df.join(often.select(key), key, "left_anti").join(lookup.where(F.col("n") * most <= total), key)
     return df.join(often, key).unionByName(seldom).drop("n")

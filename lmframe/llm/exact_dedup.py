@@ -33,11 +33,24 @@ def text_digest(text: Column) -> Column:
 def repeated_cells(digests: DataFrame, digest: str, bits: int) -> DataFrame:
     """Bitmap pages ``(page, bitmap)`` of the cells that more than one row hits."""
     cells = digests.select(F.explode(F.array(*_cells(digest, bits))).alias("cell"))
-    hit = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    return (hit.groupBy(F.expr("bitmap_bucket_number(cell)").alias("page"))
+    return _pages(cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"))
+
+
+def _pages(cells: DataFrame) -> DataFrame:
+    return (cells.groupBy(F.expr("bitmap_bucket_number(cell)").alias("page"))
             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(cell))").alias("bitmap")))
 
 
+def possible_matches(df: DataFrame, key: str, known: DataFrame, known_key: str) -> DataFrame:
+    """The rows of ``df`` whose key may be among the known ones: all that are, and few others.
+
+    Only a bitmap of the known keys is broadcast, so a join that follows shuffles few rows in vain.
+    """
+    bits = filter_bits(known.count())
+    cells = _pages(known.select(F.explode(F.array(*_cells(known_key, bits))).alias("cell")).distinct())
+    return mark_possible_repeats(df, key, cells, bits, "_maybe").where("_maybe").drop("_maybe")
+
+
 def _cells(digest: str, bits: int) -> list[Column]:
     return [F.pmod(F.xxhash64(F.lit(seed), F.col(digest)), F.lit(bits)) for seed in range(_HASHES)]
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lmframe.llm.common import stored
+from lmframe.llm.common import join_counted, stored
 
 
 def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -40,8 +40,9 @@ def components(links: DataFrame) -> DataFrame:
                     .unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct())
         state = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        links = (both.where("b > a").join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count("*").alias("n"))
+        # The smallest id of a large component has most of the links.
+        links = (join_counted(both.where("b > a"), lowest, "a", total=2 * now[0]).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
         lowest = links.groupBy("a").agg(F.min("b").alias("low"))
         links = links.join(lowest, "a").select(
             F.explode(F.expr("if(b = low, array(struct(a, low)), array(struct(b as a, low)))")).alias("link")).select(

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmframe.llm.common import batched, rows, stored
+from lmframe.llm.exact_dedup import possible_matches
 from lmframe.llm.graph import components, local_roots
 from lmframe.sources.tables import read_table
 
@@ -187,7 +188,7 @@ def _crowded_links(crowded: DataFrame, texts: DataFrame, size: int, percent: int
     ``crowded`` has the columns ``id``, ``loose`` and ``signature``.
     """
     spark = crowded.sparkSession
-    known = stored(crowded.select("id", "loose").join(texts, "id"), "crowded-texts")
+    known = stored(crowded.select("id", "loose").join(possible_matches(texts, "id", crowded, "id"), "id"), "crowded-texts")
     found = (known.select("text").mapInArrow(_shingle_counts(size), "cell long, n long")
              .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(CELLS, np.int64)
@@ -269,11 +270,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     p = percent / 100
     agree = int(VALUES * (p - 4 * (p * (1 - p) / VALUES) ** 0.5))
     keys = sets.select(F.col("first_id").alias("id"), F.explode("orders").alias("key"))
-    full = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > REACH)
-                  .select(F.col("key").alias("full_key")), "full-keys")
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
+    full = shared.where(F.col("n") > REACH).select(F.col("key").alias("full_key"))
     is_full = F.col("key") == F.col("full_key")
     # Rows with an equal key stay in one task, unless they are many: these are searched again below.
-    dealt = ordered.join(full, is_full, "left").select(
+    dealt = possible_matches(ordered, "key", shared, "key").join(full, is_full, "left").select(
         "key", "id", "signature", F.when(F.col("full_key").isNotNull(), F.col("signature")).alias("spread"))
     loose = components(dealt.repartitionByRange(tasks, "key", "spread").sortWithinPartitions("key", "signature")
                        .select("key", "id", "signature").mapInArrow(_neighbour_links(agree), "a long, b long"))
@@ -286,7 +287,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
         loose = components(loose.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     members = stored(sets.select(F.col("first_id").alias("id"), "n_shingles").join(loose, "id"), "loose-groups")
-    links = components(_blocks(members).join(texts.where("id is not null"), "id")
+    links = components(_blocks(members).join(possible_matches(texts.where("id is not null"), "id", members, "id"), "id")
                        .select("component", "block", "id", "text")
                        .repartition(tasks, "component", "block").sortWithinPartitions("component", "block")
                        .mapInArrow(_exact_links(size, percent), "a long, b long"))
