@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmframe.llm.common import batched, rows, stored
+from lmframe.llm.common import join_counted, rows, stored
+from lmframe.llm.exact_dedup import filter_bits
 from lmframe.llm.near_dedup import WordHashes
 from lmframe.sources.tables import read_table
 
@@ -26,12 +27,24 @@ RUN_WORDS = 12
 #: Longest sentence that stays whole, and the words of which one ends a piece in longer ones.
 #: With these, any 50 words in a row hold a whole run that depends on no word outside.
 WHOLE, WINDOW = 9, 8
+#: Bits of the bitmaps that Spark makes.
+_PAGE = 32768
 _ENDS = (b".", b"!", b"?", b";", b":", b"|")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 _RUN = pa.schema([("run", pa.int64()), ("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
-def sentence_runs(text: str | None, hashes: WordHashes, least: int = RUN_WORDS) -> tuple[np.ndarray, ...]:
+class MarkedHashes(WordHashes):
+    """Hashes of words that are odd where a closing mark ends the word."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = super().__missing__(word) & ~1 | word.endswith(_ENDS)
+        if word in self:
+            self[word] = value
+        return value
+
+
+def sentence_runs(text: str | None, hashes: MarkedHashes, least: int = RUN_WORDS) -> tuple[np.ndarray, ...]:
     """Hash, first word and end word of the runs that begin or end at each piece.
 
     A sentence ends after a word with a closing mark.  A long one is also cut after the
@@ -39,7 +52,7 @@ def sentence_runs(text: str | None, hashes: WordHashes, least: int = RUN_WORDS)
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    marked = np.fromiter((w.endswith(_ENDS) for w in words), bool, len(words))
+    marked = (h & np.uint64(1)).astype(bool)
     if len(words) >= WINDOW:
         at = np.arange(len(words))
         before = np.maximum.accumulate(np.where(marked, at, -WHOLE - 1))
@@ -54,33 +67,58 @@ def sentence_runs(text: str | None, hashes: WordHashes, least: int = RUN_WORDS)
     until = np.maximum(np.searchsorted(ends, starts + least), np.arange(len(ends)) + 1)
     since = np.minimum(np.searchsorted(starts, ends - least, "right"), np.arange(len(ends))) - 1
     on, back = until < len(ends), since >= 0
-    pairs = np.unique(np.concatenate([np.stack([starts[on], ends[until[on]]], axis=1),
-                                      np.stack([starts[since[back]], ends[back]], axis=1)]), axis=0)
-    starts, stops = pairs[:, 0], pairs[:, 1]
+    pairs = np.unique(np.concatenate([starts[on] << 32 | ends[until[on]], starts[since[back]] << 32 | ends[back]]))
+    starts, stops = pairs >> 32, pairs & 0xFFFFFFFF
     power = np.cumprod(np.full(len(words) + 1, 0x9E3779B97F4A7C15, np.uint64))
     inverse = np.cumprod(np.full(len(words) + 1, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * power[:-1])])
     return (total[stops] - total[starts]) * inverse[starts], starts, stops
 
 
+def _bitmap(runs: DataFrame) -> np.ndarray:
+    """One bit for each value that the last bits of a run hash can take, set where a run has it.
+
+    The bitmap has 16 bits for each run, as far as the largest one allows.
+    """
+    bits = filter_bits(runs.count())
+    cell = F.pmod("run", F.lit(bits))
+    found = (runs.groupBy(F.floor(cell / _PAGE).alias("page"))
+             .agg(F.bitmap_construct_agg(cell % _PAGE).alias("bitmap")).toArrow())
+    bitmap = np.zeros((max(1, bits // _PAGE), _PAGE // 8), np.uint8)
+    bitmap[found["page"].to_numpy()] = [np.frombuffer(page, np.uint8) for page in found["bitmap"].to_pylist()] or 0
+    return bitmap.ravel()
+
+
 def repeated_passages(docs: DataFrame, least: int = RUN_WORDS, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Word ranges that repeat earlier text: ``id`` and ``ranges``, an array of ``start`` and ``end``.
 
     Only documents with such ranges are returned.  Rows without an id are left out.
     """
+    def hash_only(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = MarkedHashes()
+        for (text,) in rows(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(sentence_runs(text, hashes, least)[0].view(np.int64))], names=["run"])
+
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, bitmap = MarkedHashes(), known.value
         for id_, text in rows(batches):
             run, start, end = sentence_runs(text, hashes, least)
-            yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(np.full(len(run), id_, np.int64)),
-                                              pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], schema=_RUN)
+            cell = run & np.uint64(8 * len(bitmap) - 1)
+            maybe = (bitmap[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            yield pa.RecordBatch.from_arrays([pa.array(run[maybe].view(np.int64)), pa.array(np.full(maybe.sum(), id_, np.int64)),
+                                              pa.array(start[maybe].astype(np.int32)), pa.array(end[maybe].astype(np.int32))], schema=_RUN)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col).where("id is not null")
+    # Most runs occur once.  So only the hashes are counted first, and then the places of those are
+    # written that the bitmap of the repeated ones lets through.
+    repeated = stored(texts.select(text_col).mapInArrow(hash_only, "run long").groupBy("run").count().where("count > 1")
+                      .select("run"), "repeated-runs")
+    known = docs.sparkSession.sparkContext.broadcast(_bitmap(repeated))
     runs = stored(texts.mapInArrow(find, "run long, id long, start int, end int"), "sentence-runs")
     first = (runs.groupBy("run").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("run", "first"))
-    later = runs.join(first, "run").where("struct(id, start) <> first")
+             .where("n > 1").select("run", "first", "n"))
+    later = join_counted(runs, first, "run").where("struct(id, start) <> first")
     return later.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 

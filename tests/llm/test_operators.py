@@ -70,6 +70,12 @@ def test_small_bitmap_only_sends_more_rows(spark):
     assert marked.where("cast(digest as int) < 100 and not possible_repeat").count() == 0
 
 
+def test_rows_of_known_keys_all_pass(spark):
+    rows, known = spark.range(20_000), spark.range(0, 20_000, 100).withColumnRenamed("id", "k")
+    left = {r.id for r in exact_dedup.possible_matches(rows, "id", known, "k").collect()}
+    assert set(range(0, 20_000, 100)) <= left and len(left) < 400
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
 def test_near_copies_are_all_found(docs, nothing, size, percent):
     sets = {}
@@ -220,7 +226,7 @@ def test_repeated_passages_are_cut_once(spark, nothing):
 
 @pytest.mark.parametrize("mark", ["", "."])
 def test_long_passages_without_inner_marks_share_a_run(mark):
-    rng, hashes = random.Random(4), near_dedup.WordHashes()
+    rng, hashes = random.Random(4), passages.MarkedHashes()
     for _ in range(300):
         shared = words(rng, 51) + mark
         one, other = (passages.sentence_runs(f"{words(rng, 30)}{mark} {shared} {words(rng, 30)}", hashes)[0] for _ in range(2))
