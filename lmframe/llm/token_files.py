@@ -43,8 +43,8 @@ from lmframe.sources.tables import read_table
 #: Ids per word for each selector, from 0 on; the width of an id is 60 over it.
 PACKED = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 _MAGIC = b"TOK8"
-#: Ids after which a block ends with the document that reaches them.
-BLOCK_IDS = 200_000
+#: Characters after which a block ends with the text that reaches them, and blocks in a file at most.
+BLOCK_CHARACTERS, FILE_BLOCKS = 1_000_000, 32
 #: Words that a worker remembers, and the marks that may follow a plain word.
 _REMEMBERED = 400_000
 _MARKS = ".,;:!?*#$%&"
@@ -144,22 +144,22 @@ class WordTokenizer:
         self.marks: dict[str, bytes] = {"": b""}
         self.end = np.array([end], "<u4").tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of the text and the end id."""
-        words, found = text.replace("\n", " ").split(" "), self.known
-        if new := set(words).difference(found):
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text and the end id; new words of all texts are encoded together."""
+        split, found = [text.replace("\n", " ").split(" ") for text in texts], self.known
+        if new := set().union(*split).difference(found):
             learned = self._learn(new)
             if len(found) < _REMEMBERED:
                 found.update(learned)
             else:
                 found = _Either(learned, found)
-        return np.frombuffer(b"".join(map(found.__getitem__, words)) + self.end, "<u4")
+        return [np.frombuffer(b"".join(map(found.__getitem__, words)) + self.end, "<u4") for words in split]
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         parts, found = {}, {}
         for word in words:
             core = word.rstrip(_MARKS)
-            if core.isalpha() and max(core) < "\u0100":
+            if core.isalpha() and (core.isascii() or max(core) < "\u0100"):
                 parts[word] = core.lower(), word[len(core):]
             else:
                 found[word] = self._whole(word)
@@ -200,15 +200,16 @@ def _block_writer(state: Broadcast):
         tokenizer = built_once(state, lambda s: WordTokenizer(s["model"], s["end"]))
 
         def blocks() -> Iterator[tuple]:
-            held, size = [], 0
+            ids, texts, size = [], [], 0
             for id_, text in rows(batches):
-                held.append((id_, tokenizer.encode(text or "")))
-                size += len(held[-1][1])
-                if size >= BLOCK_IDS:
-                    yield (block(held),)
-                    held, size = [], 0
-            if held:
-                yield (block(held),)
+                ids.append(id_)
+                texts.append(text or "")
+                size += len(texts[-1])
+                if size >= BLOCK_CHARACTERS:
+                    yield (block(list(zip(ids, tokenizer.encode(texts)))),)
+                    ids, texts, size = [], [], 0
+            if ids:
+                yield (block(list(zip(ids, tokenizer.encode(texts)))),)
 
         yield from batched(blocks(), pa.schema([("value", pa.binary())]), 8)
 
@@ -231,7 +232,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     (texts.repartitionByRange(tasks, "id").sortWithinPartitions("id")
      .mapInArrow(_block_writer(state), "value binary")
-     .select(F.col("value").cast("string")).write.text(path))
+     .select(F.col("value").cast("string")).write.option("maxRecordsPerFile", FILE_BLOCKS).text(path))
 
 
 def read_token_files(spark: SparkSession, path: str, one: Callable, schema: pa.Schema, ddl: str) -> DataFrame:
