@@ -34,8 +34,23 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 _RUN = pa.schema([("run", pa.int64()), ("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
+_FACTOR = 0x9E3779B97F4A7C15
+
+
 class MarkedHashes(WordHashes):
-    """Hashes of words that are odd where a closing mark ends the word."""
+    """Hashes of words that are odd where a closing mark ends the word.
+
+    Also keeps the powers of a fixed factor, and of its inverse, for the longest text so far.
+    """
+
+    powers = np.empty((2, 0), np.uint64)
+
+    def powers_to(self, n: int) -> np.ndarray:
+        """Both rows of powers, for exponents below ``n`` at least."""
+        if n > self.powers.shape[1]:
+            factors = np.array([[_FACTOR], [pow(_FACTOR, -1, 1 << 64)]], np.uint64)
+            self.powers = np.cumprod(np.repeat(factors, 2 * n, axis=1), axis=1)
+        return self.powers
 
     def __missing__(self, word: bytes) -> int:
         value = super().__missing__(word) & ~1 | word.endswith(_ENDS)
@@ -53,7 +68,7 @@ def sentence_runs(text: str | None, hashes: MarkedHashes, least: int = RUN_WORDS
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     marked = (h & np.uint64(1)).astype(bool)
-    if len(words) >= WINDOW:
+    if len(words) > WHOLE:
         at = np.arange(len(words))
         before = np.maximum.accumulate(np.where(marked, at, -WHOLE - 1))
         after = np.minimum.accumulate(np.where(marked, at, len(words) + WHOLE)[::-1])[::-1]
@@ -69,9 +84,9 @@ def sentence_runs(text: str | None, hashes: MarkedHashes, least: int = RUN_WORDS
     on, back = until < len(ends), since >= 0
     pairs = np.unique(np.concatenate([starts[on] << 32 | ends[until[on]], starts[since[back]] << 32 | ends[back]]))
     starts, stops = pairs >> 32, pairs & 0xFFFFFFFF
-    power = np.cumprod(np.full(len(words) + 1, 0x9E3779B97F4A7C15, np.uint64))
-    inverse = np.cumprod(np.full(len(words) + 1, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * power[:-1])])
+    power, inverse = hashes.powers_to(len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(h * power[:len(words)], out=total[1:])
     return (total[stops] - total[starts]) * inverse[starts], starts, stops
 
 
