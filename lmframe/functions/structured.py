@@ -126,6 +126,31 @@ def conforms(value: Column, schema: dict[str, Any]) -> Column:
     return out
 
 
+def reply_conforms(text: str, schema: dict[str, Any]) -> bool:
+    """Whether a reply is JSON that satisfies ``schema``, for use inside tasks."""
+    try:
+        return _satisfies(json.loads(text), schema)
+    except ValueError:
+        return False
+
+
+def _satisfies(value: Any, schema: dict[str, Any]) -> bool:
+    kinds = {"object": dict, "array": list, "string": str, "boolean": bool, "integer": int, "number": (int, float), "null": type(None)}
+    kind = schema.get("type")
+    if kind and (not isinstance(value, kinds[kind]) or (isinstance(value, bool) and kind != "boolean")):
+        return False
+    if "enum" in schema and _compact_json(value) not in map(_compact_json, schema["enum"]):
+        return False
+    if kind == "array":
+        return all(_satisfies(item, schema.get("items", {})) for item in value)
+    if kind == "object":
+        known = schema.get("properties", {})
+        return (set(schema.get("required", [])) <= value.keys()
+                and (schema.get("additionalProperties") is not False or value.keys() <= known.keys())
+                and all(_satisfies(value[name], sub) for name, sub in known.items() if name in value))
+    return True
+
+
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 

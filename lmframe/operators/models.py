@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
 
+from lmframe.functions.structured import ResponseFormat, reply_conforms
 from lmframe.functions.text import EMAIL_PATTERN
 
 REPLY_TYPE = StructType([StructField("content", StringType()), StructField("error", StringType())])
@@ -244,48 +245,83 @@ class ModelRegistry:
         return self
 
     def register_sql(self, spark: SparkSession, formats: dict | None = None) -> None:
-        """Register ``model_query(name, prompt)`` and ``model_embed(name, text)`` as
-        SQL functions, and ``<format>_valid(reply)`` for each named response format.
+        """Register the SQL functions ``model_reply``, ``model_query`` and ``model_embed``.
 
-        Each call sends the rows to the named backend in Arrow batches.  The
-        response format checks are SQL functions over ``try_parse_json``, so
-        replies are checked in the JVM.
+        ``model_reply(name, prompt [, response_format])`` gives a struct: ``content``, ``valid`` and
+        ``error``.  With a response format (JSON text) a reply that breaks it is asked for again, as
+        often as the model's ``max_retries``; if it stays invalid, ``valid`` is false and the last reply
+        is kept.  ``error`` says why a call failed.  ``model_query(name, prompt)`` gives the content alone,
+        and ``model_embed(name, text)`` a vector.  Null prompts give nulls without a call.
+
+        ``<format>_valid(reply)`` is registered for each of the ``formats``; it runs in the JVM.
         """
         models = dict(self.models)
 
+        @F.pandas_udf("content string, valid boolean, error string")
+        def sql_reply(names: pd.Series, prompts: pd.Series, response_format: pd.Series = None) -> pd.DataFrame:
+            return _sql_replies(models, names, prompts, response_format)
+
         @F.pandas_udf(StringType())
         def sql_query(names: pd.Series, prompts: pd.Series) -> pd.Series:
-            return _sql_text(models, names, prompts)
+            return _sql_replies(models, names, prompts)["content"]
 
         @F.pandas_udf(VECTOR_TYPE)
         def sql_embed(names: pd.Series, texts: pd.Series) -> pd.Series:
             out = np.full(len(texts), None, dtype=object)
             for name in names.dropna().unique():
-                model = models[name]
-                fn = model.load()
                 idx = np.flatnonzero((names == name).to_numpy() & texts.notna().to_numpy())
-                if len(idx):
-                    for j, v in zip(idx, fn(texts.iloc[idx].tolist())):
-                        out[j] = np.asarray(v, dtype=np.float32)
+                vectors, error = _batch_results(models, name, texts.iloc[idx].tolist())
+                if error is not None:
+                    raise RuntimeError(f"embedding backend failed: {error}")
+                for j, v in zip(idx, vectors):
+                    out[j] = np.asarray(v, dtype=np.float32)
             return pd.Series(out)
 
-        spark.udf.register("model_query", sql_query.asNondeterministic())
-        spark.udf.register("model_embed", sql_embed.asNondeterministic())
+        for name, function in (("model_reply", sql_reply), ("model_query", sql_query), ("model_embed", sql_embed)):
+            spark.udf.register(name, function.asNondeterministic())
         for name, fmt in (formats or {}).items():
             fmt.register_sql(spark, name)
 
 
-def _sql_text(models, names, prompts):
-    out = np.full(len(prompts), None, dtype=object)
-    for name in names.dropna().unique():
-        if name not in models:
-            raise ValueError(f"unknown model {name!r}")
-        fn = models[name].load()
-        idx = np.flatnonzero((names == name).to_numpy() & prompts.notna().to_numpy())
-        if len(idx):
-            res, err = _call_with_retries(fn, prompts.iloc[idx].tolist(),
-                                          models[name].max_retries)
-            if err is None:
-                for j, r in zip(idx, res):
-                    out[j] = r
-    return pd.Series(out)
+def _batch_results(models: dict, name: str, items: list) -> tuple[list | None, str | None]:
+    """Results of the named model, which is loaded once per task, or the error of its last try."""
+    if name not in models:
+        raise ValueError(f"unknown model {name!r}")
+    model = models[name]
+    function = model.__dict__.get("_loaded")
+    if function is None:
+        function = model.load()
+        object.__setattr__(model, "_loaded", function)
+    out: list = []
+    for start in range(0, len(items), model.batch_size):
+        part = items[start:start + model.batch_size]
+        found, error = _call_with_retries(function, part, model.max_retries)
+        if error is not None:
+            return None, error
+        if len(found) != len(part):
+            raise RuntimeError(f"backend returned {len(found)} results for {len(part)} inputs")
+        out.extend(found)
+    return out, None
+
+
+def _sql_replies(models: dict, names: pd.Series, prompts: pd.Series, formats: pd.Series | None = None) -> pd.DataFrame:
+    out = pd.DataFrame({c: np.full(len(prompts), None, dtype=object) for c in ("content", "valid", "error")})
+    formats = pd.Series([None] * len(prompts)) if formats is None else formats
+    asked = pd.DataFrame({"name": names, "format": formats.fillna("")})[prompts.notna().to_numpy() & names.notna().to_numpy()]
+    for (name, text), rows in asked.groupby(["name", "format"]):
+        schema = ResponseFormat.of(text).schema if text else None
+        waiting = rows.index.to_numpy()
+        for _ in range(1 + (models[name].max_retries if schema and name in models else 0)):
+            found, error = _batch_results(models, name, prompts.loc[waiting].tolist())
+            if error is not None:
+                out.loc[waiting, "error"] = error
+                break
+            out.loc[waiting, "content"] = found
+            if schema is None:
+                break
+            valid = np.array([reply is not None and reply_conforms(reply, schema) for reply in found])
+            out.loc[waiting, "valid"] = valid
+            waiting = waiting[~valid]
+            if not len(waiting):
+                break
+    return out

@@ -116,23 +116,20 @@ FROM checked c LEFT JOIN current m ON c.message_id = m.id
 def model_query_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Apply named models from SQL: extraction under a response schema, and embeddings.
 
-    Registers ``model_query`` and ``model_embed`` with an extraction model and
-    a 1024-dimension hashing embedder, then runs one SQL statement over the
-    current messages.  ``json`` is the reply when it satisfies the extraction
-    schema; ``dims`` is the length of the embedding.
+    Registers an extraction model and a 1024-dimension hashing embedder, then runs one SQL
+    statement over the current messages.  ``json`` is the reply when it satisfies the
+    extraction schema; ``error`` says why a call failed; ``dims`` is the length of the embedding.
     """
     registry = (ModelRegistry()
                 .add("email-extractor", RegexExtractor())
                 .add("hashing-1024", HashingEmbedder(1024)))
-    registry.register_sql(spark, formats={"extraction": EMAIL_SCHEMA})
+    registry.register_sql(spark)
     mail_ops.current_state(read_table(spark, folder, "mail_messages"),
                            with_revision_count=False).createOrReplaceTempView("current_mail")
-    replies = spark.sql(
-        "SELECT id, model_query('email-extractor', "
-        f"concat({json.dumps(mail_ops.EXTRACTION_INSTRUCTION)}, content)) AS reply, "
-        "model_embed('hashing-1024', content) AS vector FROM current_mail")
-    replies.createOrReplaceTempView("extraction_replies")
+    spark.sql(
+        "SELECT id, model_reply('email-extractor', "
+        f"concat({json.dumps(mail_ops.EXTRACTION_INSTRUCTION)}, content), {json.dumps(EMAIL_SCHEMA.to_json())}) AS reply, "
+        "model_embed('hashing-1024', content) AS vector FROM current_mail").createOrReplaceTempView("extraction_replies")
     return spark.sql(
-        "SELECT id, CASE WHEN extraction_valid(reply) THEN reply END AS json, "
-        f"extraction_valid(reply) AS valid, {json.dumps(EMAIL_SCHEMA.to_json())} AS response_format, "
-        "size(vector) AS dims FROM extraction_replies")
+        "SELECT id, CASE WHEN reply.valid THEN reply.content END AS json, reply.valid, "
+        f"{json.dumps(EMAIL_SCHEMA.to_json())} AS response_format, size(vector) AS dims, reply.error FROM extraction_replies")

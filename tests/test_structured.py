@@ -196,3 +196,38 @@ def test_sql_model_functions(spark):
     assert rows[3].reply == "{}" and rows[3].v == [0.0] * 8
     with pytest.raises(Exception, match="unknown model"):
         spark.sql("SELECT model_query('nobody', body) FROM bodies_under_test").collect()
+
+
+def test_sql_calls_ask_again_for_invalid_replies(spark, workdir):
+    import os
+    import uuid
+
+    from lmframe.operators.models import Backend, ModelRegistry
+
+    class Unsteady(Backend):
+        """A made-up model: 'later' is answered rightly at the third call, 'broken' never, 'down' fails."""
+
+        batch_size = 1
+
+        def load(self):
+            open(f"{workdir}/loaded-{uuid.uuid4().hex}", "w").close()
+            calls = {}
+
+            def run(prompts):
+                if "down" in prompts:
+                    raise ValueError("made-up failure")
+                for prompt in prompts:
+                    calls[prompt] = calls.get(prompt, 0) + 1
+                return ['{"n": 1}' if p == "good" or p == "later" and calls[p] == 3 else '{"n": "x"}' for p in prompts]
+
+            return run
+
+    ModelRegistry().add("unsteady", Unsteady()).register_sql(spark)
+    spark.createDataFrame([(p,) for p in ("good", "later", "broken", None, "down")], "prompt string").coalesce(1).createOrReplaceTempView("prompts")
+    fmt = '{"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]}'
+    with_format = f"SELECT prompt, r.* FROM (SELECT prompt, model_reply('unsteady', prompt, '{fmt}') AS r FROM prompts WHERE prompt IS DISTINCT FROM 'down')"
+    got = {r.prompt: (r.content, r.valid, r.error) for r in spark.sql(with_format).collect()}
+    assert got == {"good": ('{"n": 1}', True, None), "later": ('{"n": 1}', True, None), "broken": ('{"n": "x"}', False, None), None: (None, None, None)}
+    assert len(os.listdir(workdir)) == 1
+    down = spark.sql("SELECT r.* FROM (SELECT model_reply('unsteady', prompt) AS r FROM prompts WHERE prompt = 'down')").first()
+    assert tuple(down) == (None, None, "ValueError: made-up failure")
