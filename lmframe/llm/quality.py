@@ -153,7 +153,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str
     known = (labels.where(F.col(label_col).isin(0, 1) & ~is_held_out(F.col(id_col)))
              .select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("label"))
              .dropDuplicates(["label_id"]).orderBy(F.xxhash64("label_id")).limit(sample))
-    texts = docs.join(F.broadcast(known), F.col(id_col) == F.col("label_id")).select("label_id", "label", text_col)
+    texts = (docs.select(F.col(id_col).alias("text_id"), F.col(text_col).alias("text"))
+             .join(F.broadcast(known), F.col("text_id") == F.col("label_id")).select("label_id", "label", "text"))
     schema = pa.schema([("id", pa.int64()), ("label", pa.int32()), ("bag", pa.binary())])
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +182,8 @@ def score_texts(docs: DataFrame, model: AttentionModel, text_col: str = "text",
 
 def drop_poor_texts(docs: DataFrame, labels: DataFrame, good: float = GOOD) -> DataFrame:
     """Keep the documents that a model trained on ``labels`` scores at least ``good``."""
-    return score_texts(docs, train(docs, labels), name="_score").where(F.col("_score") >= good).drop("_score")
+    score = "_".join(["score", *docs.columns])  # no column has this name
+    return score_texts(docs, train(docs, labels), name=score).where(F.col(f"`{score}`") >= good).drop(score)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

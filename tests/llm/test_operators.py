@@ -302,3 +302,12 @@ def test_quality_on_held_out_rows(spark, sf001):
 def test_texts_without_labels_score_in_the_middle(docs, spark):
     model = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r.score for r in quality.score_texts(docs, model).collect()} == {0.5}
+
+
+def test_quality_keeps_columns_with_its_own_names(spark):
+    docs = spark.createDataFrame([(i, "plain words " * i, "a", 0.5, "b") for i in range(1, 9)],
+                                 "doc_id long, text string, label string, _score double, label_id string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 9)], "doc_id long, quality int")
+    kept = quality.drop_poor_texts(docs, labels, good=0.0)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+    assert kept.columns == docs.columns and quality.drop_poor_texts(docs.where("false"), labels).count() == 0
