@@ -5,7 +5,8 @@ which its tokens end.  The offsets in both lists are found by a galloping search
 shorter list drives, and each of its offsets is looked for in the longer one in steps
 that double, then by halving the last step.  The common offsets cut both token lists
 into groups that cover equal bytes; the differences of the positions found give, for
-each token, the range of tokens on the other side that overlap it.  These are linked.
+each token, the range of tokens on the other side that overlap it.  Two tokens that end
+together are linked; on request, all that overlap are.
 
 How often two token ids are linked in the whole corpus tells which token of one
 vocabulary stands for a token of the other.
@@ -92,7 +93,8 @@ def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
 class TokenizerPair:
     """A byte-level tokenizer (``tokenizer.json`` text) beside a sentence-piece model."""
 
-    def __init__(self, byte_level: str, pieces: bytes) -> None:
+    def __init__(self, byte_level: str, pieces: bytes, overlapping: bool = False) -> None:
+        self.overlapping = overlapping
         spec = json.loads(byte_level)
         byte_of = {letter: byte for byte, letter in byte_letters().items()}
         special = {t["content"] for t in spec["added_tokens"]}
@@ -134,6 +136,8 @@ class TokenizerPair:
             yield from ((0, 0, 0, "", [], [], []) for _ in texts)
             return
         last_a, last_b, of_a, of_b = overlaps(np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b]))
+        if not self.overlapping:
+            of_a, of_b = last_a, last_b
         doc = np.repeat(np.arange(len(texts)), n_a)
         n_groups = np.bincount(doc[last_a], minlength=len(texts))
         written = self.described(a, b, last_a, last_b)
@@ -167,19 +171,20 @@ def _table(tokens: Iterable[tuple[bytes, int]]) -> list[bytes]:
     return [known.get(i, b"") for i in range(max(known) + 1)]
 
 
-def pair_state(spark: SparkSession, byte_level: str | None = None, pieces: str | None = None) -> Broadcast:
-    """Send two vocabulary files to all tasks.
+def pair_state(spark: SparkSession, byte_level: str | None = None, pieces: str | None = None,
+               overlapping: bool = False) -> Broadcast:
+    """Send two vocabulary files to all tasks, and which tokens are linked.
 
     By default these are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``.
     """
     path = lambda given, name: Path(given or os.path.join(os.environ["TOKENIZER_DIR"], name))
     return worker_state(spark, byte_level=path(byte_level, "byte_bpe_50k.json").read_text(),
-                        pieces=path(pieces, "piece_bpe_32k.model").read_bytes())
+                        pieces=path(pieces, "piece_bpe_32k.model").read_bytes(), overlapping=overlapping)
 
 
 def _align(state: Broadcast):
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = built_once(state, lambda s: TokenizerPair(s["byte_level"], s["pieces"]))
+        pair = built_once(state, lambda s: TokenizerPair(**s))
 
         def aligned() -> Iterator[tuple]:
             ids, texts, size = [], [], 0
@@ -198,18 +203,19 @@ def _align(state: Broadcast):
 
 
 def align_texts(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", overlapping: bool = False) -> DataFrame:
     """Tokens of each text by both tokenizers, and the token ids that are linked.
 
     Returns one row per input row: ``id``, ``n_a`` and ``n_b`` (tokens), ``n_groups``,
     ``groups_sha256`` (over ``a1,a2|b1;a3|b2,b3``), and the arrays ``a``, ``b`` and
-    ``times``: each pair of linked ids once, with its number of links in the text.  The
+    ``times``: each pair of linked ids once, with its number of links in the text.  Tokens
+    that end at the same byte are linked, or with ``overlapping`` all that share a byte.  The
     byte-level tokenizer sees the text after a space, which the other adds by itself.
     Special tokens written in a text are plain text.  Null and empty texts, and those whose
     bytes a tokenizer changes, have no tokens.
     """
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(_align(pair_state(docs.sparkSession, byte_level, pieces)), _ALIGNED_DDL))
+            .mapInArrow(_align(pair_state(docs.sparkSession, byte_level, pieces, overlapping)), _ALIGNED_DDL))
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -234,15 +240,16 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def aligned_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", overlapping: bool = False) -> DataFrame:
     """How the tokens of each text align, and how typical its links are of the corpus.
 
     Returns one row per input row: ``<id>``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``,
     ``n_best`` (links to the token most often linked with that piece), ``count_sum`` (over
-    the links, how often their ids are linked in all texts) and ``groups_sha256``.  Texts
+    the links, how often their ids are linked in all texts) and ``groups_sha256``.  Links
+    are those of :func:`align_texts`.  Texts
     without tokens have zeros and an empty digest; repeated rows count again.
     """
-    aligned = stored(align_texts(docs, byte_level, pieces, id_col, text_col)
+    aligned = stored(align_texts(docs, byte_level, pieces, id_col, text_col, overlapping)
                      .withColumn("row", F.monotonically_increasing_id()), "aligned-texts")
     scores = score_links(aligned, pair_counts(aligned))
     number = lambda c: F.coalesce(c, F.lit(0)).alias(c)

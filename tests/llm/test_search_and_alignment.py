@@ -146,7 +146,7 @@ def tokenizers():
     return first, sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
 
 
-def aligned_by_hand(text: str | None, tokenizers) -> tuple:
+def aligned_by_hand(text: str | None, tokenizers, overlapping: bool) -> tuple:
     """Tokens, groups and links of a text; each token as (id, start, end) in bytes."""
     first, second = tokenizers
     if not text:
@@ -165,15 +165,16 @@ def aligned_by_hand(text: str | None, tokenizers) -> tuple:
     a, b = sides
     cuts = sorted({e for *_, e in a} & {e for *_, e in b})
     groups = [tuple([i for i, s, e in side if low <= s and e <= high] for side in sides) for low, high in zip([0, *cuts], cuts)]
-    links = [(i, j) for i, s, e in a for j, t, f in b if s < f and t < e]
+    links = [(i, j) for i, s, e in a for j, t, f in b if (s < f and t < e if overlapping else e == f)]
     return a, b, groups, links
 
 
-def test_token_alignment(docs, nothing, tokenizers, monkeypatch):
+@pytest.mark.parametrize("overlapping", [False, True])
+def test_token_alignment(overlapping, docs, nothing, tokenizers, monkeypatch):
     monkeypatch.setattr(alignment, "TOGETHER", 300)
     monkeypatch.setattr(alignment, "FREQUENT_PAIRS", 20)
     small = docs.where("text is null or length(text) < 2000")
-    by_hand = [(r.doc_id, *aligned_by_hand(r.text, tokenizers)) for r in small.collect()]
+    by_hand = [(r.doc_id, *aligned_by_hand(r.text, tokenizers, overlapping)) for r in small.collect()]
     count = Counter(pair for *_, links in by_hand for pair in links)
     highest = {}
     for (_, j), n in count.items():
@@ -181,7 +182,7 @@ def test_token_alignment(docs, nothing, tokenizers, monkeypatch):
     want = [(i, len(a), len(b), len(groups), len(links), sum(count[p] == highest[p[1]] for p in links), sum(count[p] for p in links),
              hashlib.sha256(";".join("|".join(",".join(map(str, ids)) for ids in g) for g in groups).encode()).hexdigest() if groups else "")
             for i, a, b, groups, links in by_hand]
-    got = alignment.aligned_tokens(small)
+    got = alignment.aligned_tokens(small, overlapping=overlapping)
     assert got.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     assert sorted(str(tuple(r)) for r in got.collect()) == sorted(map(str, want))
     assert alignment.aligned_tokens(nothing).count() == 0
