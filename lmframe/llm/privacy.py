@@ -12,6 +12,8 @@ The whole job is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ DISCLOSURE = 0.9
 #: Different texts in which a word and an address meet before an estimate counts.
 SUPPORT = 3
 _AROUND = 80
+#: Matches whose places are gathered together.
+_RUN = 256
 _SPAN = "array<struct<start:int,kind_no:int,kind:string,end:int,value:string,around:string>>"
 
 
@@ -55,15 +59,37 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _starts(parts: Column) -> Column:
+    """Where each match starts, from pairs of the text before a match and the match.
+
+    Places are gathered in runs, as adding to an array copies it.
+    """
+    number = F.array().cast("array<int>")
+    step = lambda a, part: F.struct(
+        (a["at"] + F.length(part["0"]) + F.coalesce(F.length(part["1"]), F.lit(0))).alias("at"), a["runs"].alias("runs"),
+        F.array_append(a["run"], a["at"] + F.length(part["0"])).alias("run"))
+    run = lambda a, first: F.aggregate(
+        F.slice(parts, first, F.lit(_RUN)), F.struct(a["at"].alias("at"), a["runs"].alias("runs"), number.alias("run")), step,
+        lambda b: F.struct(b["at"].alias("at"), F.array_append(b["runs"], b["run"]).alias("runs")))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<int>>").alias("runs"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(parts), F.lit(_RUN)), none, run, lambda a: F.flatten(a["runs"]))
+
+
 def _spans(text: Column, pattern: Column, kind: str) -> Column:
     """Matches of a pattern with their places in code points and the text around them."""
-    values, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    length = lambda parts, n: F.aggregate(F.slice(parts, 1, n), F.lit(0), lambda a, x: a + F.length(x))
-    start = lambda i: length(gaps, i + 1) + length(values, i)
-    return F.transform(values, lambda v, i: F.struct(
-        start(i).alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), F.lit(kind).alias("kind"),
-        (start(i) + F.length(v)).cast("int").alias("end"), v.alias("value"),
-        F.concat_ws(" ", F.right(F.get(gaps, i), F.lit(_AROUND)), F.left(F.get(gaps, i + 1), F.lit(_AROUND))).alias("around")))
+    def spans(parts: Column, starts: Column) -> Column:
+        return F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), lambda part, i: F.struct(
+            F.get(starts, i).alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), F.lit(kind).alias("kind"),
+            (F.get(starts, i) + F.length(part["1"])).alias("end"), part["1"].alias("value"),
+            F.concat_ws(" ", F.right(part["0"], F.lit(_AROUND)), F.left(F.get(parts, i + 1)["0"], F.lit(_AROUND))).alias("around")))
+
+    parts = F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)))
+    return _let(parts, lambda parts: _let(_starts(parts), lambda starts: spans(parts, starts)))
 
 
 def _valid_spans(text: Column, kind: str) -> Column:
@@ -83,13 +109,18 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(rest), r"[^\p{L}]+")), "")
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
 def _with_weight(docs: DataFrame, text_col: str) -> DataFrame:
-    """Add ``weight``, one over the number of rows with the same text: the weights of copies add up to one."""
-    digest = F.unhex(F.md5(F.col(text_col)))
-    copies = stored(docs.select(digest.alias("_digest")).groupBy("_digest").agg(F.count("*").alias("_copies"))
-                    .where("_copies > 1"), "copied-texts")
-    return (docs.join(copies, digest == F.col("_digest"), "left")
-            .withColumn("weight", 1 / F.coalesce("_copies", F.lit(1))).drop("_digest", "_copies"))
+    """Add ``digest`` of the text, and ``weight``: one over the number of rows with the same text.
+
+    The weights of copies add up to one.
+    """
+    docs = docs.withColumn("digest", _digest(F.col(text_col)))
+    copies = stored(docs.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"), "copied-texts")
+    return docs.join(copies, "digest", "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1))).drop("copies")
 
 
 def disclosing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISCLOSURE,
@@ -127,18 +158,20 @@ def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, support: int
     code points, with the end exclusive.  Null and empty texts have no spans.
     """
     texts = _with_weight(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
-    found = texts.select("id", "text", "weight", base_spans(F.col("text")).alias("spans"))
-    found = stored(found.select("id", F.monotonically_increasing_id().alias("row"), "weight", "spans",
+    found = texts.select("id", "digest", "text", "weight", base_spans(F.col("text")).alias("spans"))
+    found = stored(found.select("id", "digest", F.monotonically_increasing_id().alias("row"), "weight", "spans",
                                 F.when(F.size("spans") > 0, _words(F.col("text"))).alias("words")), "personal-data")
     terms = disclosing_terms(found, texts, disclosure, support)
-    told = (found.select("id", F.explode("spans.value").alias("value")).distinct().join(terms, "value")
-            .groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms")))
-    told = stored(told, "disclosing-terms")
+    told = (found.select("id", "digest", F.explode("spans.value").alias("value")).distinct().join(terms, "value")
+            .groupBy("id", "digest").agg(F.array_sort(F.collect_set("term")).alias("terms")))
+    told = stored(told.withColumnsRenamed({"id": "of_id", "digest": "of_digest"}), "disclosing-terms")
+    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("digest") == F.col("of_digest"))
     any_of = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    more = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(told, "id")
-            .dropDuplicates(["id"]).select(F.col("id").alias("of_id"), _spans(F.col("text"), any_of, "term").alias("more")))
+    more = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _digest(F.col(text_col)).alias("digest"))
+            .join(told, same).dropDuplicates(["of_id", "of_digest"])
+            .select("of_id", "of_digest", _spans(F.col("text"), any_of, "term").alias("more")))
     spans = F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast(_SPAN))))
-    return found.join(more, F.col("id") == F.col("of_id"), "left").select(F.col("id").alias(id_col), spans.alias("spans"))
+    return found.join(more, same, "left").select(F.col("id").alias(id_col), spans.alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -276,6 +276,27 @@ def test_short_names_far_from_an_address_are_found(spark):
     assert {s.value for r in found for s in r.spans} == {"Lee", "zed@mail.example"}
 
 
+def test_many_addresses_in_one_text(spark):
+    # Made-up addresses, with a character beyond the basic plane between them.
+    text = "".join(f"a{i}@mail{i}.example \U0001F600 " for i in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = privacy.personal_spans(docs).first().spans
+    assert [(s.start, s.end, s.value) for s in spans] == [(*m.span(), m[0]) for m in re.finditer(r"[^ ]+@[^ ]+", text)]
+    assert spans[1].around == " \U0001F600   \U0001F600 "
+
+
+def test_disclosing_words_of_rows_that_share_an_id(spark):
+    # A made-up nickname beside one made-up address; all rows have one id, or none.
+    told = [f"{w} zorblax writes from zed@mail.example" for w in ("rain", "some snow", "a bit of wind", "hail")]
+    rest = [f"{a * 4}{b * 4} writes from home" for a in "abcdefghij" for b in "klmnopqrst"]
+    docs = spark.createDataFrame([(i, t) for i in (7, None) for t in told] + [(7, t) for t in rest], "doc_id long, text string")
+    found = privacy.personal_spans(docs).collect()
+    places = sorted((s.start, s.end) for r in found for s in r.spans if s.kind == "term")
+    assert places == sorted(re.search("zorblax", t).span() for t in told * 2)
+    assert len(found) == len(told) * 2 + len(rest)
+    assert privacy.personal_spans(docs.where("false")).count() == 0
+
+
 def test_slopes_of_the_attention_model():
     rng = np.random.default_rng(2)
     bags, labels = [rng.random((n, quality.FEATURES)) for n in (1, 3, 2)], np.array([0, 1, 1])
