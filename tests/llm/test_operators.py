@@ -8,6 +8,7 @@ import os
 import random
 import re
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -149,6 +150,26 @@ def test_benchmark_words_are_cut_out(spark):
     assert cut == {1: "Hello, one   four. End", 2: None}
 
 
+def test_benchmark_words_are_cut_from_rows_that_share_an_id(spark):
+    docs = spark.createDataFrame([(i, t, i, "x") for i in (1, None) for t in ("one two three", "two three four", "four", "two three four")],
+                                 "doc_id long, text string, cuts long, key string")
+    benchmark = spark.createDataFrame([("a", "Two three!")], "item_id string, text string")
+    cut = decontaminate.decontaminate(docs, benchmark, spans_only=True)
+    assert cut.columns == docs.columns
+    assert Counter(map(tuple, cut.collect())) == Counter(
+        (i, t, i, "x") for i in (1, None) for t in ("one  ", "  four", "four", "  four"))
+
+
+@pytest.mark.parametrize("size", [2, 13])
+def test_a_large_benchmark_is_looked_up_in_several_sets(spark, docs, texts, size, monkeypatch):
+    benchmark = spark.createDataFrame([(i, t) for i, t in enumerate([*texts[3:7], "a b c", "nowhere"])], "item_id long, text string")
+    hits = lambda: sorted(str(r) for r in decontaminate.benchmark_hits(docs, benchmark, size).collect())
+    whole = hits()
+    monkeypatch.setattr(decontaminate, "MAX_SET_WINDOWS", 30)
+    assert len(decontaminate._readings(decontaminate.benchmark_windows(benchmark, size))) > 2
+    assert hits() == whole
+
+
 def test_encoding_matches_the_library(spark, docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, coder = Tokenizer.from_file(file), bpe.BytePairCoder(open(file).read())
