@@ -9,6 +9,7 @@ from lmframe.operators import index as ix
 from lmframe.operators import search
 from lmframe.operators.chat import ChatModel, ExtractiveChat, ask, chat_request
 from lmframe.operators.mail import grounded_conversations
+from lmframe.operators.neighbours import nearest_of_all
 from lmframe.sources.storage import fresh_path
 from lmframe.sources.tables import read_table, write_json_lines, write_table
 
@@ -225,11 +226,7 @@ def answer_from_mail(spark: SparkSession, folder: str, model: ChatModel | None =
 
 def related_messages(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every indexed message, the k other messages nearest to it."""
-    rows = _index_rows(spark, folder).select("id", "text_vector")
-    hits = search.knn(rows, rows, k=k, query_key="id", query_vector="text_vector",
-                      index_key="id", index_vector="text_vector", result_key="neighbor_id",
-                      exclude_self=True)
-    return hits.select("id", "rank", "neighbor_id", "distance")
+    return nearest_of_all(_index_rows(spark, folder), k)
 
 
 def _search_sql(distance: str, order: str, value: str, extra_error: str = "",
