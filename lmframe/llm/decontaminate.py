@@ -74,9 +74,9 @@ def _readings(windows: DataFrame) -> list[list[tuple[int, int, int]]]:
 
 def _window_set(windows: DataFrame, length: int, part: int, parts: int) -> tuple[Column, int]:
     """Anchor hashes of windows as a constant hash set: buckets of longs, and their number."""
-    hashes = (windows.where(F.col("length") == length)
-              .select(F.expr("transform(split(window, ' '), w -> xxhash64(lower(w)))").alias("h"))
-              .select(F.expr(_anchor_hash("h", "0", length)).alias("h"))
+    # Filters may run in any order, so only a condition keeps shorter windows from being hashed.
+    hashes = (windows.select("length", F.expr("transform(split(window, ' '), w -> xxhash64(lower(w)))").alias("h"))
+              .select(F.when(F.col("length") == length, F.expr(_anchor_hash("h", "0", length))).alias("h"))
               .where(F.pmod("h", F.lit(parts)) == part).distinct().collect())
     buckets: list[list[int]] = [[] for _ in range(2 * len(hashes) + 1)]
     for row in hashes:
