@@ -8,11 +8,11 @@ with the same results:
 2. rows are placed in cells around centres.  A search of a row's own cell bounds how far
    its neighbours can be.  By the triangle inequality, a cell can't hold a nearer row if
    the distance to its centre exceeds the cell's radius by more than this bound;
-3. the rows meet the blocks of the cells that are left, block by block, so that no task
-   holds more than two blocks.
+3. the cells that are left pass by blocks of rows as in the search for other queries
+   (``search_in_blocks``), so that a row is copied once for each block and not for each cell.
 
 Where the vectors form no groups, few cells can be left out, and the cost is that of
-comparing all blocks.
+comparing all rows.
 """
 
 from __future__ import annotations
@@ -25,14 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lmframe.operators.search import _matrix, _topk_function, rank_candidates
+from lmframe.operators.search import CANDIDATE, HELD_BYTES, _matrix, _topk_function, rank_candidates, search_in_blocks
 from lmframe.sources.storage import fresh_path
 from lmframe.sources.tables import write_table
 
-_CANDIDATE = "_qid long, _k long, _id long, _dist double"
-
 
 def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    vectors, centres = vectors.astype(np.float64), centres.astype(np.float64)
     squares = np.einsum("ij,ij->i", vectors, vectors)[:, None] + np.einsum("ij,ij->i", centres, centres)
     return np.sqrt(np.maximum(squares - 2 * vectors @ centres.T, 0))
 
@@ -53,11 +52,10 @@ def place_in_cells(rows: DataFrame, cell_rows: int = 1000, max_cells: int = 4096
     shared = spark.sparkContext.broadcast(centres)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                away = _distances(_matrix(batch.column("_v"), batch.num_rows), shared.value)
-                yield batch.append_column("_cell", pa.array(away.argmin(axis=1), pa.int32())).append_column(
-                    "_away", pa.array(away.min(axis=1)))
+        for batch in (batch.slice(start, 1000) for batch in batches for start in range(0, batch.num_rows, 1000)):
+            away = _distances(_matrix(batch.column("_v"), batch.num_rows), shared.value)
+            yield batch.append_column("_cell", pa.array(away.argmin(axis=1), pa.int32())).append_column(
+                "_away", pa.array(away.min(axis=1)))
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + ", _cell int, _away double"
     placed = write_table(rows.mapInArrow(place, schema), fresh_path(spark, "placed_rows"))
@@ -70,47 +68,47 @@ def place_in_cells(rows: DataFrame, cell_rows: int = 1000, max_cells: int = 4096
 
 
 def search_own_blocks(placed: DataFrame, centres: np.ndarray, cells: DataFrame, k: int, chunk_cells: int = 1 << 22) -> DataFrame:
-    """The ``k`` nearest rows of the own block for each row marked ``_first``, and the cells that may hold nearer ones.
+    """For each row marked ``_first``, the cells that may hold its ``k`` nearest rows, judged by its own block.
 
-    Returns ``_qid``, ``_qv``, ``_cell``, ``_block``, ``near`` (structs of ``_id`` and ``_dist``) and ``others``.
+    Returns ``_qid``, ``_qv``, ``others`` (the cells, mostly with the own one) and ``bound``, a
+    squared distance within which there are ``k`` rows (infinite where there are fewer).
     """
     size, least, most = np.zeros(len(centres), np.int64), np.full(len(centres), np.inf), np.full(len(centres), -np.inf)
     for cell in cells.collect():  # one row per centre at most
         size[cell["_cell"]], least[cell["_cell"]], most[cell["_cell"]] = cell["n"], cell["least"], cell["most"]
     shared = placed.sparkSession.sparkContext.broadcast((centres, size, least, most))
-    nearest = _topk_function("squared_euclidean", False, [], chunk_cells, [])
+    nearest = _topk_function("squared_euclidean", False, chunk_cells, [])
 
     def search(block: pa.Table) -> pa.Table:
         centres, size, least, most = shared.value
         asked = block.filter(block.column("_first"))
-        queries = pa.table({"_qid": asked.column("_id"), "_qv": asked.column("_v"), "_k": pa.array(np.full(asked.num_rows, k))})
-        found = nearest(queries, block)
-        near, bound, others = {}, np.full(asked.num_rows, np.inf), []
-        for qid, id_, dist in zip(*(found.column(c).to_pylist() for c in ("_qid", "_id", "_dist"))):
-            near.setdefault(qid, []).append({"_id": id_, "_dist": dist})
-        near = [near[qid] for qid in asked.column("_id").to_pylist()]
-        vectors = _matrix(asked.column("_v"), asked.num_rows)
+        bound, reach, others = np.zeros(asked.num_rows), np.zeros(0), []
         if asked.num_rows:
+            queries = pa.table({"_id": asked.column("_id"), "_v": asked.column("_v"), "_k": pa.array(np.full(asked.num_rows, k))})
+            found = nearest(queries, block.to_batches())
+            place = {qid: i for i, qid in enumerate(asked.column("_id").to_pylist())}
+            rows = np.array([place[qid] for qid in found.column("_qid").to_pylist()])
+            farthest = np.zeros(asked.num_rows)
+            np.maximum.at(farthest, rows, found.column("_dist").to_numpy())
+            vectors = _matrix(asked.column("_v"), asked.num_rows)
             away = _distances(vectors, centres)
             # Rounding of the distances grows with the length of the vectors.
             slack = 1e-6 * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(centres, axis=1).max())
-            for i, rows in enumerate(near):
-                if len(rows) == k:
-                    bound[i] = math.sqrt(rows[-1]["_dist"])
+            for i, n in enumerate(np.bincount(rows, minlength=asked.num_rows)):
+                if n == k:
+                    bound[i] = math.sqrt(farthest[i])
                 else:  # cells that hold enough rows, all of them within this distance
                     order = np.argsort(away[i] + most)
                     enough = np.searchsorted(np.cumsum(size[order]), k)
                     bound[i] = (away[i] + most)[order[enough]] if enough < len(order) else np.inf
-            possible = np.maximum(away - most, least - away) <= (bound + slack)[:, None]
+            reach = bound + slack
+            possible = np.maximum(away - most, least - away) <= reach[:, None]
             others = [np.flatnonzero(row & (size > 0)).tolist() for row in possible]
-        return pa.table({"_qid": asked.column("_id"), "_qv": asked.column("_v"), "_cell": asked.column("_cell"),
-                         "_block": asked.column("_block"),
-                         "near": pa.array(near, pa.list_(pa.struct([("_id", pa.int64()), ("_dist", pa.float64())]))),
+        return pa.table({"_qid": asked.column("_id"), "_qv": asked.column("_v"), "bound": pa.array(reach ** 2),
                          "others": pa.array(others, pa.list_(pa.int32()))})
 
     vector = placed.schema["_v"].dataType.simpleString()
-    return placed.groupBy("_cell", "_block").applyInArrow(
-        search, f"_qid long, _qv {vector}, _cell int, _block int, near array<struct<_id:long,_dist:double>>, others array<int>")
+    return placed.groupBy("_cell", "_block").applyInArrow(search, f"_qid long, _qv {vector}, bound double, others array<int>")
 
 
 def nearest_of_all(index: DataFrame, k: int, key: str = "id", vector: str = "text_vector", result_key: str = "neighbor_id",
@@ -131,19 +129,12 @@ def nearest_of_all(index: DataFrame, k: int, key: str = "id", vector: str = "tex
     placed, centres, cells = place_in_cells(different.drop("_same"), cell_rows, max_cells, block_bytes, dimension)
     own = write_table(search_own_blocks(placed, centres, cells, k + 1, chunk_cells), fresh_path(spark, "own_blocks"))
 
-    # Blocks of other cells are copied only to the blocks that have a row to compare.
-    asked = (own.withColumnsRenamed({"_cell": "_own_cell", "_block": "_own_block"}).withColumn("_cell", F.explode("others"))
-             .join(F.broadcast(cells.select("_cell", "blocks")), "_cell")
-             .withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .where("_cell != _own_cell or _block != _own_block"))
-    pair = ["_own_cell", "_own_block", "_cell", "_block"]
-    asked = asked.select("_qid", "_qv", F.lit(k + 1).cast("long").alias("_k"), *pair)
-    met = (placed.select("_id", "_v", "_cell", "_block").join(asked.select(pair).distinct(), ["_cell", "_block"])
-           .select("_id", "_v", *[F.col(c).alias("_met" + c) for c in pair]))
-    more = asked.groupBy(pair).cogroup(met.groupBy(["_met" + c for c in pair])).applyInArrow(
-        _topk_function("squared_euclidean", False, [], chunk_cells, []), _CANDIDATE)
-    near = own.select("_qid", F.lit(k + 1).cast("long").alias("_k"), F.inline("near"))
-    best = rank_candidates(near.unionByName(more), "squared_euclidean", "_id", "_near", [], k + 1)
+    asked = own.select(F.col("_qid").alias("_id"), F.col("_qv").alias("_v"), F.lit(k + 1).cast("long").alias("_k"),
+                       F.col("bound").alias("_bound"), F.col("others").alias("_cells"))
+    near = search_in_blocks(asked, placed.select("_id", "_v", "_cell", F.col("_block").alias("_sub")),
+                            _topk_function("squared_euclidean", False, chunk_cells, []), CANDIDATE, n_queries=own.count(),
+                            n_rows=different.count(), max_k=k + 1, dimension=dimension, held_bytes=min(block_bytes, HELD_BYTES))
+    best = rank_candidates(near, "squared_euclidean", "_id", "_near", [], k + 1)
     answers = (best.groupBy("_id").agg(F.array_sort(F.collect_list(F.struct("distance", "_near"))).alias("near"))
                .join(different.where("_first").select("_id", "_same"), "_id").select("_same", "near"))
     others = F.slice(F.filter("near", lambda n: n["_near"] != F.col("_id")), 1, k)

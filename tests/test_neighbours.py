@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,20 @@ def test_long_vectors_that_lie_close_together(spark):
     index = table(spark, vectors)
     got = search.knn(index, index, k=1, query_key="id", query_vector="text_vector", result_key="near", exclude_self=True, dimension=3)
     assert {r.id: r.near for r in got.collect()} == {i: near for i, rank, near, _ in by_hand(vectors, 1)}
+
+
+def test_a_row_is_copied_for_blocks_and_not_for_cells(spark):
+    n, cells = 400, 50
+    rows = spark.range(n).select(F.col("id").alias("_id"), F.array(F.col("id").cast("float")).alias("_v"),
+                                 (F.col("id") % cells).cast("int").alias("_cell"), F.lit(0).alias("_sub"))
+    every = F.array(*[F.lit(cell) for cell in range(cells)])
+    queries = rows.select("_id", "_v", F.lit(3).cast("long").alias("_k"), every.alias("_cells"))
+
+    def count(queries, batches):
+        passed = sum(batch.num_rows for batch in batches)
+        return pa.table({"held": [queries.num_rows], "passed": [passed]})
+
+    seen = search.search_in_blocks(queries, rows, count, "held long, passed long", n_queries=n, n_rows=n, max_k=3, dimension=1,
+                                   held_bytes=4 * 100, passing_bytes=4 * 200).collect()
+    assert sum(r.passed for r in seen) == 4 * n  # once for each of the four blocks of queries
+    assert max(r.held for r in seen) < 150
