@@ -27,6 +27,7 @@ from lmframe.operators.evaluation import token_f1
 from lmframe.operators.models import Backend, HashingEmbedder, model_query
 from lmframe.operators.search import knn
 from lmframe.sources.schemas import MESSAGES
+from lmframe.sources.storage import fresh_path
 from lmframe.sources.tables import write_table
 
 # ------------------------------------------------------------------- tools
@@ -83,14 +84,17 @@ class MailSearchTool(Tool):
         texts = calls.select("call_key", F.try_variant_get("args", "$.query", "string")
                              .alias("query")).where(
             F.col("query").isNotNull() & F.try_variant_get("args", "$.id", "bigint").isNull())
-        queries = texts.withColumn("_qv", model_query(self.embedder, F.col("query")))
+        # Each different text is searched once; written first, so that the numbers stay the same.
+        numbered = write_table(texts.select("query").distinct().withColumn("_number", F.monotonically_increasing_id()),
+                               fresh_path(calls.sparkSession, "searched_texts"))
+        queries = numbered.withColumn("_qv", model_query(self.embedder, F.col("query")))
         corpus = self._embedded_corpus()
-        hits = knn(queries, corpus, k=self.k, query_key="call_key", query_vector="_qv",
+        hits = knn(queries, corpus, k=self.k, query_key="_number", query_vector="_qv",
                    index_key="id", index_vector="_v", carry=["title"],
                    dimension=getattr(self.embedder, "dimension", None))
-        listed = hits.groupBy("call_key").agg(F.array_sort(F.collect_list(
+        listed = hits.groupBy("_number").agg(F.array_sort(F.collect_list(
             F.struct("rank", "id", "title"))).alias("_hits"))
-        searched = texts.join(listed, "call_key", "left").select(
+        searched = texts.join(numbered.join(listed, "_number"), "query", "left").select(
             "call_key", F.to_json(F.transform(F.coalesce("_hits", F.array()), lambda h: F.struct(
                 h["id"].alias("id"), h["title"].alias("title")))).alias("result"),
             F.lit(None).cast("string").alias("error"))

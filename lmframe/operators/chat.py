@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmframe.functions.structured import ResponseFormat
@@ -253,8 +253,12 @@ class RetrievalChat(ChatModel):
         if self._embedded is not None:
             return self._embedded
         known = self.memory.where(F.col("prompt").isNotNull() & F.col("answer").isNotNull())
-        return (known.select(F.xxhash64("group", "prompt", "answer").alias("_mid"), "answer",
-                             F.col("group").cast("long").alias("group"), "prompt").dropDuplicates(["_mid"])
+        # Of equal prompts the smallest key is taken, or the next one of another group where the first is
+        # the request's own: two rows serve all requests, however often a question was asked.
+        first = known.groupBy("prompt", F.col("group").cast("long").alias("group")).agg(
+            F.min(F.struct(F.xxhash64("group", "prompt", "answer").alias("_mid"), "answer")).alias("first"))
+        place = F.row_number().over(Window.partitionBy("prompt").orderBy("first._mid"))
+        return (first.withColumn("_place", place).where("_place <= 2").select("first._mid", "first.answer", "group", "prompt")
                 .withColumn("_mv", model_query(self.embedder, F.col("prompt"))).drop("prompt"))
 
     def answer(self, requests: DataFrame) -> DataFrame:

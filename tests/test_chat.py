@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lmframe.operators import chat
+from lmframe.operators.agents import message
 from lmframe.operators.training import CLASSES
 from lmframe.plans import agent_jobs, index_jobs, training_jobs
 from tests.util import duck
@@ -187,3 +188,16 @@ def test_only_unanswered_requests_are_retried(spark, sf001, workdir):
         assert [tuple(t) for t in r.tool_results] == want
         assert r.reply is None or int(r.reply.split()[0]) >= len(want)
     assert any(r.reply for r in got) and any(r.tool_results for r in got)
+
+
+def test_a_question_asked_often_is_stored_twice_at_most(spark):
+    # Made-up questions: one that every conversation asked, and one that a single conversation asked.
+    memory = spark.createDataFrame([("Who is my manager?", f"answer {i}", i) for i in range(50)] + [("Where is the plant?", "here", 7)],
+                                   "prompt string, answer string, group long")
+    model = chat.RetrievalChat(memory)
+    assert model._index().count() == 3
+    first = memory.where("prompt like 'Who%'").orderBy(F.xxhash64("group", "prompt", "answer")).limit(2).collect()
+    asked = spark.createDataFrame([(r.group, "Who is my manager?") for r in first] + [(99, "Who is my manager?")], "number long, text string")
+    request = chat.chat_request(F.array(message("user", F.col("text"))), conversation=F.col("number"))
+    got = {r.number: r.content for r in model.answer(asked.withColumn("request", request)).collect()}
+    assert got == {first[0].group: first[1].answer, first[1].group: first[0].answer, 99: first[0].answer}
