@@ -165,3 +165,15 @@ def test_request_errors(spark):
     assert l2 == [None, "bad_vector", "bad_num_results", "bad_columns", "bad_columns", None,
                   "bad_vector", "bad_num_results"]
     assert cos[5] == "zero_vector"
+
+
+@pytest.mark.parametrize("metric", search.METRICS)
+def test_blocks_give_the_results_of_a_scan(spark, metric):
+    rng = np.random.default_rng(8)
+    V, Q = (rng.normal(size=(n, 8)).astype(np.float32) for n in (500, 600))
+    Q[:, 1:] *= rng.random((600, 7)) < 0.02  # mostly zeros, as for short texts
+    V[:3] = 0
+    got = _search(spark, Q, V, np.arange(len(V)), 4, metric, 512)
+    want = sorted(_brute(Q.astype(np.float64), V.astype(np.float64), np.arange(len(V)), 4, metric))
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert np.allclose([g[3] for g in got], [w[3] for w in want])
