@@ -9,7 +9,7 @@ with the same results:
    its neighbours can be.  By the triangle inequality, a cell can't hold a nearer row if
    the distance to its centre exceeds the cell's radius by more than this bound;
 3. the cells that are left pass by blocks of rows as in the search for other queries
-   (``search_in_blocks``), so that a row is copied once for each block and not for each cell.
+   (``search_in_blocks``), so that a row is read once for each block and not for each cell.
 
 Where the vectors form no groups, few cells can be left out, and the cost is that of
 comparing all rows.

@@ -79,3 +79,17 @@ def test_a_row_is_copied_for_blocks_and_not_for_cells(spark):
                                    held_bytes=4 * 100, passing_bytes=4 * 200).collect()
     assert sum(r.passed for r in seen) == 4 * n  # once for each of the four blocks of queries
     assert max(r.held for r in seen) < 150
+
+
+def test_rows_are_not_shuffled_for_each_block_of_queries(spark, capsys):
+    n = 300
+    rows = spark.range(n).select(F.col("id").alias("_id"), F.array(F.col("id").cast("float")).alias("_v"))
+    queries = rows.withColumn("_k", F.lit(2).cast("long"))
+    nearest = search._topk_function("squared_euclidean", False, 1 << 22, [])
+    found = search.search_in_blocks(queries, rows, nearest, search.CANDIDATE, n_queries=n, n_rows=n, max_k=2, dimension=1,
+                                    held_bytes=4 * 50, passing_bytes=4 * 60)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "CartesianProduct" in plan
+    best = search.rank_candidates(found, "squared_euclidean", "q", "id", [], 2).where("rank = 1").collect()
+    assert sorted((r.q, r.id, r.distance) for r in best) == [(i, i, 0.0) for i in range(n)]
