@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lmframe.operators import index as ix
 from lmframe.operators import search
+from lmframe.operators.models import HashingEmbedder, _vector_udf
 
 DIM = 4
 SPEC = ix.IndexSpec(dimension=DIM)
@@ -177,3 +179,12 @@ def test_blocks_give_the_results_of_a_scan(spark, metric):
     want = sorted(_brute(Q.astype(np.float64), V.astype(np.float64), np.arange(len(V)), 4, metric))
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert np.allclose([g[3] for g in got], [w[3] for w in want])
+
+
+def test_vectors_leave_the_embedder_in_small_arrays():
+    texts = pa.array([None if i % 7 == 0 else f"word{i} word{i % 5}" for i in range(1000)])
+    parts = list(_vector_udf(HashingEmbedder(16)).func(iter([texts])))
+    assert max(len(part) for part in parts) <= HashingEmbedder.batch_size
+    vectors = [vector for part in parts for vector in part.to_pylist()]
+    expected = HashingEmbedder(16).load()([text or "" for text in texts.to_pylist()])
+    assert vectors == [None if i % 7 == 0 else expected[i].tolist() for i in range(1000)]
