@@ -67,7 +67,7 @@ def place_in_cells(rows: DataFrame, cell_rows: int = 1000, max_cells: int = 4096
     return placed, centres, cells
 
 
-def search_own_blocks(placed: DataFrame, centres: np.ndarray, cells: DataFrame, k: int, chunk_cells: int = 1 << 22) -> DataFrame:
+def search_own_blocks(placed: DataFrame, centres: np.ndarray, cells: DataFrame, k: int, chunk_cells: int = 1 << 20) -> DataFrame:
     """For each row marked ``_first``, the cells that may hold its ``k`` nearest rows, judged by its own block.
 
     Returns ``_qid``, ``_qv``, ``others`` (the cells, mostly with the own one) and ``bound``, a
@@ -113,7 +113,7 @@ def search_own_blocks(placed: DataFrame, centres: np.ndarray, cells: DataFrame,
 
 def nearest_of_all(index: DataFrame, k: int, key: str = "id", vector: str = "text_vector", result_key: str = "neighbor_id",
                    cell_rows: int = 1000, max_cells: int = 4096, block_bytes: int = 64 << 20, dimension: int = 1024,
-                   chunk_cells: int = 1 << 22) -> DataFrame:
+                   chunk_cells: int = 1 << 20) -> DataFrame:
     """For every row of ``index``, the ``k`` other rows nearest to it by squared Euclidean distance.
 
     Returns ``key``, ``rank`` from 1, ``result_key`` and ``distance``; ties go to the smaller

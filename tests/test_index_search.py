@@ -188,3 +188,19 @@ def test_vectors_leave_the_embedder_in_small_arrays():
     vectors = [vector for part in parts for vector in part.to_pylist()]
     expected = HashingEmbedder(16).load()([text or "" for text in texts.to_pylist()])
     assert vectors == [None if i % 7 == 0 else expected[i].tolist() for i in range(1000)]
+
+
+def test_rows_that_share_no_word_with_a_question_are_told_apart_in_double(monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = np.zeros((3000, 256), np.float32)
+    rows[:, 128:] = rng.normal(size=(3000, 128))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    queries = np.eye(150, 256, dtype=np.float32)[:120]  # no value in common with any row
+    compared = []
+    exact = search._exact
+    monkeypatch.setattr(search, "_exact", lambda *a: compared.append(len(a[3])) or exact(*a))
+    ks, ids = np.full(120, 3), np.arange(3000)
+    q, v, d = search._nearest("squared_euclidean", False, 1 << 20, ids[:120], ks, queries, None, ids, rows, None, np.full(120, np.inf))
+    distance = ((queries[0].astype(float) - rows.astype(float)) ** 2).sum(axis=1)
+    assert sorted(d[q == 0]) == pytest.approx(np.sort(distance)[:3], abs=1e-14)
+    assert len(q) == 360 and sum(compared) < 120 * 100
