@@ -204,3 +204,23 @@ def test_rows_that_share_no_word_with_a_question_are_told_apart_in_double(monkey
     distance = ((queries[0].astype(float) - rows.astype(float)) ** 2).sum(axis=1)
     assert sorted(d[q == 0]) == pytest.approx(np.sort(distance)[:3], abs=1e-14)
     assert len(q) == 360 and sum(compared) < 120 * 100
+
+
+def test_ivf_fits_its_centres_to_some_rows_and_places_all(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 8)) * 5
+    rows = (centres[rng.integers(0, 40, 6000)] + rng.normal(size=(6000, 8))).astype(np.float32)
+    index = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id long, text_vector array<float>")
+    fitted = []
+    fit = search.KMeans.fit
+    monkeypatch.setattr(search.KMeans, "fit", lambda self, df: fitted.append(df.count()) or fit(self, df))
+    ivf = search.build_ivf(index, str(tmp_path / "ivf"), dimension=8)
+    assert 1500 < fitted[0] < 3500
+    assert ivf.rows(spark).select("_id").distinct().count() == 6000
+    found = search.ivf_search(ivf, index.where("id % 20 = 0"), k=10, query_key="id", query_vector="text_vector",
+                              result_key="near", min_candidates=0).toPandas()
+    hits = 0
+    for i, near in found.groupby("id")["near"]:
+        distance = ((rows - rows[i]).astype(float) ** 2).sum(axis=1)
+        hits += len(set(near) & set(np.argsort(distance, kind="stable")[:10]))
+    assert hits / (300 * 10) >= 0.9
