@@ -30,6 +30,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,8 +46,11 @@ PACKED = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 _MAGIC = b"TOK8"
 #: Characters after which a block ends with the text that reaches them, and blocks in a file at most.
 BLOCK_CHARACTERS, FILE_BLOCKS = 1_000_000, 32
-#: Words that a worker remembers, and the marks that may follow a plain word.
-_REMEMBERED = 400_000
+#: Characters after which the texts read so far are encoded, so that a word is looked up once for many texts.
+ENCODED_CHARACTERS = 8_000_000
+#: Words that a worker remembers, the letters of a plain word, and the marks that may follow it.
+_REMEMBERED = 800_000
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
 _MARKS = ".,;:!?*#$%&"
 
 
@@ -140,76 +144,73 @@ class WordTokenizer:
         self.model = Tokenizer(self.library.model)
         self.letters = byte_letters()
         self.known: dict[str, bytes] = {}
-        self.plain: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
-        self.end = np.array([end], "<u4").tobytes()
+        self.end = np.array([end], "<u4")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text and the end id; new words of all texts are encoded together."""
-        split, found = [text.replace("\n", " ").split(" ") for text in texts], self.known
-        if new := set().union(*split).difference(found):
-            learned = self._learn(new)
-            if len(found) < _REMEMBERED:
-                found.update(learned)
-            else:
-                found = _Either(learned, found)
-        return [np.frombuffer(b"".join(map(found.__getitem__, words)) + self.end, "<u4") for words in split]
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        parts, found = {}, {}
-        for word in words:
-            core = word.rstrip(_MARKS)
-            if core.isalpha() and (core.isascii() or max(core) < "\u0100"):
-                parts[word] = core.lower(), word[len(core):]
-            else:
-                found[word] = self._whole(word)
-        plain = self.plain
-        if new := list({core for core, _ in parts.values()}.difference(plain)):
-            pieces = [core.encode().decode("latin-1").translate(self.letters) for core in new]
+        """Token ids of each text and the end id; the distinct words of all texts are encoded together."""
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        found = self._words(words.dictionary).take(words.indices)
+        ends = np.frombuffer(found.buffers()[1], np.int64)[split.offsets.to_numpy()] // 4
+        ids = np.frombuffer(found.buffers()[2] or b"", "<u4", ends[-1])
+        return [np.concatenate([ids[a:b], self.end]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Ids of words, as bytes: those of the letters of a plain word, then those of its marks."""
+        core = pc.utf8_rtrim(words, characters=_MARKS)
+        plain = pc.match_substring_regex(core, f"^[{_LETTERS}]+$")
+        parts = (pc.if_else(plain, pc.utf8_lower(core), words),
+                 pc.if_else(plain, pc.utf8_ltrim(words, characters=_LETTERS), pa.scalar("", words.type)))
+        ids = []
+        for part in map(pa.Array.dictionary_encode, parts):
+            ids.append(pa.array(self._ids(part.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(part.indices))
+        return pc.binary_join_element_wise(*ids, pa.scalar(b"", pa.large_binary()))
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        found = list(map(self.known.get, parts))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        plain = [i for i in new if parts[i].isalpha() and (parts[i].isascii() or max(parts[i]) < "\u0100")]
+        if plain:
+            pieces = [parts[i] if parts[i].isascii() else parts[i].encode().decode("latin-1").translate(self.letters)
+                      for i in plain]
             encoded = self.model.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-            ends = np.cumsum(np.bincount(encoded.word_ids, minlength=len(new)) * 4).tolist()
+            ends = np.cumsum(np.bincount(encoded.word_ids, minlength=len(plain)) * 4).tolist()
             ids = np.array(encoded.ids, "<u4").tobytes()
-            learned = {core: ids[a:b] for core, a, b in zip(new, [0, *ends], ends)}
-            if len(plain) < _REMEMBERED:
-                plain.update(learned)
-            else:
-                plain = _Either(learned, plain)
-        for word, (core, marks) in parts.items():
-            if marks not in self.marks:
-                self.marks[marks] = self._whole(marks)
-            found[word] = plain[core] + self.marks[marks]
+            for i, a, b in zip(plain, [0, *ends], ends):
+                found[i] = ids[a:b]
+        for i in new:
+            if found[i] is None:
+                found[i] = np.array(self.library.encode(parts[i], add_special_tokens=False).ids, "<u4").tobytes()
+        self.known.update((parts[i], found[i]) for i in new[:max(0, _REMEMBERED - len(self.known))])
         return found
 
-    def _whole(self, word: str) -> bytes:
-        return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-
-class _Either(dict):
-    """A few entries before a larger table."""
-
-    def __init__(self, first: dict, then: dict) -> None:
-        super().__init__(first)
-        self.then = then
-
-    def __missing__(self, key: str) -> bytes:
-        return self.then[key]
-
 
 def _block_writer(state: Broadcast):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = built_once(state, lambda s: WordTokenizer(s["model"], s["end"]))
 
-        def blocks() -> Iterator[tuple]:
+        def encoded() -> Iterator[tuple]:
             ids, texts, size = [], [], 0
             for id_, text in rows(batches):
                 ids.append(id_)
                 texts.append(text or "")
                 size += len(texts[-1])
-                if size >= BLOCK_CHARACTERS:
-                    yield (block(list(zip(ids, tokenizer.encode(texts)))),)
+                if size >= ENCODED_CHARACTERS:
+                    yield from zip(ids, map(len, texts), tokenizer.encode(texts))
                     ids, texts, size = [], [], 0
             if ids:
-                yield (block(list(zip(ids, tokenizer.encode(texts)))),)
+                yield from zip(ids, map(len, texts), tokenizer.encode(texts))
+
+        def blocks() -> Iterator[tuple]:
+            held, size = [], 0
+            for id_, length, ids in encoded():
+                held.append((id_, ids))
+                size += length
+                if size >= BLOCK_CHARACTERS:
+                    yield (block(held),)
+                    held, size = [], 0
+            if held:
+                yield (block(held),)
 
         yield from batched(blocks(), pa.schema([("value", pa.binary())]), 8)
 

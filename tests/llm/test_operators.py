@@ -189,6 +189,22 @@ def test_packed_ids_return():
         assert (token_files.unpack(token_files.pack(ids)) == ids).all()
 
 
+def test_words_are_encoded_as_by_the_library(monkeypatch):
+    # Texts made up for the test.
+    texts = ["", "\n", "  a  b ", "don't. \u00c9\u00e9!! \u00c0B. \u00b5 \u00aa \u00df. e\u0301 12,3 \u4f60\u597d", "a\tb\r\nc A. a.a ...",
+             "Rain, rain; RAIN snow*"]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        model = file.read()
+    library = Tokenizer.from_str(model)
+    for remembered in (800_000, 2):
+        monkeypatch.setattr(token_files, "_REMEMBERED", remembered)
+        coder = token_files.WordTokenizer(model, 1)
+        for _ in range(2):
+            assert [ids.tolist() for ids in coder.encode(texts)] == [
+                library.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+        assert len(coder.known) <= remembered
+
+
 def test_token_files_return_all_ids(spark, docs):
     path = tempfile.mkdtemp() + "/tokens"
     token_files.write_token_files(docs, path)
