@@ -270,6 +270,28 @@ def test_long_passages_without_inner_marks_share_a_run(mark):
         assert len(np.intersect1d(one, other))
 
 
+def test_runs_of_many_texts_are_those_of_each():
+    rng, hashes = random.Random(5), passages.MarkedHashes()
+    texts = [None, "", " "] + [" " * (i % 2) + words(rng, i % 45) + ".;x"[i % 3] + " " + words(rng, i % 14) for i in range(200)]
+    together = np.stack(passages.sentence_runs(texts, hashes)[1:], axis=1).tolist()
+    alone = [[i, *place] for i, text in enumerate(texts)
+             for place in np.stack(passages.sentence_runs(text, hashes)[2:], axis=1).tolist()]
+    assert sorted(together) == sorted(alone) and len(alone) > 200
+
+
+def test_passages_of_very_many_texts_stay_once(spark, monkeypatch):
+    rng = random.Random(6)
+    say = lambda n: " ".join(words(rng, 9).capitalize() + "." for _ in range(n))
+    shared, rare = say(5), say(5)
+    rows = [(i, f"{say(3)} {shared if i % 10 else rare} {say(3)}", "x", "y") for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = []
+    for often in (1000, 50, 1):  # all runs, the shared ones, and none are held by very many rows
+        monkeypatch.setattr(passages, "_OFTEN", often)
+        got.append({r.doc_id: r.n_removed for r in passages.drop_repeated_passages(docs).collect()})
+    assert got[0] == got[1] == got[2] == {i: 0 if i < 2 else 45 for i in range(60)}
+
+
 def test_personal_data_places(spark):
     # Addresses and numbers made up for the test; the card number only passes the check digit.
     text = ("é a.b@c.example_d@e.example, 10.0.0.1 and 1.2.3.999; card 4111 1111 1111 1111 or 4111111111111112, "
